@@ -18,7 +18,10 @@ from vitrine.operators.ranking import running_sum
 from vitrine.operators.rollup import with_total
 from vitrine.settings import DEFAULTS
 
-ABC_ORDER = [F.col("revenue").desc(), F.col("sku").asc()]
+
+def abc_order() -> list:
+    """Ranking of the classification: revenue descending, then SKU ascending."""
+    return [F.col("revenue").desc(), F.col("sku").asc()]
 
 
 def _classify(ranked: DataFrame, a: float, b: float) -> DataFrame:
@@ -41,7 +44,7 @@ def abc_classification(sku_revenue: DataFrame, a: float = DEFAULTS.abc_a, b: flo
     The running sum is computed over balanced range slices of the ranking (see
     :mod:`vitrine.operators.ranking`), so no task holds more than its slice of SKUs."""
     ranked = running_sum(with_total(sku_revenue.select("sku", "revenue"), "revenue", "_total"),
-                         ABC_ORDER, "revenue", "_cum", num_slices)
+                         abc_order(), "revenue", "_cum", num_slices)
     return _classify(ranked, a, b)
 
 

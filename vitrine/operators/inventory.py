@@ -19,7 +19,6 @@ from vitrine.settings import DEFAULTS
 
 VALUE = "decimal(33,7)"
 TOTAL_VALUE = "decimal(38,7)"
-ZERO_QTY = F.lit(0).cast("decimal(14,3)")
 
 
 def _dec(x: float) -> Column:

@@ -22,7 +22,10 @@ from vitrine.operators.rollup import days_without_sale, sku_facts, with_total
 from vitrine.operators.sales import MONEY_SUM, is_pending, since
 from vitrine.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 
-MONEY0 = F.lit(0).cast(MONEY_SUM)
+
+
+def _money0() -> F.Column:
+    return F.lit(0).cast(MONEY_SUM)
 
 
 @dataclass
@@ -93,11 +96,11 @@ def sales_kpis(frames: RetailFrames) -> DataFrame:
     cur, recent = since(frames.as_of, s.short_days), since(frames.as_of, 2 * s.short_days)
     prior = recent & ~cur
     agg = frames.sales.agg(
-        F.coalesce(F.sum(F.when(cur, F.col("total"))), MONEY0).cast(MONEY_SUM).alias("revenue_current"),
-        F.coalesce(F.sum(F.when(prior, F.col("total"))), MONEY0).cast(MONEY_SUM).alias("revenue_prev"),
+        F.coalesce(F.sum(F.when(cur, F.col("total"))), _money0()).cast(MONEY_SUM).alias("revenue_current"),
+        F.coalesce(F.sum(F.when(prior, F.col("total"))), _money0()).cast(MONEY_SUM).alias("revenue_prev"),
         F.count(F.when(cur, F.lit(1))).alias("_lines_current"),
         F.count(F.when(is_pending(), F.lit(1))).alias("pending_count"),
-        F.coalesce(F.sum(F.when(is_pending(), F.col("total"))), MONEY0).cast(MONEY_SUM).alias("pending_value"),
+        F.coalesce(F.sum(F.when(is_pending(), F.col("total"))), _money0()).cast(MONEY_SUM).alias("pending_value"),
     )
     return sales_ops.growth_columns(agg).select(
         "revenue_current", "revenue_prev", "delta_pct",
