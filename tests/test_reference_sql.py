@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
 from vitrine.plans import retail_jobs, shop_jobs
 from vitrine.plans.oracle import reference_sql
 
@@ -20,20 +21,24 @@ def job(name):
     return getattr(retail_jobs, name, None) or getattr(shop_jobs, name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    """A table folder and a DuckDB connection with its tables as views. ``odd`` holds
+    nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
-    return con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    return folder, con
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, duck, sf001, name, out_dir):
+def test_job_matches_reference_sql(spark, tables, name, out_dir):
+    folder, duck = tables
     fn = job(name)
     kwargs = {"out_dir": out_dir} if "out_dir" in fn.__code__.co_varnames else {}
-    got_df = fn(spark, sf001, **kwargs)
+    got_df = fn(spark, folder, **kwargs)
     got = [tuple(r) for r in got_df.collect()]
     res = duck.execute(reference_sql()[name])
     want = res.fetchall()

@@ -10,6 +10,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -407,7 +408,8 @@ def nightly_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetim
     outputs.update(reports.sales_report(frames))
     outputs = {name: outputs[name] for name in REFRESH_OUTPUTS}
     paths = write_outputs(outputs, base)
-    counts = [(name, spark.read.parquet(paths[name]).count()) for name in REFRESH_OUTPUTS]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda n: (n, spark.read.parquet(paths[n]).count()), REFRESH_OUTPUTS))
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,12 @@ def persisted_frames(spark: SparkSession, data_dir: str, out_dir: str, as_of: da
     return RetailFrames(sales, products, stock, facts, as_of, settings), key
 
 
-def write_outputs(outputs: dict[str, DataFrame], base: str) -> dict[str, str]:
-    """Write each output to its own folder below ``base``; committed ones are not redone."""
-    return {name: write_once(df, f"{base}/{name}") for name, df in outputs.items()}
+def write_outputs(outputs: dict[str, DataFrame], base: str, parallel: int = 4) -> dict[str, str]:
+    """Write each output to its own folder below ``base``; committed ones are not redone.
+
+    The outputs are independent Spark jobs, so up to ``parallel`` of them are submitted
+    at once; the scheduler then fills the executors that a small output leaves idle."""
+    names = list(outputs)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        paths = pool.map(lambda n: write_once(outputs[n], f"{base}/{n}"), names)
+        return dict(zip(names, paths))
