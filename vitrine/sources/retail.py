@@ -73,7 +73,9 @@ def write_clean_order_lines(raw: DataFrame, out_dir: str, key: str | None = None
 
 
 def read_clean_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned sales lines of a committed cleaning run."""
+    """The cleaned sales lines of a committed cleaning run (empty when no line was usable)."""
+    if not path_exists(spark, f"{path}/kind=clean"):
+        return spark.createDataFrame([], schemas.SALES)
     return spark.read.schema(schemas.SALES).parquet(f"{path}/kind=clean")
 
 
