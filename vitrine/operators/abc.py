@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.ranking import running_sum
-from vitrine.operators.rollup import with_total
 from vitrine.settings import DEFAULTS
 
 
@@ -43,8 +42,8 @@ def abc_classification(sku_revenue: DataFrame, a: float = DEFAULTS.abc_a, b: flo
 
     The running sum is computed over balanced range slices of the ranking (see
     :mod:`vitrine.operators.ranking`), so no task holds more than its slice of SKUs."""
-    ranked = running_sum(with_total(sku_revenue.select("sku", "revenue"), "revenue", "_total"),
-                         abc_order(), "revenue", "_cum", num_slices)
+    ranked = running_sum(sku_revenue.select("sku", "revenue"), abc_order(), "revenue", "_cum", num_slices,
+                         total_out="_total")
     return _classify(ranked, a, b)
 
 

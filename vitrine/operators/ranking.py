@@ -28,8 +28,10 @@ def running_sum(
     value: Column | str,
     out: str,
     num_slices: int | None = None,
+    total_out: str | None = None,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over this row and every row before it in ``order_by``.
+    """Add ``out`` = sum of ``value`` over this row and every row before it in ``order_by``,
+    and, when ``total_out`` is given, the grand total of ``value`` as that column.
 
     ``order_by`` must be a total order (end with a unique column) for the result
     to be deterministic. Works for any number of rows and any skew in the key.
@@ -40,7 +42,8 @@ def running_sum(
     totals = sliced.groupBy(SLICE).agg(F.sum(val).alias("_slice_total"))
     # At most ``n`` rows: safe to order in one task and to broadcast.
     before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(SLICE, F.sum("_slice_total").over(before).alias("_offset"))
+    extra = [F.sum("_slice_total").over(Window.partitionBy()).alias(total_out)] if total_out else []
+    offsets = totals.select(SLICE, F.sum("_slice_total").over(before).alias("_offset"), *extra)
     inside = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = F.lit(0).cast(val_type(df, val))
     return (
