@@ -9,7 +9,7 @@ sales lines a handful of times whatever the number of outputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from vitrine.operators import channels, customers, inventory, margin, sales as s
 from vitrine.operators.rollup import days_without_sale, sku_facts, with_total
 from vitrine.operators.sales import MONEY_SUM, is_pending, since
 from vitrine.settings import DEFAULT_AS_OF, DEFAULTS, Settings
+from vitrine.sources.storage import write_once
 
 
 
@@ -38,6 +39,18 @@ class RetailFrames:
     facts: DataFrame
     as_of: datetime = DEFAULT_AS_OF
     settings: Settings = DEFAULTS
+    stage_dir: str | None = None
+    _staged: dict = field(default_factory=dict)
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """With a ``stage_dir``, write an intermediate shared by several outputs once and
+        read it back (cutting its lineage); without one, return it unchanged."""
+        if self.stage_dir is None:
+            return df
+        if name not in self._staged:
+            path = write_once(df, f"{self.stage_dir}/{name}")
+            self._staged[name] = df.sparkSession.read.parquet(path)
+        return self._staged[name]
 
     @classmethod
     def build(cls, sales: DataFrame, products: DataFrame, stock: DataFrame,
@@ -63,14 +76,14 @@ class RetailFrames:
         return self.known_facts.where(F.col("lines_30") > 0).select("sku", F.col("revenue_30").alias("revenue"))
 
     def recency(self) -> DataFrame:
-        return days_without_sale(self.known_facts, self.products, self.as_of)
+        return self.stage("recency", days_without_sale(self.known_facts, self.products, self.as_of))
 
     def valued(self) -> DataFrame:
         return inventory.stock_valuation(self.stock)
 
     def coverage(self) -> DataFrame:
-        return inventory.stock_coverage(self.valued(), self.velocity(), self.settings.long_days,
-                                        self.settings.no_demand_cover)
+        return self.stage("coverage", inventory.stock_coverage(self.valued(), self.velocity(),
+                                                               self.settings.long_days, self.settings.no_demand_cover))
 
     def abc(self) -> DataFrame:
         return abc_ops.abc_classification(self.revenue_all(), self.settings.abc_a, self.settings.abc_b)
@@ -85,9 +98,12 @@ class RetailFrames:
         return rev.select("sku", "revenue", (F.col("revenue").cast("double") / base.cast("double")).alias("share"),
                           base.alias("share_base"))
 
+    def plan(self) -> DataFrame:
+        return inventory.replenishment_plan(self.coverage(), self.settings.reorder_days)
+
     def health(self) -> DataFrame:
-        plan = inventory.replenishment_plan(self.coverage(), self.settings.reorder_days)
-        return inventory.inventory_health(plan, self.recency(), self.abc(), self.products)
+        return self.stage("health", inventory.inventory_health(self.plan(), self.recency(), self.abc(),
+                                                               self.products))
 
 
 def sales_kpis(frames: RetailFrames) -> DataFrame:
@@ -170,8 +186,8 @@ def inventory_report(frames: RetailFrames) -> dict[str, DataFrame]:
     s = frames.settings
     valued = frames.valued()
     coverage = frames.coverage()
-    plan = inventory.replenishment_plan(coverage, s.reorder_days)
-    health = inventory.inventory_health(plan, frames.recency(), frames.abc(), frames.products)
+    plan = frames.plan()
+    health = frames.health()
     dead = inventory.dead_stock(health, s.idle_days)
     kpis = _one_row(
         inventory.total_stock_value(valued),

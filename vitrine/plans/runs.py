@@ -72,7 +72,8 @@ def persisted_frames(spark: SparkSession, data_dir: str, out_dir: str, as_of: da
     facts_path = write_once(sku_facts(sales, as_of, settings.short_days, settings.long_days),
                             f"{out_dir}/sku_facts/{key}")
     facts = spark.read.parquet(facts_path)
-    return RetailFrames(sales, products, stock, facts, as_of, settings), key
+    frames = RetailFrames(sales, products, stock, facts, as_of, settings, stage_dir=f"{out_dir}/stages/{key}")
+    return frames, key
 
 
 def write_outputs(outputs: dict[str, DataFrame], base: str, parallel: int = 4) -> dict[str, str]:
