@@ -13,7 +13,7 @@ from vitrine.plans.oracle import reference_sql
 TABLES = ["order_lines", "product_catalog", "stock_levels", "shops", "usage_log", "shop_changes",
           "login_attempts", "token_grants", "shop_signups", "shop_removals"]
 # Jobs whose output order is part of the result.
-ORDERED = {"pending_orders", "list_shops", "urgent_stockouts", "stockout_watchlist", "top_dead_stock",
+ORDERED = {"pending_orders", "export_pending_orders", "export_abc_report", "export_dead_stock", "list_shops", "urgent_stockouts", "stockout_watchlist", "top_dead_stock",
            "top_catalog_dead_stock", "top_margin_products"}
 
 
@@ -43,7 +43,7 @@ def test_job_matches_reference_sql(spark, tables, name, out_dir):
     res = duck.execute(reference_sql()[name])
     want = res.fetchall()
     assert [c.lower() for c in got_df.columns] == [d[0].lower() for d in res.description]
-    if name == "pending_orders":
+    if name in ("pending_orders", "export_pending_orders"):
         # Rows equal in total and order_id may come in any order.
         assert [(r[0], r[1]) for r in got] == [(r[0], r[1]) for r in want]
         assert_same_rows(got, want)
