@@ -30,6 +30,15 @@ def test_period_bound_reaches_the_scan_of_the_cleaned_table(spark, sf0001, out_d
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at," in plan
 
 
+def test_trailing_periods_prune_old_months_of_a_cleaning_run(spark, sf0001, out_dir):
+    from vitrine.operators.sales import daily_revenue, valid_sales
+    from vitrine.plans.runs import clean_once
+    from vitrine.sources.retail import read_clean_sales
+    path, _ = clean_once(spark, sf0001, out_dir)
+    plan = _plan(daily_revenue(valid_sales(read_clean_sales(spark, path, with_month=True))))
+    assert "PartitionFilters: [isnotnull(sale_month" in plan and "(sale_month#" in plan
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(retail_jobs.sales_totals(spark, sf0001))
     read = plan.split("ReadSchema: ")[1].split("\n")[0]

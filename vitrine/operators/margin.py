@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import clamp, safe_div
-from vitrine.operators.sales import MONEY_SUM, QTY_SUM, since
+from vitrine.operators.sales import MONEY_SUM, QTY_SUM, recent
 from vitrine.settings import DEFAULT_AS_OF
 
 MARGIN = "decimal(38,7)"
@@ -78,7 +78,7 @@ def operating_profit(margin_by_sku: DataFrame) -> DataFrame:
 def gross_profit(sales: DataFrame, products: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                  days: int = 30) -> DataFrame:
     """Margin of the current period: one row, 0 without lines."""
-    current = sku_margin(sku_sales(sales.where(since(as_of, days))), products)
+    current = sku_margin(sku_sales(recent(sales, as_of, days)), products)
     return current.agg(F.coalesce(F.sum("margin"), F.lit(0)).cast(MARGIN).alias("gross_profit"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import elapsed_days, ntz_literal
-from vitrine.operators.sales import MONEY_SUM, QTY_SUM, since
+from vitrine.operators.sales import MONEY_SUM, QTY_SUM, recent, since
 from vitrine.settings import DEFAULT_AS_OF
 
 
@@ -54,7 +54,7 @@ def sku_rollup(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, short_days: in
 def sku_revenue(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int | None = None) -> DataFrame:
     """``sku, revenue`` per non-null SKU, all-time when ``days`` is None, else over the
     current period."""
-    scoped = sales if days is None else sales.where(since(as_of, days))
+    scoped = sales if days is None else recent(sales, as_of, days)
     return (
         scoped.where(F.col("sku").isNotNull())
         .groupBy("sku")
@@ -86,7 +86,7 @@ def sales_velocity(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int
     """``sku, qty_90, daily_qty`` with ``daily_qty = qty_90 / days`` (the divisor stays
     ``days`` even for shorter histories)."""
     return (
-        sales.where(since(as_of, days) & F.col("sku").isNotNull())
+        recent(sales, as_of, days).where(F.col("sku").isNotNull())
         .groupBy("sku")
         .agg(F.sum("qty").cast(QTY_SUM).alias("qty_90"))
         .withColumn("daily_qty", F.col("qty_90").cast("double") / float(days))

@@ -39,10 +39,23 @@ def since(as_of: datetime, days: int) -> Column:
     return F.col("created_at") >= ntz_literal(days_before(as_of, days))
 
 
+MONTH_PARTITION = "sale_month"
+
+
+def recent(sales: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Lines with ``created_at >= as_of - days``. When the lines carry the ``sale_month``
+    partition column of a written cleaning run, the same bound is applied to it so that
+    older months are pruned before any file is opened."""
+    cond = since(as_of, days)
+    if MONTH_PARTITION in sales.columns:
+        cond = cond & (F.col(MONTH_PARTITION) >= F.lit(days_before(as_of, days).strftime("%Y-%m")))
+    return sales.where(cond)
+
+
 def period_slice(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Label lines ``current`` (``created_at >= as_of - days``) or ``prior``
     (``[as_of - 2·days, as_of - days)``); older lines are dropped."""
-    return sales.where(since(as_of, 2 * days)).withColumn(
+    return recent(sales, as_of, 2 * days).withColumn(
         "period", F.when(since(as_of, days), F.lit("current")).otherwise(F.lit("prior"))
     )
 
@@ -54,7 +67,7 @@ def _sum0(c: Column, dtype: str) -> Column:
 def period_totals(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """One row: ``revenue_current, revenue_prev, lines_current`` in a single pass."""
     cur = since(as_of, days)
-    return sales.where(since(as_of, 2 * days)).agg(
+    return recent(sales, as_of, 2 * days).agg(
         _sum0(F.when(cur, F.col("total")), MONEY_SUM).alias("revenue_current"),
         _sum0(F.when(~cur, F.col("total")), MONEY_SUM).alias("revenue_prev"),
         F.count(F.when(cur, F.lit(1))).alias("lines_current"),
@@ -130,7 +143,7 @@ def resolve_order_id(pending: DataFrame) -> DataFrame:
 def daily_revenue(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """``sale_date, revenue`` over the current period; days without lines are absent."""
     return (
-        sales.where(since(as_of, days))
+        recent(sales, as_of, days)
         .groupBy(F.to_date("created_at").alias("sale_date"))
         .agg(F.sum("total").cast(MONEY_SUM).alias("revenue"))
     )
@@ -144,7 +157,7 @@ def daily_revenue_vs_prior(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, da
         F.to_date(F.col("created_at") + F.make_dt_interval(F.lit(days)))
     )
     return (
-        sales.where(since(as_of, 2 * days))
+        recent(sales, as_of, 2 * days)
         .groupBy(shifted.alias("sale_date"))
         .agg(
             _sum0(F.when(cur, F.col("total")), MONEY_SUM).alias("revenue_current"),

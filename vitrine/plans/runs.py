@@ -66,7 +66,7 @@ def persisted_frames(spark: SparkSession, data_dir: str, out_dir: str, as_of: da
     per-SKU facts are written once, so every output reads them instead of recomputing
     the lineage. Returns the frames and the run key."""
     clean_path, clean_key = clean_once(spark, data_dir, out_dir)
-    sales = valid_sales(read_clean_sales(spark, clean_path))
+    sales = valid_sales(read_clean_sales(spark, clean_path, with_month=True))
     products, stock = products_of(spark, data_dir), stock_of(spark, data_dir)
     key = run_key(clean_key, as_of.isoformat(), repr(settings), input_signature(products, stock))
     facts_path = write_once(sku_facts(sales, as_of, settings.short_days, settings.long_days),

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from vitrine.functions import parse_decimal_text, parse_wallclock
+from vitrine.operators.sales import MONTH_PARTITION
 from vitrine.sources import schemas
 from vitrine.sources.storage import (
     committed_attempt,
@@ -47,6 +50,7 @@ def tag_order_lines(raw: DataFrame) -> DataFrame:
         "customer_id", "product_name", "synced_at",
         *[F.when(~usable, F.col(c)).alias(f"raw_{c}") for c in CONVERTED],
         F.when(usable, F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.date_format(created, "yyyy-MM").alias(MONTH_PARTITION),
     )
 
 
@@ -61,6 +65,11 @@ def quarantined_order_lines(raw: DataFrame) -> DataFrame:
     return tagged.select(*[F.col(f"raw_{c}").alias(c) if c in CONVERTED else F.col(c) for c in RAW_COLUMNS])
 
 
+# Partitioning of a written cleaning run: by kind, then by month of the order time, so
+# that trailing-period jobs prune old months (see ``vitrine.operators.sales.recent``).
+CLEAN_PARTITIONS = ["kind", MONTH_PARTITION]
+
+
 def write_clean_order_lines(raw: DataFrame, out_dir: str, key: str | None = None) -> str:
     """Write cleaned and quarantined lines in one pass over the export.
 
@@ -69,14 +78,20 @@ def write_clean_order_lines(raw: DataFrame, out_dir: str, key: str | None = None
     a rerun with the same key reuses it.
     """
     key = key or run_key("order_lines", input_signature(raw))
-    return write_once(tag_order_lines(raw), f"{out_dir}/order_lines_clean/{key}", partition_by=["kind"])
+    return write_once(tag_order_lines(raw), f"{out_dir}/order_lines_clean/{key}", partition_by=CLEAN_PARTITIONS)
+
 
+def read_clean_sales(spark: SparkSession, path: str, with_month: bool = False) -> DataFrame:
+    """The cleaned sales lines of a committed cleaning run (empty when no line was usable).
 
-def read_clean_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned sales lines of a committed cleaning run (empty when no line was usable)."""
+    With ``with_month`` the ``sale_month`` partition column is kept, which lets the
+    trailing-period operators prune old months."""
+    schema = StructType(schemas.SALES.fields + [StructField(MONTH_PARTITION, StringType())])
     if not path_exists(spark, f"{path}/kind=clean"):
-        return spark.createDataFrame([], schemas.SALES)
-    return spark.read.schema(schemas.SALES).parquet(f"{path}/kind=clean")
+        df = spark.createDataFrame([], schema)
+    else:
+        df = spark.read.schema(schema).parquet(f"{path}/kind=clean")
+    return df if with_month else df.select(*SALES_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
