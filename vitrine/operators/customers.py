@@ -36,23 +36,29 @@ def customer_recurrence(sales: DataFrame) -> DataFrame:
     )
 
 
-def _first_instants(sales: DataFrame) -> DataFrame:
+def _per_instant(sales: DataFrame) -> DataFrame:
+    """Revenue and line count per ``(customer_id, created_at)``, null customers included.
+    Both the all-lines totals and the first purchases derive from this one aggregation."""
+    return sales.groupBy("customer_id", "created_at").agg(
+        F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+
+
+def _first_instants(per_instant: DataFrame) -> DataFrame:
     """Per known customer, its first instant with the revenue and line count at that instant."""
-    per_instant = (
-        sales.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "created_at")
-        .agg(F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    return (
+        per_instant.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min_by(F.struct("created_at", "revenue", "lines"), F.col("created_at")).alias("f"))
+        .select(F.col("f.created_at").alias("created_at"), F.col("f.revenue").alias("revenue"),
+                F.col("f.lines").alias("lines"))
     )
-    return per_instant.groupBy("customer_id").agg(
-        F.min_by(F.struct("created_at", "revenue", "lines"), F.col("created_at")).alias("f")
-    ).select(F.col("f.created_at").alias("created_at"), F.col("f.revenue").alias("revenue"),
-             F.col("f.lines").alias("lines"))
 
 
 def recurrence_rate(sales: DataFrame) -> DataFrame:
     """One row: ``100 x returning lines / all lines`` (0 without lines)."""
-    new_lines = _first_instants(sales).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("new_lines"))
-    all_lines = sales.agg(F.count(F.lit(1)).alias("all_lines"))
+    per_instant = _per_instant(sales)
+    new_lines = _first_instants(per_instant).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("new_lines"))
+    all_lines = per_instant.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("all_lines"))
     return all_lines.crossJoin(F.broadcast(new_lines)).select(
         F.when(F.col("all_lines") > 0,
                (F.col("all_lines") - F.col("new_lines")).cast("double") * 100.0 / F.col("all_lines"))
@@ -63,10 +69,11 @@ def recurrence_rate(sales: DataFrame) -> DataFrame:
 def daily_cohort(sales: DataFrame) -> DataFrame:
     """``sale_date, customer_type, revenue``: all-time revenue per day of new and of
     returning lines; only combinations with lines appear."""
-    day = F.to_date("created_at").alias("sale_date")
-    all_days = sales.groupBy(day).agg(F.sum("total").alias("all_rev"), F.count(F.lit(1)).alias("all_lines"))
+    per_instant = _per_instant(sales)
+    all_days = per_instant.groupBy(F.to_date("created_at").alias("sale_date")).agg(
+        F.sum("revenue").alias("all_rev"), F.sum("lines").alias("all_lines"))
     new_days = (
-        _first_instants(sales)
+        _first_instants(per_instant)
         .groupBy(F.to_date("created_at").alias("sale_date"))
         .agg(F.sum("revenue").alias("new_rev"), F.sum("lines").alias("new_lines"))
     )
