@@ -115,3 +115,33 @@ def test_recent_audit_log_and_append(spark, out_dir):
     again = shop_jobs.append_audit_log(spark, folder, out_dir=out_dir)
     assert again.count() == 2 and again.inputFiles() == shop_jobs.append_audit_log(spark, folder,
                                                                                   out_dir=out_dir).inputFiles()
+
+
+def test_shop_tables_never_expose_credentials(spark):
+    from pyspark.sql import functions as F
+    import pytest
+    from vitrine.sources.tables import MissingColumnsError
+    folder = make_tables(spark, shops=[shop(1)])
+    # Made-up credential values, only to check that they are never read.
+    leaky = (spark.read.parquet(f"{folder}/shops.parquet")
+             .withColumn("password_hash", F.lit("fake-hash")).withColumn("access_token", F.lit("fake-token"))
+             .withColumn("client_secret", F.lit("fake-secret")))
+    leaky.write.parquet(f"{folder}/leaky/shops.parquet")
+    make_usage = spark.read.parquet(f"{folder}/usage_log.parquet")
+    make_usage.write.parquet(f"{folder}/leaky/usage_log.parquet")
+    cols = shop_jobs.load_shop_tables(spark, f"{folder}/leaky").columns
+    assert not {"password_hash", "access_token", "client_secret"} & set(cols)
+    leaky.drop("username").write.parquet(f"{folder}/broken/shops.parquet")
+    make_usage.write.parquet(f"{folder}/broken/usage_log.parquet")
+    with pytest.raises(MissingColumnsError, match="username"):
+        shop_jobs.load_shop_tables(spark, f"{folder}/broken")
+
+
+def test_audit_log_includes_committed_appends(spark, out_dir):
+    t = datetime(2026, 6, 1, tzinfo=UTC)
+    folder = make_tables(spark, shops=[shop(1)], usage_log=[(1, 1, "login", t)],
+                         shop_signups=[(20, "Nova", "nova", t)])
+    assert shop_jobs.audit_log(spark, folder, out_dir).count() == 1
+    shop_jobs.append_audit_log(spark, folder, out_dir=out_dir)
+    shop_jobs.append_audit_log(spark, folder, out_dir=out_dir)
+    assert sorted(r.log_id for r in shop_jobs.audit_log(spark, folder, out_dir).collect()) == [1, 2]

@@ -21,7 +21,14 @@ from vitrine.operators.ranking import row_number_global
 from vitrine.plans.runs import default_out_dir
 from vitrine.settings import DEFAULT_AS_OF_UTC, DEFAULTS
 from vitrine.sources import shops as src
-from vitrine.sources.storage import input_signature, read_committed, run_key, write_once
+from vitrine.sources.storage import (
+    committed_attempt,
+    input_signature,
+    list_subfolders,
+    read_committed,
+    run_key,
+    write_once,
+)
 from vitrine.sources.tables import table_path
 
 AS_OF = DEFAULT_AS_OF_UTC
@@ -153,6 +160,17 @@ def read_purged(spark: SparkSession, out_dir: str, key: str) -> dict[str, DataFr
     return {r["table"]: spark.read.parquet(r["path"]) for r in rows}
 
 
+def audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The audit trail as readers see it: the stored log plus every committed append."""
+    out = out_dir or default_out_dir(spark)
+    logs = _logs(spark, data_dir)
+    appended = [p for p in (committed_attempt(spark, f"{out}/usage_log_appends/{k}")
+                            for k in list_subfolders(spark, f"{out}/usage_log_appends")) if p]
+    for path in appended:
+        logs = logs.unionByName(spark.read.schema(logs.schema).parquet(path))
+    return logs
+
+
 def append_audit_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Record accepted registrations and edited shops in the audit trail.

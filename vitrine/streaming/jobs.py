@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,11 @@ BATCH = "_batch"
 def _stream(spark: SparkSession, path: str, schema, required, max_files: int = 1) -> DataFrame:
     """A file stream over ``path`` with a declared schema. A table stored as one file is
     streamed from its folder with a file-name filter, since a stream source is a folder."""
-    stored = spark.read.parquet(path).columns
-    missing = [c for c in required if c not in stored]
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException:
+        stored = None  # nothing has arrived yet: the declared schema is all there is to check
+    missing = [c for c in required if stored is not None and c not in stored]
     if missing:
         raise MissingColumnsError(f"{path} lacks required column(s): {', '.join(missing)}")
     reader = (spark.readStream.schema(schema)
