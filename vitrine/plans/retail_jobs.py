@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import abc as abc_ops
 from vitrine.operators import channels, customers, inventory, margin, rollup, sales
@@ -31,7 +30,7 @@ from vitrine.plans.runs import (
 )
 from vitrine.settings import DEFAULT_AS_OF, DEFAULTS
 from vitrine.sources import retail
-from vitrine.sources.storage import read_committed, run_key, write_once
+from vitrine.sources.storage import read_committed, run_key
 
 AS_OF = DEFAULT_AS_OF
 
