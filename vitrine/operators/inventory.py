@@ -94,11 +94,25 @@ def catalogue_name(products: DataFrame) -> DataFrame:
     return products.select("sku", F.col("product_name").alias("_catalog_name"))
 
 
+def with_product_name(df: DataFrame, products: DataFrame, prefer: str = "catalog") -> DataFrame:
+    """Set ``product_name`` for display, falling back to the SKU.
+
+    ``prefer='catalog'`` takes the catalogue's name; ``prefer='own'`` keeps the frame's own
+    ``product_name`` (for instance the stock row's) and uses the catalogue only where it is null.
+    """
+    joined = df.join(catalogue_name(products), "sku", "left")
+    if prefer == "own" and "product_name" in df.columns:
+        name = F.coalesce("product_name", "_catalog_name", "sku")
+    else:
+        name = F.coalesce("_catalog_name", "sku")
+    return joined.withColumn("product_name", name).drop("_catalog_name")
+
+
 def urgent_stockouts(risk: DataFrame, products: DataFrame, n: int = DEFAULTS.urgent_n) -> DataFrame:
     """The ``n`` at-risk rows with the least cover, ties by SKU; named from the catalogue."""
     top = risk.orderBy(F.col("coverage_days").asc(), F.col("sku").asc()).limit(n)
-    return top.join(catalogue_name(products), "sku", "left").select(
-        "sku", F.coalesce("_catalog_name", "sku").alias("product_name"), "on_hand", "coverage_days"
+    return with_product_name(top.drop("product_name"), products, "catalog").select(
+        "sku", "product_name", "on_hand", "coverage_days"
     ).orderBy(F.col("coverage_days").asc(), F.col("sku").asc())
 
 
@@ -106,9 +120,8 @@ def stockout_watchlist(risk: DataFrame, products: DataFrame, n: int = DEFAULTS.w
     """The ``n`` at-risk rows (30-day horizon) with the least cover, named from the stock row,
     else the catalogue, else the SKU; ``coverage_norm`` maps cover onto [0, 1]."""
     top = risk.orderBy(F.col("coverage_days").asc(), F.col("sku").asc()).limit(n)
-    return top.join(catalogue_name(products), "sku", "left").select(
-        "sku", F.coalesce("product_name", "_catalog_name", "sku").alias("product_name"),
-        "on_hand", "daily_qty", "coverage_days",
+    return with_product_name(top, products, "own").select(
+        "sku", "product_name", "on_hand", "daily_qty", "coverage_days",
         (clamp("coverage_days", 0.0, 30.0) / 30.0).alias("coverage_norm"),
     ).orderBy(F.col("coverage_days").asc(), F.col("sku").asc())
 
@@ -228,5 +241,4 @@ def distinct_product_names(products: DataFrame) -> DataFrame:
 
 def stock_display_name(df: DataFrame, products: DataFrame) -> DataFrame:
     """Replace ``product_name`` by the stock row's name, else the catalogue's, else the SKU."""
-    return df.join(catalogue_name(products), "sku", "left").withColumn(
-        "product_name", F.coalesce("product_name", "_catalog_name", "sku")).drop("_catalog_name")
+    return with_product_name(df, products, "own")

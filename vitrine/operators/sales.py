@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions import ntz_literal, safe_div
+from vitrine.functions import ntz_literal, safe_div, shifted_date
 from vitrine.functions.expressions import days_before
 from vitrine.operators.ranking import row_number_global
 from vitrine.settings import DEFAULT_AS_OF, STATUS_CANCELLED, STATUS_LATE, STATUS_OPEN
@@ -153,9 +153,7 @@ def daily_revenue_vs_prior(sales: DataFrame, as_of: datetime = DEFAULT_AS_OF, da
     """Current-period revenue per date beside the prior-period revenue of lines whose
     ``created_at + days`` falls on that date. Dates with only prior revenue are absent."""
     cur = since(as_of, days)
-    shifted = F.when(cur, F.to_date("created_at")).otherwise(
-        F.to_date(F.col("created_at") + F.make_dt_interval(F.lit(days)))
-    )
+    shifted = F.when(cur, shifted_date("created_at")).otherwise(shifted_date("created_at", days))
     return (
         recent(sales, as_of, 2 * days)
         .groupBy(shifted.alias("sale_date"))
