@@ -39,7 +39,12 @@ from vitrine.sources.tables import MissingColumnsError, table_path
 BATCH = "_batch"
 
 
-def _stream(spark: SparkSession, path: str, schema, required, max_files: int = 1) -> DataFrame:
+# Files admitted per micro-batch: enough that a large export is read in few batches, while
+# files still enter in arrival order from one batch to the next.
+MAX_FILES_PER_BATCH = 1000
+
+
+def _stream(spark: SparkSession, path: str, schema, required, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A file stream over ``path`` with a declared schema. A table stored as one file is
     streamed from its folder with a file-name filter, since a stream source is a folder."""
     try:
