@@ -1,5 +1,5 @@
-"""Command-line runner: ``spark-submit -m vitrine <job> <data_dir> [options]`` or
-``python -m vitrine <job> <data_dir>``.
+"""Command-line runner: ``python -m vitrine <job> <data_dir> [options]``, or
+``spark-submit vitrine/__main__.py <job> <data_dir> [options]`` on a cluster.
 
 Runs one job over the tables in ``data_dir`` and either shows the first rows or
 writes the whole result to ``--output`` as Parquet.
