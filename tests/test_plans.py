@@ -96,3 +96,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert sorted(map(tuple, retail_jobs.abc_classification(spark, sf0001).collect())) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_salted_lookup_equals_plain_join_with_a_hot_key(spark):
+    from vitrine.operators.joins import hot_keys, salted_lookup
+    # A third of the rows share one key, some keys are null, one key has no lookup row.
+    big = spark.range(3000).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id % 10 = 1 THEN NULL ELSE concat('k', id % 50) END AS key")
+    small = spark.range(49).selectExpr("concat('k', id) AS key", "id * 10 AS value").union(
+        spark.createDataFrame([("HOT", -1)], "key string, value bigint"))
+    counts = big.groupBy("key").count()
+    hot = hot_keys(counts, "key", "count", 16)
+    assert [r.key for r in hot.collect()] == ["HOT"]
+    got = sorted(map(tuple, salted_lookup(big, small, "key", hot, 8).select("id", "key", "value").collect()))
+    want = sorted(map(tuple, big.join(small, "key", "left").select("id", "key", "value").collect()))
+    assert got == want

@@ -5,8 +5,8 @@ customer's earliest valid line (every line tied at that instant is new);
 otherwise it is ``returning``, and a null customer is always returning. The
 walk-in buyer id is an ordinary id, so it can hold a large share of all lines:
 the rate and the daily split are computed with aggregations only (combined
-map-side), and the line-level labels join a one-row-per-customer table, which
-adaptive execution broadcasts when small or splits when skewed.
+map-side), and the line-level labels join a one-row-per-customer table with hot customers
+split over several tasks.
 """
 
 from __future__ import annotations
@@ -14,23 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.joins import hot_keys, salted_lookup
 from vitrine.operators.sales import MONEY_SUM
 
 
 def first_purchases(sales: DataFrame) -> DataFrame:
-    """``customer_id, first_at`` for every known customer."""
+    """``customer_id, first_at, lines`` for every known customer."""
     return (
         sales.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.min("created_at").alias("first_at"))
+        .agg(F.min("created_at").alias("first_at"), F.count(F.lit(1)).alias("lines"))
     )
 
 
-def customer_recurrence(sales: DataFrame) -> DataFrame:
-    """Every valid line with ``customer_type`` ``new`` or ``returning``."""
+def customer_recurrence(sales: DataFrame, max_hot: int = 256, salts: int = 32) -> DataFrame:
+    """Every valid line with ``customer_type`` ``new`` or ``returning``.
+
+    Each line needs its customer's first instant, a lookup join on the customer id.
+    Customers holding more than ``1 / max_hot`` of the lines (the walk-in buyer) are
+    split over ``salts`` tasks (see :mod:`vitrine.operators.joins`)."""
     firsts = first_purchases(sales)
+    hot = hot_keys(firsts, "customer_id", "lines", max_hot)
     is_new = F.col("customer_id").isNotNull() & (F.col("created_at") == F.col("first_at"))
-    return sales.join(firsts, "customer_id", "left").select(
+    lookup = firsts.select("customer_id", "first_at")
+    return salted_lookup(sales, lookup, "customer_id", hot, salts).select(
         "order_id", "created_at", "total", "channel", "sku", "customer_id",
         F.when(is_new, F.lit("new")).otherwise(F.lit("returning")).alias("customer_type"),
     )
