@@ -50,6 +50,7 @@ def load_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All shops by company name."""
     return ops.list_shops(_shops(spark, data_dir))
 
 
@@ -60,34 +61,41 @@ def lookup_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_shops(spark: SparkSession, data_dir: str, text: str = "moda") -> DataFrame:
+    """Shops whose name or login contains a text, ignoring case."""
     return ops.search_shops(_shops(spark, data_dir), text)
 
 
 def token_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                  minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+    """State of each shop's ERP token: valid, expiring or missing."""
     return ops.token_health(_shops(spark, data_dir), as_of, minutes)
 
 
 def tokens_due(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+    """Shops whose token needs a refresh now."""
     return ops.tokens_due(_shops(spark, data_dir), as_of, minutes)
 
 
 def shop_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                   minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+    """Counts of shops: all, active, inactive, valid token, other."""
     return ops.shop_overview(_shops(spark, data_dir), as_of, minutes)
 
 
 def shop_roster(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                 minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+    """Admin roster: shop, login, token badge, modules, logins, active flag."""
     return ops.shop_roster(_shops(spark, data_dir), as_of, minutes)
 
 
 def shop_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report modules each active shop may open."""
     return ops.shop_entitlements(_shops(spark, data_dir))
 
 
 def recent_audit_log(spark: SparkSession, data_dir: str, n: int = DEFAULTS.audit_n) -> DataFrame:
+    """The newest n audit entries of every shop id."""
     return ops.recent_audit_log(_logs(spark, data_dir), n)
 
 
