@@ -28,8 +28,18 @@ def default_out_dir(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/vitrine"
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the cluster when it arrives in fewer partitions than
+    the default parallelism (one large unsplittable export file, for instance), so the
+    per-row parsing that follows runs on every core. An input of many files is left as is."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def raw_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_order_lines(spark, table_path(data_dir, "order_lines"))
+    return spread_if_narrow(read_raw_order_lines(spark, table_path(data_dir, "order_lines")))
 
 
 def lazy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
