@@ -56,3 +56,21 @@ def test_login_stream_counts_copies_once_across_batches(spark, out_dir):
     streamed = stream_jobs.stream_login_rollup(spark, folder, out_dir).first()
     batch = shop_jobs.login_rollup(spark, folder, out_dir).first()
     assert tuple(streamed) == tuple(batch) and streamed.login_count == 4
+
+
+def test_compaction_keeps_the_latest_values(spark, out_dir):
+    from vitrine.streaming.jobs import BATCH, compact, read_latest
+    table = f"{out_dir}/rollup"
+    from vitrine.sources.storage import write_once
+    for batch, value in enumerate([1, 2, 3, 4, 5]):
+        rows = [("a", value), ("b", 10 * batch)] if batch % 2 == 0 else [("a", value)]
+        df = spark.createDataFrame(rows, "k string, v bigint").selectExpr("k", "v", f"cast({batch} as bigint) AS {BATCH}")
+        write_once(df, f"{table}/batch={batch:012d}")
+        if batch == 2:
+            compact(spark, table, ["k"], ["v"], every=3)
+    before = sorted(map(tuple, read_latest(spark, table, ["k"], ["v"]).collect()))
+    assert before == [("a", 5), ("b", 40)]
+    import os
+    assert [n for n in os.listdir(table) if n.startswith("compact=")] == ["compact=000000000002"]
+    compact(spark, table, ["k"], ["v"], every=2)
+    assert sorted(map(tuple, read_latest(spark, table, ["k"], ["v"]).collect())) == before

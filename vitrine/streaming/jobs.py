@@ -11,6 +11,8 @@ so a stopped job restarts where its last committed batch ended:
   with the batch id, to a table of committed batch folders. The current value of
   a key is its row from the highest batch; a batch that is replayed after a stop
   writes the same rows again under the same id, so nothing is counted twice.
+  Every 16 batches the current values are written as a compaction, and readers
+  start from the newest compaction instead of the first batch.
 
 The jobs run with an ``availableNow`` trigger: they process everything that has
 arrived and stop, which suits a scheduled run. ``trigger`` may be changed to a
@@ -102,15 +104,49 @@ def _append_batches(table_dir: str):
     return write_batch
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    """Current value of every key: its row from the highest committed batch."""
-    paths = [p for p in (committed_attempt(spark, f"{table_dir}/{name}")
-                         for name in list_subfolders(spark, table_dir) if name.startswith("batch=")) if p]
+def _committed(spark: SparkSession, table_dir: str, prefix: str) -> list[tuple[int, str]]:
+    """``(id, path)`` of the committed ``<prefix>=<id>`` folders below ``table_dir``."""
+    found = []
+    for name in list_subfolders(spark, table_dir):
+        if name.startswith(f"{prefix}="):
+            path = committed_attempt(spark, f"{table_dir}/{name}")
+            if path:
+                found.append((int(name.split("=", 1)[1]), path))
+    return sorted(found)
+
+
+def _latest_rows(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """Rows of the newest compaction plus every later batch, reduced to the row of the
+    highest batch per key (the batch id is kept)."""
+    compactions = _committed(spark, table_dir, "compact")
+    since_id = compactions[-1][0] if compactions else -1
+    paths = [p for i, p in _committed(spark, table_dir, "batch") if i > since_id]
+    if compactions:
+        paths.insert(0, compactions[-1][1])
     if not paths:
         return None
     rows = spark.read.parquet(*paths)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values + [BATCH]])
+
+
+def read_latest(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """Current value of every key: its row from the highest committed batch."""
+    rows = _latest_rows(spark, table_dir, keys, values)
+    return None if rows is None else rows.drop(BATCH)
+
+
+def compact(spark: SparkSession, table_dir: str, keys: list[str], values: list[str], every: int = 16) -> None:
+    """Write the current value of every key as a compaction once ``every`` batches have
+    accumulated since the last one; readers then start from it and skip older batches.
+    Older folders are left in place."""
+    compactions = _committed(spark, table_dir, "compact")
+    since_id = compactions[-1][0] if compactions else -1
+    newer = [i for i, _ in _committed(spark, table_dir, "batch") if i > since_id]
+    if len(newer) < every:
+        return
+    rows = _latest_rows(spark, table_dir, keys, values)
+    write_once(rows, f"{table_dir}/compact={max(newer):012d}")
 
 
 def _valid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +162,7 @@ def stream_channel_daily_revenue(spark: SparkSession, data_dir: str, out_dir: st
               .agg(F.sum("total").cast(MONEY_SUM).alias("revenue")))
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_batches(f"{base}/table"))
     _run(writer, f"{base}/checkpoint")
+    compact(spark, f"{base}/table", ["sale_date", "channel"], ["revenue"])
     out = read_latest(spark, f"{base}/table", ["sale_date", "channel"], ["revenue"])
     return out if out is not None else spark.createDataFrame([], "sale_date date, channel string, revenue decimal(38,4)")
 
@@ -145,6 +182,7 @@ def stream_sku_rollup(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     ))
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_batches(f"{base}/table"))
     _run(writer, f"{base}/checkpoint")
+    compact(spark, f"{base}/table", ["sku"], ROLLUP_COLUMNS[1:])
     out = read_latest(spark, f"{base}/table", ["sku"], ROLLUP_COLUMNS[1:])
     if out is None:
         return spark.createDataFrame([], "sku string, revenue_all decimal(38,4), qty_all decimal(38,3), "
@@ -168,6 +206,7 @@ def stream_login_rollup(spark: SparkSession, data_dir: str, out_dir: str | None
                 .groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last")))
     writer = counters.writeStream.outputMode("update").foreachBatch(_append_batches(f"{base}/table"))
     _run(writer, f"{base}/checkpoint")
+    compact(spark, f"{base}/table", ["tenant_id"], ["_n", "_last"])
     latest = read_latest(spark, f"{base}/table", ["tenant_id"], ["_n", "_last"])
     if latest is None:
         latest = spark.createDataFrame([], "tenant_id bigint, _n bigint, _last timestamp")
