@@ -1,6 +1,6 @@
 """Business constants of the dashboard: thresholds, status words and labels.
 
-The defaults are the rules the dashboard has always used; pass another
+The defaults are the standard rules of the dashboard; pass another
 ``Settings`` to change them for one run.
 """
 
