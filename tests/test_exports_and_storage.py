@@ -76,3 +76,12 @@ def test_nightly_refresh_writes_every_output_once(spark, out_dir):
     again = {r.output: r.rows for r in retail_jobs.nightly_dashboard_refresh(spark, folder, out_dir=out_dir).collect()}
     assert again == counts
     assert sorted(glob.glob(f"{out_dir}/nightly_dashboard_refresh/*/*/attempt-*")) == before
+
+
+def test_report_thresholds_follow_settings(spark, out_dir):
+    from vitrine.settings import Settings
+    folder = make_tables(spark, order_lines=[line("2026-05-01 10:00:00", sku="S1")],
+                         product_catalog=[("S1", "Um", D(1))], stock_levels=[("S1", None, D(4), D(250))])
+    default = retail_jobs.inventory_report(spark, folder, out_dir=out_dir).first()
+    strict = retail_jobs.inventory_report(spark, folder, out_dir=out_dir, settings=Settings(idle_days=30)).first()
+    assert default.dead_stock_value == 0 and strict.dead_stock_value == D(1000)

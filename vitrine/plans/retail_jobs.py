@@ -28,7 +28,7 @@ from vitrine.plans.runs import (
     stock_of,
     write_outputs,
 )
-from vitrine.settings import DEFAULT_AS_OF, DEFAULTS
+from vitrine.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 from vitrine.sources import retail
 from vitrine.sources.storage import read_committed, run_key
 
@@ -352,24 +352,24 @@ def top_catalog_dead_stock(spark: SparkSession, data_dir: str, as_of: datetime =
 # Reports -------------------------------------------------------------------------------------
 
 def _report(spark: SparkSession, data_dir: str, builder, name: str, as_of: datetime,
-            out_dir: str | None) -> DataFrame:
+            out_dir: str | None, settings: Settings) -> DataFrame:
     out = out_dir or default_out_dir(spark)
-    frames, key = persisted_frames(spark, data_dir, out, as_of)
+    frames, key = persisted_frames(spark, data_dir, out, as_of, settings)
     paths = write_outputs(builder(frames), f"{out}/{name}/{key}")
     return spark.read.parquet(paths[name])
 
 
 def executive_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Writes the executive KPI row and its detail lists; returns the KPI row."""
-    return _report(spark, data_dir, reports.executive_report, "executive_report", as_of, out_dir)
+    return _report(spark, data_dir, reports.executive_report, "executive_report", as_of, out_dir, settings)
 
 
 def inventory_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Writes the inventory KPI row, its detail tables and the ABC export; returns the KPI row."""
     out = out_dir or default_out_dir(spark)
-    frames, key = persisted_frames(spark, data_dir, out, as_of)
+    frames, key = persisted_frames(spark, data_dir, out, as_of, settings)
     outputs = reports.inventory_report(frames)
     paths = write_outputs(outputs, f"{out}/inventory_report/{key}")
     status = spark.read.parquet(paths["strategic_status"])
@@ -378,14 +378,16 @@ def inventory_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return spark.read.parquet(paths["inventory_report"])
 
 
-def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 settings: Settings = DEFAULTS) -> DataFrame:
     """Writes the sales KPI row and its detail tables; returns the KPI row."""
-    return _report(spark, data_dir, reports.sales_report, "sales_report", AS_OF, out_dir)
+    return _report(spark, data_dir, reports.sales_report, "sales_report", AS_OF, out_dir, settings)
 
 
-def kpi_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def kpi_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
+                settings: Settings = DEFAULTS) -> DataFrame:
     """Headline KPIs as rows with a value, a display text and a signal."""
-    f = lazy_frames(spark, data_dir, as_of)
+    f = lazy_frames(spark, data_dir, as_of, settings)
     return reports.kpi_signals(reports.executive_report(f)["executive_report"],
                                reports.inventory_report(f)["inventory_report"],
                                reports.sales_report(f)["sales_report"])
@@ -446,14 +448,14 @@ REFRESH_OUTPUTS = [
 
 
 def nightly_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Load and check the retail tables, compute the three reports as of one time and
     write every output to its own folder. Returns ``output, rows`` per output.
 
     A rerun after a stop finds the committed outputs and redoes only the missing ones."""
     out = out_dir or default_out_dir(spark)
     violations = load_retail_reference(spark, data_dir)
-    frames, key = persisted_frames(spark, data_dir, out, as_of)
+    frames, key = persisted_frames(spark, data_dir, out, as_of, settings)
     base = f"{out}/nightly_dashboard_refresh/{key}"
     write_outputs({"retail_key_violations": violations}, base)
     outputs: dict[str, DataFrame] = {}
