@@ -145,3 +145,16 @@ def test_audit_log_includes_committed_appends(spark, out_dir):
     shop_jobs.append_audit_log(spark, folder, out_dir=out_dir)
     shop_jobs.append_audit_log(spark, folder, out_dir=out_dir)
     assert sorted(r.log_id for r in shop_jobs.audit_log(spark, folder, out_dir).collect()) == [1, 2]
+
+
+def test_snapshot_jobs_chain(spark, out_dir):
+    from vitrine.sources.storage import written_folder
+    t = datetime(2026, 6, 1, tzinfo=UTC)
+    folder = make_tables(spark, shops=[shop(1, active=False, count=1), shop(2, count=1)],
+                         shop_changes=[(1, 1, True, None, None, None), (2, 2, False, None, None, None)],
+                         login_attempts=[(1, t, True), (2, t, True)])
+    changed = shop_jobs.apply_shop_changes(spark, folder, out_dir)
+    after = {r.tenant_id: r.login_count
+             for r in shop_jobs.login_rollup(spark, folder, out_dir, shops_path=written_folder(changed)).collect()}
+    # Shop 1 became active and counts its sign-in; shop 2 became inactive and does not.
+    assert after == {1: 2, 2: 1}

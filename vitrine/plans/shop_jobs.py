@@ -34,8 +34,10 @@ from vitrine.sources.tables import table_path
 AS_OF = DEFAULT_AS_OF_UTC
 
 
-def _shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.load_shops(spark, table_path(data_dir, "shops"))
+def _shops(spark: SparkSession, data_dir: str, shops_path: str | None = None) -> DataFrame:
+    """The shops snapshot: ``shops_path`` (a snapshot written by an earlier job) when given,
+    else the stored table in ``data_dir``."""
+    return src.load_shops(spark, shops_path or table_path(data_dir, "shops"))
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +107,12 @@ def _snapshot(df: DataFrame, out_dir: str, name: str, *key_parts: object) -> Dat
     return spark.read.parquet(path)
 
 
-def register_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   shops_path: str | None = None) -> DataFrame:
     """Validate the sign-ups and write the next shops snapshot with the accepted ones added
     (default settings). Returns one row per sign-up with ``accepted`` and ``reason``."""
     out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir)
+    shops = _shops(spark, data_dir, shops_path)
     signups = src.load_shop_signups(spark, table_path(data_dir, "shop_signups"))
     key = input_signature(shops, signups)
     checked = _snapshot(ops.register_shops(shops, signups), out, "shop_signup_checks", key)
@@ -118,27 +121,30 @@ def register_shops(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return checked.select("tenant_id", "username", "accepted", "reason")
 
 
-def apply_shop_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_shop_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       shops_path: str | None = None) -> DataFrame:
     """Merge the change requests into the next shops snapshot and return it."""
     out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir)
+    shops = _shops(spark, data_dir, shops_path)
     changes = src.load_shop_changes(spark, table_path(data_dir, "shop_changes"))
     return _snapshot(ops.apply_shop_changes(shops, changes), out, "shops_changed", input_signature(shops, changes))
 
 
-def login_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def login_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 shops_path: str | None = None) -> DataFrame:
     """Apply successful sign-ins to the counters; writes the next snapshot with every column."""
     out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir)
+    shops = _shops(spark, data_dir, shops_path)
     attempts = src.load_login_attempts(spark, table_path(data_dir, "login_attempts"))
     snap = _snapshot(ops.login_rollup(shops, attempts), out, "shops_logins", input_signature(shops, attempts))
     return snap.select("tenant_id", "is_active", "last_login", "login_count")
 
 
-def apply_token_grants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_token_grants(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       shops_path: str | None = None) -> DataFrame:
     """Set token expiries from the latest grants; writes the next snapshot with every column."""
     out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir)
+    shops = _shops(spark, data_dir, shops_path)
     grants = src.load_token_grants(spark, table_path(data_dir, "token_grants"))
     snap = _snapshot(ops.apply_token_grants(shops, grants), out, "shops_tokens", input_signature(shops, grants))
     return snap.select("tenant_id", "token_expires_at")

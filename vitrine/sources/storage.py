@@ -122,3 +122,15 @@ def read_committed(spark: SparkSession, base: str, fmt: str = "parquet", schema=
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def written_folder(df: DataFrame) -> str:
+    """The folder a DataFrame read back from one written (unpartitioned) output comes from,
+    for handing a snapshot to the next job."""
+    files = df.inputFiles()
+    if not files:
+        raise ValueError("the DataFrame is not read from files")
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    if len(folders) != 1:
+        raise ValueError(f"the DataFrame reads from {len(folders)} folders")
+    return folders.pop()
