@@ -1,8 +1,8 @@
 """The three dashboard reports, composed from the operators as lazy frames.
 
-Each builder returns a dict of named DataFrames: ``kpis`` is exactly one row
-(zeros when there is no data) and the other entries are the detail frames of
-the page. The per-SKU figures come from one aggregation (:func:`sku_facts`)
+Each builder returns a dict of named DataFrames: the entry named after the
+report is its KPI row, exactly one row (zeros when there is no data), and the
+other entries are the detail frames of the page. The per-SKU figures come from one aggregation (:func:`sku_facts`)
 and the sales KPIs from one conditional aggregation, so a report scans the
 sales lines a handful of times whatever the number of outputs.
 """
@@ -24,7 +24,6 @@ from vitrine.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 from vitrine.sources.storage import write_once
 
 
-
 def _money0() -> F.Column:
     return F.lit(0).cast(MONEY_SUM)
 
