@@ -49,12 +49,11 @@ def test_abc_has_no_single_partition_window_over_skus(spark, sf0001):
     df = retail_jobs.abc_classification(spark, sf0001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    # SKU rows are range partitioned and windowed per slice; the only single-partition
-    # exchange carries the slice totals (at most spark.sql.shuffle.partitions rows), and
-    # the range exchange is computed once and reused for those totals.
-    assert "Exchange rangepartitioning(revenue" in plan and "hashpartitioning(_slice" in plan
+    # SKU rows are range partitioned into slices once, checkpointed, and windowed per
+    # slice; the only single-partition exchange carries the slice totals (at most
+    # spark.sql.shuffle.partitions rows).
+    assert "ExistingRDD" in plan and "hashpartitioning(_slice" in plan
     assert plan.count("Exchange SinglePartition") == 1
-    assert "ReusedExchange" in plan
 
 
 def test_audit_log_limit_is_applied_before_the_shuffle(spark, sf0001):

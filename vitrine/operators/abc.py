@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.ranking import running_sum
@@ -47,6 +47,55 @@ def abc_classification(sku_revenue: DataFrame, a: float = DEFAULTS.abc_a, b: flo
     return _classify(ranked, a, b)
 
 
+# Resolution of the revenue buckets of the approximate classification: 64 buckets per
+# factor e of revenue, so a bucket spans about 1.6% of revenue.
+BUCKETS_PER_E = 64
+
+
+def _revenue_bucket(revenue: Column) -> Column:
+    """Bucket id that grows as the ranking goes on: positive revenues from high to low,
+    then zero, then negative revenues from small to large losses."""
+    step = F.floor(F.log(F.abs(revenue).cast("double")) * BUCKETS_PER_E)
+    return (F.when(revenue > 0, F.lit(1_000_000) - step)
+            .when(revenue == 0, F.lit(2_000_000))
+            .otherwise(F.lit(3_000_000) + step)).cast("bigint")
+
+
+def abc_classification_approx(sku_revenue: DataFrame, a: float = DEFAULTS.abc_a, b: float = DEFAULTS.abc_b,
+                              tolerance: float = 0.001, num_slices: int | None = None) -> DataFrame:
+    """ABC classes with ``cum_share`` within ``tolerance`` of the exact value, with less shuffling.
+
+    SKUs fall into fine revenue buckets in ranking order. Revenue is a decimal, so its
+    magnitude spans a bounded range and there are at most a few thousand buckets per
+    sign: the bucket table is small enough to order in one task and to broadcast. A
+    bucket is light when the absolute revenue it holds is at most ``tolerance`` of the
+    total; its SKUs take the cumulative revenue at the end of their bucket, which is off
+    by less than the bucket's weight, and need no shuffle of SKU rows. Only SKUs of heavy
+    buckets (at most ``1 / tolerance`` of them by weight, such as best sellers or a large
+    group of equal revenues) go through the exact running sum over range slices.
+    Shares stay monotone along the ranking, so classes never go back.
+    """
+    rev = sku_revenue.select("sku", "revenue").withColumn("_bucket", _revenue_bucket(F.col("revenue")))
+    per_bucket = rev.groupBy("_bucket").agg(F.sum("revenue").alias("_w"), F.sum(F.abs("revenue")).alias("_absw"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("decimal(38,4)")
+    table = (
+        per_bucket.withColumn("_total", F.sum("_w").over(Window.partitionBy()))
+        .withColumn("_heavy", F.col("_absw") > F.lit(Decimal(str(tolerance))) *
+                    F.greatest(F.col("_total"), F.lit(Decimal(1))))
+        .withColumn("_bucket_start", F.coalesce(F.sum("_w").over(before), zero))
+        .withColumn("_light_before", F.coalesce(
+            F.sum(F.when(~F.col("_heavy"), F.col("_w")).otherwise(zero)).over(before), zero))
+    )
+    placed = rev.join(F.broadcast(table), "_bucket", "inner")
+    light = placed.where(~F.col("_heavy")).withColumn("_cum", F.col("_bucket_start") + F.col("_w"))
+    heavy_rows = placed.where(F.col("_heavy")).select("sku", "revenue", "_total", "_light_before")
+    heavy = running_sum(heavy_rows, abc_order(), "revenue", "_cum_heavy", num_slices) \
+        .withColumn("_cum", F.col("_cum_heavy") + F.col("_light_before"))
+    cols = ["sku", "revenue", "_cum", "_total"]
+    return _classify(light.select(*cols).unionByName(heavy.select(*cols)), a, b)
+
+
 def abc_stock_value(health: DataFrame) -> DataFrame:
     """``abc, value``: stock value per class, always the three rows A, B and C."""
     spark = health.sparkSession

@@ -5,8 +5,13 @@ task. Here the rows are range-partitioned on the full sort key instead, so
 each partition holds one contiguous, balanced slice of the order (ties are
 split too, because the key includes a unique tie-breaker). Each slice is summed,
 the few slice totals become offsets, and a window inside each slice adds its
-offset. The range exchange is computed once and reused by both branches, so
-slice ids are consistent, also when lost tasks are recomputed.
+offset.
+
+Both branches (the slice totals and the rows) must see the same slices. Range
+bounds come from sampling, so planning the range exchange twice could give two
+different slicings; the sliced rows are therefore checkpointed (reliably, in the
+shared checkpoint folder) and both branches read that one copy, which also
+survives lost executors.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.sources.storage import shared_root
+
 SLICE = "_slice"
 
 
@@ -38,7 +45,10 @@ def running_sum(
     """
     val = F.col(value) if isinstance(value, str) else value
     n = num_slices or _slices(df)
-    sliced = df.repartitionByRange(n, *order_by).withColumn(SLICE, F.spark_partition_id())
+    shared_root(df.sparkSession)
+    sliced = (df.repartitionByRange(n, *order_by)
+              .withColumn(SLICE, F.spark_partition_id())
+              .checkpoint(eager=False))
     totals = sliced.groupBy(SLICE).agg(F.sum(val).alias("_slice_total"))
     # At most ``n`` rows: safe to order in one task and to broadcast.
     before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

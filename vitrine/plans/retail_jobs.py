@@ -146,6 +146,12 @@ def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_ops.abc_classification(rollup.sku_revenue(lazy_sales(spark, data_dir)))
 
 
+def abc_classification_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ABC classes of every sold SKU with each share within 0.001 of the exact one, shuffling
+    only the SKUs of heavy revenue buckets."""
+    return abc_ops.abc_classification_approx(rollup.sku_revenue(lazy_sales(spark, data_dir)))
+
+
 def line_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line with its catalogue unit cost, line cost and margin."""
     return margin.line_margin(lazy_sales(spark, data_dir), products_of(spark, data_dir))
