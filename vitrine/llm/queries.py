@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, exact_dedup, near_dedup, packing, toxicity
+from vitrine.llm import (decontamination, exact_dedup, html_extraction, language, licenses, lm_scoring, near_dedup,
+                         packing, toxicity, url_filter)
 from vitrine.llm.shared import table
 
 
@@ -18,6 +19,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and signatures in every document."""
+    return licenses.licenses(table(spark, data_dir, "documents")).drop("matches")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is never learned from."""
     docs = table(spark, data_dir, "documents")
@@ -25,22 +31,45 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.main_text(table(spark, data_dir, "pages"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of every document lie in packed sequences of 1024."""
     return packing.pack(table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the documents is never learned from."""
+    scored = lm_scoring.score_texts(table(spark, data_dir, "documents"), _fold(7) != 2)
+    return scored.withColumn("held_out", _fold(7) == 2)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"), words_per_shingle=3, percent=85)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is never learned from."""
+    docs = table(spark, data_dir, "documents")
+    found = language.languages(docs, language.learn(docs, _fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text up to white space."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which listed rule."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or in rearranged passages."""
     return decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
