@@ -152,8 +152,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     shared = written(entries.join(centres, ["band", "bucket"])
                      .select("node", "low", F.when(F.col("band") % 2 == 0, F.col("high")).otherwise(F.col("drawn")).alias("other"))
                      .distinct())
+    # Only texts that share a bucket with another are compared; they are gathered once.
+    involved = shared.select(F.explode(F.array("node", "low", "other")).alias("doc_id")).distinct()
+    texts = written(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
     edges = shared.filter("node != low").select(F.col("low").alias("centre"), F.col("node").alias("member")).distinct()
-    links = written(similar_pairs(docs, edges, words_per_shingle, percent))
+    links = written(similar_pairs(texts, edges, words_per_shingle, percent))
     groups = components(links.toDF("u", "v"))
     # Members still apart meet a second centre: the last one of the bucket, or one drawn by hash.
     apart = (shared.filter("node != other").select("node", "other").distinct()
@@ -161,7 +164,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
              .filter(F.coalesce("g", "node") != F.coalesce("h", "other"))
              .select(F.least("node", "other").alias("centre"), F.greatest("node", "other").alias("member")).distinct()
              .join(edges, ["centre", "member"], "left_anti"))
-    more = written(similar_pairs(docs, written(apart), words_per_shingle, percent))
+    more = written(similar_pairs(texts, written(apart), words_per_shingle, percent))
     groups = components(links.unionByName(more).toDF("u", "v"))
     named = nodes.join(groups, "node", "left").select("a", "b", "n_shingles", F.coalesce("component", "node").alias("component"))
     return signed.join(named, ["a", "b", "n_shingles"], "left").select(
