@@ -62,7 +62,7 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 decisions of a byte, from counts of the 256 bytes."""
     zeros, ones = [], []
     for level in range(8):
-        split = counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3)
+        split = counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3)
         zeros.append(split[:, :, 0])
         ones.append(split[:, :, 1])
     return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
@@ -112,7 +112,7 @@ class ContextTree:
             cost = np.zeros((len(one), 1))
             for level in range(8):
                 p = one[:, (1 << level) - 1:(2 << level) - 1]
-                cost = np.stack((cost + np.log10(1 - p), cost + np.log10(p)), axis=2).reshape(len(one), -1)
+                cost = np.stack((cost + np.log10(1 - p), cost + np.log10(p)), axis=2).reshape(len(one), 2 << level)
             self.costs.append(cost.astype(np.float32))
 
     def byte_costs(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
