@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 # Order time layout accepted by the cleaning step: date, a space or 'T', time,
 # then an optional fraction of 1 to 6 digits. No zone, no surrounding spaces.
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-# Decimal text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
+WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+# Decimal text: optional sign, digits, optional fraction, optional exponent. An exponent beyond
+# three digits gives 0 either way and is not cast, which could take seconds.
+DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?0*\d{1,3})?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

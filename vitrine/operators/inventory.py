@@ -48,7 +48,9 @@ def stock_coverage(valued: DataFrame, velocity: DataFrame, velocity_days: int =
         .withColumn(
             "coverage_days",
             F.when(F.col("qty_90") > 0,
-                   F.col("on_hand").cast("double") * float(velocity_days) / F.col("qty_90").cast("double"))
+                   # Whole thousandths on both sides, so that equal cover is equal to the last bit.
+                   F.round(F.col("on_hand").cast("double") * 1000) * float(velocity_days)
+                   / F.round(F.col("qty_90").cast("double") * 1000))
             .otherwise(F.lit(float(no_demand))),
         )
         .withColumn("_velocity_days", F.lit(velocity_days))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import clamp, safe_div
@@ -20,6 +20,15 @@ from vitrine.settings import DEFAULT_AS_OF
 MARGIN = "decimal(38,7)"
 
 
+# Widths whose product and difference keep all seven decimals.
+EXACT_QTY, EXACT_MONEY = "decimal(18,3)", "decimal(34,4)"
+
+
+def exact_margin(revenue: str, qty: str, cost: Column) -> Column:
+    """``revenue - qty x cost`` of summed columns, exact to the seventh decimal."""
+    return (F.col(revenue).cast(EXACT_MONEY) - F.col(qty).cast(EXACT_QTY) * cost).cast(MARGIN)
+
+
 def unit_costs(products: DataFrame) -> DataFrame:
     return products.select("sku", F.coalesce("cost", F.lit(0).cast("decimal(18,4)")).alias("unit_cost"))
 
@@ -34,8 +43,9 @@ def line_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
             "order_id", "created_at", "sku", "channel", "customer_id", "qty", "total",
             cost.alias("unit_cost"),
             (F.col("qty") * cost).cast(MARGIN).alias("cost_total"),
+            # Subtracted before widening: a wider operand would cut the seventh decimal.
+            (F.col("total") - F.col("qty") * cost).cast(MARGIN).alias("margin"),
         )
-        .withColumn("margin", (F.col("total") - F.col("cost_total")).cast(MARGIN))
     )
 
 
@@ -60,8 +70,8 @@ def sku_margin(totals: DataFrame, products: DataFrame) -> DataFrame:
             "sku",
             F.coalesce("product_name", F.lit("Unknown")).alias("product_name"),
             "qty_sold", "revenue",
-            (F.col("revenue") - F.col("qty_sold") * cost).cast(MARGIN).alias("margin"),
-            (F.col("qty_sold") * cost).cast(MARGIN).alias("_cost_total"),
+            exact_margin("revenue", "qty_sold", cost).alias("margin"),
+            (F.col("qty_sold").cast(EXACT_QTY) * cost).cast(MARGIN).alias("_cost_total"),
         )
     )
 

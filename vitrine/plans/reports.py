@@ -132,7 +132,7 @@ def gross_profit_from_facts(frames: RetailFrames) -> DataFrame:
     cost = F.coalesce("unit_cost", F.lit(0).cast("decimal(18,4)"))
     return (
         frames.facts.join(costs, "sku", "left")
-        .agg(F.coalesce(F.sum(F.col("revenue_30") - F.col("qty_30") * cost), F.lit(0))
+        .agg(F.coalesce(F.sum(margin.exact_margin("revenue_30", "qty_30", cost)), F.lit(0))
              .cast(margin.MARGIN).alias("gross_profit"))
     )
 

@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.functions.expressions import days_before
 from vitrine.operators import abc as abc_ops
 from vitrine.operators import channels, customers, inventory, margin, rollup, sales
 from vitrine.plans import exports, reports
@@ -30,7 +31,7 @@ from vitrine.plans.runs import (
 )
 from vitrine.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 from vitrine.sources import retail
-from vitrine.sources.storage import read_committed, run_key
+from vitrine.sources.storage import input_signature, read_committed, run_key
 
 AS_OF = DEFAULT_AS_OF
 
@@ -64,22 +65,22 @@ def load_retail_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_slice(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Valid lines of the last 2 x days, labelled current or prior period."""
-    return sales.period_slice(lazy_sales(spark, data_dir), as_of, days)
+    return sales.period_slice(lazy_sales(spark, data_dir, days_before(as_of, 2 * days)), as_of, days)
 
 
 def revenue_growth(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Revenue of the current period against the prior one, with the change in percent."""
-    return sales.revenue_growth(lazy_sales(spark, data_dir), as_of, days)
+    return sales.revenue_growth(lazy_sales(spark, data_dir, days_before(as_of, 2 * days)), as_of, days)
 
 
 def average_ticket(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Current-period revenue per sales line."""
-    return sales.average_ticket(lazy_sales(spark, data_dir), as_of, days)
+    return sales.average_ticket(lazy_sales(spark, data_dir, days_before(as_of, days)), as_of, days)
 
 
 def prior_daily_average(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Prior-period revenue per day, the baseline of the daily chart."""
-    return sales.prior_daily_average(lazy_sales(spark, data_dir), as_of, days)
+    return sales.prior_daily_average(lazy_sales(spark, data_dir, days_before(as_of, 2 * days)), as_of, days)
 
 
 def pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +100,13 @@ def resolve_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Revenue per calendar day of the current period."""
-    return sales.daily_revenue(lazy_sales(spark, data_dir), as_of, days)
+    return sales.daily_revenue(lazy_sales(spark, data_dir, days_before(as_of, days)), as_of, days)
 
 
 def daily_revenue_vs_prior(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                            days: int = 90) -> DataFrame:
     """Daily revenue of the last 90 days beside the revenue 90 days earlier."""
-    return sales.daily_revenue_vs_prior(lazy_sales(spark, data_dir), as_of, days)
+    return sales.daily_revenue_vs_prior(lazy_sales(spark, data_dir, days_before(as_of, 2 * days + 1)), as_of, days)
 
 
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +128,12 @@ def sku_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, day
 
 def sku_revenue_share(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Each SKU's fraction of current-period revenue."""
-    return rollup.sku_revenue_share(lazy_sales(spark, data_dir), as_of, days)
+    return rollup.sku_revenue_share(lazy_sales(spark, data_dir, days_before(as_of, days)), as_of, days)
 
 
 def sales_velocity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 90) -> DataFrame:
     """Units sold per day for each SKU over the last 90 days."""
-    return rollup.sales_velocity(lazy_sales(spark, data_dir), as_of, days)
+    return rollup.sales_velocity(lazy_sales(spark, data_dir, days_before(as_of, days)), as_of, days)
 
 
 def days_without_sale(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -171,7 +172,7 @@ def operating_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_profit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Margin earned over the current period."""
-    return margin.gross_profit(lazy_sales(spark, data_dir), products_of(spark, data_dir), as_of, days)
+    return margin.gross_profit(lazy_sales(spark, data_dir, days_before(as_of, days)), products_of(spark, data_dir), as_of, days)
 
 
 def sku_price_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +256,8 @@ def distinct_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coverage(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    velocity = rollup.sales_velocity(lazy_sales(spark, data_dir), as_of, DEFAULTS.long_days)
+    recent = lazy_sales(spark, data_dir, days_before(as_of, DEFAULTS.long_days))
+    velocity = rollup.sales_velocity(recent, as_of, DEFAULTS.long_days)
     return inventory.stock_coverage(inventory.stock_valuation(stock_of(spark, data_dir)), velocity)
 
 
@@ -306,7 +308,8 @@ def weighted_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def key_sku_stockout(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                      min_share: float = DEFAULTS.key_min_share, max_days: int = DEFAULTS.key_max_days) -> DataFrame:
     """SKUs above 5% of recent revenue that run out within 5 days."""
-    shares = rollup.sku_revenue_share(lazy_sales(spark, data_dir), as_of, DEFAULTS.short_days, keep_base=True)
+    recent = lazy_sales(spark, data_dir, days_before(as_of, DEFAULTS.short_days))
+    shares = rollup.sku_revenue_share(recent, as_of, DEFAULTS.short_days, keep_base=True)
     return inventory.key_sku_stockout(shares, _coverage(spark, data_dir, as_of), min_share, max_days)
 
 
@@ -412,7 +415,7 @@ def export_pending_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
     s = lazy_sales(spark, data_dir)
     df = exports.pending_orders_export(sales.pending_orders(s))
     return _export(spark, df, exports.PENDING_HEADERS, "export_pending_orders",
-                   run_key(s.inputFiles()), out_dir)
+                   run_key(input_signature(s)), out_dir)
 
 
 def export_abc_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
@@ -421,7 +424,7 @@ def export_abc_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     f = lazy_frames(spark, data_dir, as_of)
     df = exports.abc_report_export(inventory.strategic_status(f.health()))
     return _export(spark, df, exports.ABC_HEADERS, "export_abc_report",
-                   run_key(as_of.isoformat(), df.inputFiles()), out_dir)
+                   run_key(as_of.isoformat(), input_signature(df)), out_dir)
 
 
 def export_replenishment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
@@ -431,7 +434,7 @@ def export_replenishment(spark: SparkSession, data_dir: str, as_of: datetime = A
     plan = inventory.replenishment_plan(_coverage(spark, data_dir, as_of)).select(*inventory.PLAN_COLUMNS)
     df = exports.replenishment_export(inventory.stock_display_name(plan, products))
     return _export(spark, df, exports.REPLENISHMENT_HEADERS, "export_replenishment",
-                   run_key(as_of.isoformat(), df.inputFiles()), out_dir)
+                   run_key(as_of.isoformat(), input_signature(df)), out_dir)
 
 
 def export_dead_stock(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
@@ -440,7 +443,7 @@ def export_dead_stock(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     f = lazy_frames(spark, data_dir, as_of)
     df = exports.dead_stock_export(inventory.top_dead_stock(inventory.dead_stock(f.health())))
     return _export(spark, df, exports.DEAD_STOCK_HEADERS, "export_dead_stock",
-                   run_key(as_of.isoformat(), df.inputFiles()), out_dir)
+                   run_key(as_of.isoformat(), input_signature(df)), out_dir)
 
 
 # Nightly refresh -----------------------------------------------------------------------------

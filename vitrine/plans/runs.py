@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.rollup import sku_facts
 from vitrine.operators.sales import valid_sales
@@ -28,23 +29,18 @@ def default_out_dir(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/vitrine"
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over the cluster when it arrives in fewer partitions than
-    the default parallelism (one large unsplittable export file, for instance), so the
-    per-row parsing that follows runs on every core. An input of many files is left as is."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def raw_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_narrow(read_raw_order_lines(spark, table_path(data_dir, "order_lines")))
+    return read_raw_order_lines(spark, table_path(data_dir, "order_lines"))
 
 
-def lazy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sales lines cleaned inside the query plan (nothing written)."""
-    return valid_sales(clean_order_lines(raw_order_lines(spark, data_dir)))
+def lazy_sales(spark: SparkSession, data_dir: str, first: datetime | None = None) -> DataFrame:
+    """Valid sales lines cleaned inside the query plan (nothing written). With ``first``, lines
+    of earlier days may be missing: usable order times start with ``yyyy-MM-dd``, so a bound on
+    the raw text reaches the scan and skips old row groups before anything is parsed."""
+    raw = raw_order_lines(spark, data_dir)
+    if first is not None:
+        raw = raw.where(F.col("created_at") >= first.strftime("%Y-%m-%d"))
+    return valid_sales(clean_order_lines(raw))
 
 
 def products_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,9 +96,11 @@ def shop_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.shop_entitlements(_shops(spark, data_dir))
 
 
-def recent_audit_log(spark: SparkSession, data_dir: str, n: int = DEFAULTS.audit_n) -> DataFrame:
-    """The newest n audit entries of every shop id."""
-    return ops.recent_audit_log(_logs(spark, data_dir), n)
+def recent_audit_log(spark: SparkSession, data_dir: str, n: int = DEFAULTS.audit_n, tenant_id: int | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """The newest n audit entries of every shop id, or of one; appended entries included."""
+    logs = audit_log(spark, data_dir, out_dir)
+    return ops.recent_audit_log(logs if tenant_id is None else logs.where(F.col("tenant_id") == tenant_id), n)
 
 
 def _snapshot(df: DataFrame, out_dir: str, name: str, *key_parts: object) -> DataFrame:
@@ -150,14 +152,15 @@ def apply_token_grants(spark: SparkSession, data_dir: str, out_dir: str | None =
     return snap.select("tenant_id", "token_expires_at")
 
 
-def purge_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def purge_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                shops_path: str | None = None) -> DataFrame:
     """Delete the requested shops and all their audit entries.
 
     Both next snapshots are written first; a small manifest naming them is written
     last and is the commit point, so a reader that follows the manifest sees both
     new tables or, before it exists, neither. Returns the remaining shops."""
     out = out_dir or default_out_dir(spark)
-    shops, logs = _shops(spark, data_dir), _logs(spark, data_dir)
+    shops, logs = _shops(spark, data_dir, shops_path), audit_log(spark, data_dir, out)
     removals = src.load_shop_removals(spark, table_path(data_dir, "shop_removals"))
     key = run_key("purge_shops", input_signature(shops, logs, removals))
     next_shops, next_logs = ops.purge_shops(shops, logs, removals)
@@ -177,31 +180,33 @@ def read_purged(spark: SparkSession, out_dir: str, key: str) -> dict[str, DataFr
 def audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The audit trail as readers see it: the stored log plus every committed append."""
     out = out_dir or default_out_dir(spark)
-    logs = _logs(spark, data_dir)
-    appended = [p for p in (committed_attempt(spark, f"{out}/usage_log_appends/{k}")
-                            for k in list_subfolders(spark, f"{out}/usage_log_appends")) if p]
-    for path in appended:
-        logs = logs.unionByName(spark.read.schema(logs.schema).parquet(path))
-    return logs
+    logs, folder = _logs(spark, data_dir), _appends_folder(data_dir, out)
+    appended = [p for p in (committed_attempt(spark, f"{folder}/{k}") for k in list_subfolders(spark, folder)) if p]
+    return logs.unionByName(spark.read.schema(logs.schema).parquet(*appended)) if appended else logs
+
+
+def _appends_folder(data_dir: str, out: str) -> str:
+    """Where the entries appended to one stored log are kept, apart from those of other logs."""
+    return f"{out}/usage_log_appends/{run_key(table_path(data_dir, 'usage_log'))}"
 
 
 def append_audit_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, shops_path: str | None = None) -> DataFrame:
     """Record accepted registrations and edited shops in the audit trail.
 
     The new rows are appended as their own files next to the existing log (which is
     never rewritten), keyed by the inputs, so a rerun after a stop appends nothing
-    twice. New ``log_id`` values continue after the largest existing one."""
+    twice. New ``log_id`` values continue after the largest one, earlier appends included."""
     out = out_dir or default_out_dir(spark)
-    shops, logs = _shops(spark, data_dir), _logs(spark, data_dir)
+    shops, logs = _shops(spark, data_dir, shops_path), _logs(spark, data_dir)
     signups = src.load_shop_signups(spark, table_path(data_dir, "shop_signups"))
     changes = src.load_shop_changes(spark, table_path(data_dir, "shop_changes"))
     accepted = ops.register_shops(shops, signups).where(F.col("accepted"))
     entries = ops.audit_entries(accepted, changes, shops, as_of)
-    last_id = logs.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
+    last_id = audit_log(spark, data_dir, out).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
     numbered = row_number_global(entries, [F.col("tenant_id").asc(), F.col("action").asc()], "_n")
     appended = numbered.crossJoin(F.broadcast(last_id)).select(
         (F.col("_last") + F.col("_n")).cast("bigint").alias("log_id"), "tenant_id", "action", "ts")
     key = run_key("append_audit_log", as_of.isoformat(), input_signature(shops, logs, signups, changes))
-    path = write_once(appended, f"{out}/usage_log_appends/{key}")
+    path = write_once(appended, f"{_appends_folder(data_dir, out)}/{key}")
     return spark.read.parquet(path)

@@ -27,13 +27,15 @@ def shared_root(spark: SparkSession) -> str:
     A single-machine ``local`` session without one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]  # without the session's own folder
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("No shared folder configured: set spark.checkpoint.dir to a folder every "
                                "executor can reach (HDFS, S3, ...).")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
-        root = sc.getCheckpointDir()
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     return root.rstrip("/")
 
 
@@ -77,11 +79,17 @@ def run_key(*parts: object) -> str:
 
 
 def input_signature(*dfs: DataFrame) -> list[str]:
-    """Names of the files behind the given DataFrames, for use in a run key."""
-    files: list[str] = []
+    """Name, length and modification time of every file behind the given DataFrames, for use
+    in a run key: a file replaced under its old name counts as new input."""
+    found: set[str] = set()
     for df in dfs:
-        files.extend(df.inputFiles())
-    return sorted(files)
+        jvm = df.sparkSession.sparkContext._jvm
+        conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        for name in df.inputFiles():
+            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+            status = path.getFileSystem(conf).getFileStatus(path)
+            found.add(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
 
 
 def committed_attempt(spark: SparkSession, base: str) -> str | None:

@@ -44,6 +44,9 @@ BATCH = "_batch"
 # Files admitted per micro-batch: enough that a large export is read in few batches, while
 # files still enter in arrival order from one batch to the next.
 MAX_FILES_PER_BATCH = 1000
+# Files are read however old they are. The source then remembers the name of every file it
+# has read, about 200 bytes of driver memory each.
+MAX_FILE_AGE = "36500d"
 
 
 def _stream(spark: SparkSession, path: str, schema, required, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -58,6 +61,7 @@ def _stream(spark: SparkSession, path: str, schema, required, max_files: int = M
         raise MissingColumnsError(f"{path} lacks required column(s): {', '.join(missing)}")
     reader = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files)
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("latestFirst", "false"))
     if is_directory(spark, path):
         return reader.parquet(path)
@@ -94,7 +98,8 @@ def stream_order_lines_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 def read_ingested(spark: SparkSession, base: str, kind: str = "clean") -> DataFrame:
     """Committed rows of the ingest sink (read through its commit log)."""
-    df = spark.read.parquet(f"{base}/table").where(F.col("kind") == kind)
+    declared = tag_order_lines(spark.createDataFrame([], schemas.RAW_ORDER_LINES)).schema
+    df = spark.read.schema(declared).parquet(f"{base}/table").where(F.col("kind") == kind)
     return df.select(*SALES_COLUMNS) if kind == "clean" else df
 
 
