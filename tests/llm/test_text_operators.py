@@ -83,7 +83,7 @@ def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    rows = odd_rows()[:-1] + [(9, "it's  I'LL 12,5 é 日本 \x1c\x85 "), (10, "\n\n a")]
+    rows = odd_rows()[:-1] + [(9, "it's  I'LL 12,5 é 日本 \x1c\x85 "), (10, "\n\n a"), (11, " " * 1_200_000 + "x")]
     found = packing.pack(docs_of(spark, rows), window=64).collect()
     for i, text in rows:
         pieces = sorted((r.start, bytes(r.ids)) for r in found if r.doc_id == i)

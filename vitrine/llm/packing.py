@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.shared import rows_of, utf8, written
 
-# Unicode white space, as the byte-level split pattern of the tokenizer files understands it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-# A space goes with the word after it, so encoding these parts alone gives the ids of the whole text.
-_PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# The faster encoder cannot split longer runs of white space than about a million characters.
+_LONG_GAP = 100_000
+_GAP = re.compile(rf"\s{{{_LONG_GAP}}}")
 
 # How byte-level tokenizers split a text before merging.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,9 +34,9 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Token ids of texts as little-endian bytes, with the ids of frequent parts remembered."""
+    """Token ids of texts as little-endian bytes."""
 
-    def __init__(self, definition: str, limit: int = 200_000):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -46,61 +45,36 @@ class Encoder:
         self.kind = id_type(definition)
         rules = json.loads(definition)
         split = rules.get("pre_tokenizer") or {}
-        self.by_part = (not rules.get("normalizer") and split.get("type") == "ByteLevel"
-                        and split.get("use_regex", True) and not split.get("add_prefix_space"))
-        self.merger, self.sizes = merger(rules["model"]) if self.by_part else (None, None)
-        self.known: dict[str, bytes] = {}
-        self.limit = limit
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _part_ids(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts. Those that start with a space stay apart when joined, so all are
-        encoded in one call and cut where their bytes end."""
-        if self.merger is None:
-            return self._ids(parts)
-        spaced = [p for p in parts if p[0] == " " and len(p) > 1 and not p[1].isspace()]
-        raw = [p.encode("utf-8", "replace") for p in spaced]
-        ids = np.array(self.merger.encode_ordinary("".join(spaced)), np.int64)
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(r) for r in raw])) + 1
-        ends = (ends * np.dtype(self.kind).itemsize).tolist() if raw else []
-        data = ids.astype(self.kind).tobytes()
-        known = {p: data[start:end] for p, start, end in zip(spaced, [0, *ends], ends)}
-        return [known[p] if p in known else np.array(self.merger.encode_ordinary(p), self.kind).tobytes() for p in parts]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_part:
-            return self._ids(texts)
-        parts = [_PARTS.findall(t) for t in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        self.known.update(zip(new, self._part_ids(new)))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        plain = (not rules.get("normalizer") and split.get("type") == "ByteLevel"
+                 and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.merger = merger(rules["model"]) if plain else None
+
+    def encode(self, text: str) -> bytes:
+        if self.merger is None or (len(text) > _LONG_GAP and _GAP.search(text)):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.merger.encode_ordinary(text)
+        return np.array(ids, self.kind).tobytes()
 
 
 def merger(model: dict):
-    """The same encoding by a faster library, where ids rise with the order of the merges, with the bytes of each id; else None twice."""
+    """The same encoding by a faster library, where ids rise with the order of the merges; else None."""
     import tiktoken
 
     vocabulary, merges = model["vocab"], model["merges"]
     made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
     if made != sorted(made) or model.get("type") != "BPE":
-        return None, None
+        return None
     # Byte-level files write each byte as a printable character: itself where it is one, else from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
     if len(set(made)) + 256 != len({*made, *(ranks.get(bytes([b]), -1) for b in range(256))}):
-        return None, None
+        return None
     kept = {*made, *(ranks[bytes([b])] for b in range(256))}
     ranks = {token: i for token, i in ranks.items() if i in kept}
-    sizes = np.zeros(max(kept) + 1, np.int64)
-    sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("parts", pat_str=_WORD_PATTERN, special_tokens={}, mergeable_ranks=ranks), sizes
+    return tiktoken.Encoding("parts", pat_str=_WORD_PATTERN, special_tokens={}, mergeable_ranks=ranks)
 
 
 def id_type(definition: str) -> str:
@@ -121,7 +95,7 @@ def tokenised(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 64):
                 batch = whole.slice(at, 64)
-                ids = [x + end for x in encoder.encode([t.decode("utf-8", "replace") for t, in rows_of([batch], "body")])]
+                ids = [encoder.encode(t.decode("utf-8", "replace")) + end for t, in rows_of([batch], "body")]
                 sizes = np.array([len(x) for x in ids], np.int64) // np.dtype(encoder.kind).itemsize
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
