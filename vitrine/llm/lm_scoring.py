@@ -1,7 +1,9 @@
 """Language-model scores by context-tree weighting.
 
-A word seen in training is likely by its frequency; the chance of a new word, as large as the
-share of words seen once, is spread over all spellings by a context tree. A spelling is coded byte by byte and each byte as eight binary decisions. At every decision the
+A word seen in training is likely by its frequency, mostly that among texts of its kind: texts
+with the same most frequent word, which tells their language. The chance of a new word, as
+large as the share of words seen once, is spread over all spellings by a context tree. A
+spelling is coded byte by byte and each byte as eight binary decisions. At every decision the
 Krichevsky-Trofimov estimates of all context lengths are mixed with the weights that their
 own success on the training words earns. A context reaches back to the start of its word, so a
 word costs the same wherever it stands, and the tree is built from the corpus's distinct
@@ -13,6 +15,7 @@ contexts shares one leaf below the longest context that is kept.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -26,6 +29,8 @@ from vitrine.llm.shared import rows_of, utf8, written
 DEPTH = 6
 CONTEXTS = 20_000  # most contexts kept at each depth
 COMMON_WORDS = 200_000  # most words whose counts are sent to every task
+KINDS = 8  # groups of texts with word frequencies of their own
+OF_ALL = 0.2  # weight of the frequencies in all texts beside those of the text's kind
 SPACE = 32  # ends a word and never occurs within one
 
 
@@ -134,27 +139,42 @@ class ContextTree:
         return np.add.reduceat(self.byte_costs(*coded(words)), np.cumsum(lengths) - lengths)
 
 
+def kind_of(words: Counter) -> int:
+    """The kind of a text with these word counts, by its most frequent word (the first of equals)."""
+    return zlib.crc32(max(words, key=words.get)) % KINDS if words else 0
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` over all texts; the null word counts the texts."""
+    """``word, n`` over all texts and ``by_kind``, the same for each kind of text; the null word
+    counts the texts."""
     def run(batches):
-        counts, texts = Counter(), 0
+        counts, texts = [Counter() for _ in range(KINDS)], [0] * KINDS
 
         def rows():
-            listed = list(counts.items())
-            for i in range(0, len(listed), 20_000):
-                words, n = zip(*listed[i:i + 20_000])
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["word", "n"])
+            for kind, c in enumerate(counts):
+                listed = list(c.items())
+                for i in range(0, len(listed), 20_000):
+                    words, n = zip(*listed[i:i + 20_000])
+                    yield record(words, [kind] * len(n), n)
+                c.clear()
+
+        def record(words, kinds, n):
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.binary()), pa.array(kinds, pa.int32()), pa.array(n, pa.int64())], ["word", "kind", "n"])
 
         for text, in rows_of(batches, "body"):
-            counts.update(text.lower().split())
-            texts += 1
-            if len(counts) > 400_000:
+            words = text.lower().split()
+            kind = kind_of(Counter(words))
+            counts[kind].update(words)
+            texts[kind] += 1
+            if sum(map(len, counts)) > 400_000:
                 yield from rows()
-                counts.clear()
         yield from rows()
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.binary()), pa.array([texts], pa.int64())], ["word", "n"])
+        yield record([None] * KINDS, range(KINDS), texts)
 
-    return docs.select(utf8().alias("body")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    by_kind = F.array(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(KINDS)))
+    return (docs.select(utf8().alias("body")).mapInArrow(run, "word binary, kind int, n long")
+            .groupBy("word").agg(F.sum("n").alias("n"), by_kind.alias("by_kind")))
 
 
 def context_tree(words: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
@@ -190,69 +210,88 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     counts = written(word_counts(docs.filter(usable) if usable is not None else docs))
     words = counts.filter("word is not null")
-    texts = counts.filter("word is null").agg(F.sum("n")).first()[0] or 0
-    n, distinct, once = words.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    total, distinct = (n or 0) + texts, distinct + bool(texts)
+    texts = np.array((counts.filter("word is null").first() or [None, 0, [0] * KINDS])[2], float)
+    n, distinct, once, *sizes = words.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1),
+                                          *(F.sum(F.col("by_kind")[k]) for k in range(KINDS))).first()
+    total, distinct = int((n or 0) + texts.sum()), distinct + bool(texts.sum())
     floor = math.log10(total + distinct + 1)
     novel = min(max(once / total, 1e-6), 0.5) if total else 1.0  # chance that a token is a new word
+    # What one occurrence adds to a word's chance: in texts of the same kind, and in any text.
+    sizes = np.array([size or 0 for size in sizes]) + texts
+    near = np.where(sizes > 0, (1 - novel) * (1 - OF_ALL) / np.maximum(sizes, 1), 0.0)
+    far = np.where(sizes > 0, OF_ALL, 1.0) * (1 - novel) / max(total, 1)
+    # A text's first cost names its kind, its last one ends it.
+    frame = np.log10((texts + 1) / (texts.sum() + KINDS)) + np.log10(
+        near * texts + far * texts.sum() if texts.sum() else np.full(KINDS, novel))
     # No more than COMMON_WORDS words can be this frequent; the rest are looked up by a join.
-    common = {bytes(w): c for w, c in words.filter(F.col("n") * COMMON_WORDS >= total).collect()}
+    common = words.filter(F.col("n") * COMMON_WORDS >= total).toArrow()
+    frequent = {w: i for i, w in enumerate(common.column("word").to_pylist())}
+    seen = common.column("n").to_numpy().astype(float)
+    seen_by_kind = np.array(common.column("by_kind").to_pylist(), float).reshape(-1, KINDS).T.copy()
     rare = words.filter(F.col("n") * COMMON_WORDS < total).withColumnRenamed("n", "seen")
-    shipped = docs.sparkSession.sparkContext.broadcast((context_tree(words), common))
-    names = ["row", "word", "times", "doc_id", "tokens", "known", "base", "score", "spelling"]
+    shipped = docs.sparkSession.sparkContext.broadcast((context_tree(words), frequent, seen, seen_by_kind))
+    names = ["row", "word", "times", "kind", "doc_id", "tokens", "known", "base", "score", "spelling"]
 
     def run(batches):
-        tree, common = shipped.value
-        end = math.log10((1 - novel) * texts / total) if texts else math.log10(novel)
-        end_base = math.log10(texts + 1) - floor
+        tree, frequent, seen, seen_by_kind = shipped.value
+        bases = np.log10(seen + 1) - floor
         row = TaskContext.get().partitionId() << 33
         place: dict[bytes, int] = {}
-        listed, spellings, costs, bases = [], np.zeros(0), np.zeros(0), np.zeros(0)
+        listed, spellings, numbers = [], np.zeros(0), np.zeros(0, np.int64)
         for whole in batches:
             for start in range(0, whole.num_rows, 128):
                 batch = whole.slice(start, 128)
-                texts_ = [t.lower().split() for t, in rows_of([batch], "body")]
+                bags = [Counter(t.lower().split()) for t, in rows_of([batch], "body")]
                 if len(place) > 300_000:
-                    place, listed, spellings, costs, bases = {}, [], np.zeros(0), np.zeros(0), np.zeros(0)
-                new = list(set().union(*texts_).difference(place))
+                    place, listed, spellings, numbers = {}, [], np.zeros(0), np.zeros(0, np.int64)
+                new = list(set().union(*bags).difference(place))
                 place.update(zip(new, range(len(listed), len(listed) + len(new))))
                 listed += new
-                seen_ = np.array([common.get(w, np.nan) for w in new])
-                spelling = tree.word_costs(new) + math.log10(novel)
-                spellings = np.concatenate((spellings, spelling))
-                bases = np.concatenate((bases, np.log10(seen_ + 1) - floor))
-                costs = np.concatenate((costs, np.log10((1 - novel) * seen_ / max(total, 1) + 10 ** spelling)))
-                rows, rare_rows, rare_places, rare_times = [], [], [], []
-                for words_ in texts_:
+                spellings = np.concatenate((spellings, tree.word_costs(new) + math.log10(novel)))
+                numbers = np.concatenate((numbers, np.array([frequent.get(w, -1) for w in new], np.int64)))
+                rows, rare_rows, rare_kinds, rare_places, rare_times = [], [], [], [], []
+                for bag in bags:
                     row += 1
-                    at = np.fromiter(map(place.__getitem__, words_), np.int64, len(words_))
-                    base = bases[at]
-                    unsure = np.isnan(base)
-                    seldom, times = np.unique(at[unsure], return_counts=True)
+                    kind = kind_of(bag)
+                    at = np.fromiter(map(place.__getitem__, bag), np.int64, len(bag))
+                    times = np.fromiter(bag.values(), np.int64, len(bag))
+                    number = numbers[at]
+                    sure = number >= 0
+                    seldom = at[~sure].tolist()
                     rare_rows += [row] * len(seldom)
-                    rare_places += seldom.tolist()
-                    rare_times += times.tolist()
+                    rare_kinds += [kind] * len(seldom)
+                    rare_places += seldom
+                    rare_times += times[~sure].tolist()
+                    number, known = number[sure], times[sure]
+                    chance = near[kind] * seen_by_kind[kind][number] + far[kind] * seen[number] + 10 ** spellings[at[sure]]
                     # A text's own record joins no word: no word holds a space.
-                    rows.append((row, b" %d" % row, 0, len(at) + 1, int(len(at) - unsure.sum()) + bool(texts),
-                                 float(base[~unsure].sum()) + end_base, float(costs[at[~unsure]].sum()) + end))
-                r, w, t, tokens, known, base, score = zip(*rows)
+                    rows.append((row, b" %d" % row, 0, kind, int(times.sum()) + 1, int(known.sum()) + bool(texts.sum()),
+                                 float(known @ bases[number]) + math.log10(texts.sum() + 1) - floor,
+                                 float(known @ np.log10(chance)) + float(frame[kind])))
+                r, w, t, kinds, tokens, known, base, score = zip(*rows)
                 k = len(rare_rows)
                 owner = batch.column("doc_id")
                 yield pa.RecordBatch.from_arrays([
                     pa.array([*r, *rare_rows], pa.int64()), pa.array([*w, *(listed[i] for i in rare_places)], pa.binary()),
-                    pa.array([*t, *rare_times], pa.int64()), pa.concat_arrays([owner, pa.nulls(k, owner.type)]),
+                    pa.array([*t, *rare_times], pa.int64()), pa.array([*kinds, *rare_kinds], pa.int32()),
+                    pa.concat_arrays([owner, pa.nulls(k, owner.type)]),
                     pa.array([*tokens, *[0] * k], pa.int64()), pa.array([*known, *[0] * k], pa.int64()),
                     pa.array([*base, *[0.0] * k]), pa.array([*score, *[0.0] * k]),
                     pa.array(np.concatenate((np.zeros(len(rows)), spellings[rare_places] if k else [])))], names)
 
     parts = docs.select("doc_id", utf8().alias("body")).mapInArrow(
-        run, f"row long, word binary, times long, doc_id {doc_type}, tokens long, known long, base double, score double, "
-             "spelling double")
-    seen = F.coalesce("seen", F.lit(0))
-    cost = F.when(seen > 0, F.log10(seen * ((1 - novel) / max(total, 1)) + F.pow(F.lit(10.0), "spelling"))).otherwise(F.col("spelling"))
+        run, f"row long, word binary, times long, kind int, doc_id {doc_type}, tokens long, known long, base double, "
+             "score double, spelling double")
+    seen_there = F.coalesce("seen", F.lit(0))
+
+    def of_kind(values: np.ndarray) -> Column:
+        return F.array(*map(F.lit, values.tolist()))[F.col("kind")]
+
+    cost = F.when(seen_there > 0, F.log10(of_kind(near) * F.col("by_kind")[F.col("kind")] + of_kind(far) * seen_there
+                                          + F.pow(F.lit(10.0), "spelling"))).otherwise(F.col("spelling"))
     return parts.join(rare, "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("known") + F.when(seen_there > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("times") * (F.log10(seen + 1) - F.lit(floor))).alias("base_score"),
+        F.sum(F.col("base") + F.col("times") * (F.log10(seen_there + 1) - F.lit(floor))).alias("base_score"),
         F.sum(F.col("score") + F.col("times") * cost).alias("score")).drop("row")
