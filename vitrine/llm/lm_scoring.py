@@ -230,7 +230,7 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
     seen_by_kind = np.array(common.column("by_kind").to_pylist(), float).reshape(-1, KINDS).T.copy()
     rare = words.filter(F.col("n") * COMMON_WORDS < total).withColumnRenamed("n", "seen")
     shipped = docs.sparkSession.sparkContext.broadcast((context_tree(words), frequent, seen, seen_by_kind))
-    names = ["row", "word", "times", "kind", "doc_id", "tokens", "known", "base", "score", "spelling"]
+    names = ["row", "word", "times", "kind", "spelling", "text"]
 
     def run(batches):
         tree, frequent, seen, seen_by_kind = shipped.value
@@ -249,7 +249,7 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
                 listed += new
                 spellings = np.concatenate((spellings, tree.word_costs(new) + math.log10(novel)))
                 numbers = np.concatenate((numbers, np.array([frequent.get(w, -1) for w in new], np.int64)))
-                rows, rare_rows, rare_kinds, rare_places, rare_times = [], [], [], [], []
+                rows, rare, rare_times = [], [], []
                 for bag in bags:
                     row += 1
                     kind = kind_of(bag)
@@ -257,31 +257,29 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
                     times = np.fromiter(bag.values(), np.int64, len(bag))
                     number = numbers[at]
                     sure = number >= 0
-                    seldom = at[~sure].tolist()
-                    rare_rows += [row] * len(seldom)
-                    rare_kinds += [kind] * len(seldom)
-                    rare_places += seldom
-                    rare_times += times[~sure].tolist()
+                    rare.append(at[~sure])
+                    rare_times.append(times[~sure])
                     number, known = number[sure], times[sure]
                     chance = near[kind] * seen_by_kind[kind][number] + far[kind] * seen[number] + 10 ** spellings[at[sure]]
-                    # A text's own record joins no word: no word holds a space.
-                    rows.append((row, b" %d" % row, 0, kind, int(times.sum()) + 1, int(known.sum()) + bool(texts.sum()),
+                    rows.append((row, kind, int(times.sum()) + 1, int(known.sum()) + bool(texts.sum()),
                                  float(known @ bases[number]) + math.log10(texts.sum() + 1) - floor,
                                  float(known @ np.log10(chance)) + float(frame[kind])))
-                r, w, t, kinds, tokens, known, base, score = zip(*rows)
-                k = len(rare_rows)
-                owner = batch.column("doc_id")
+                r, kinds, *figures = map(np.array, zip(*rows))
+                sizes_, rare = [len(a) for a in rare], np.concatenate(rare)
+                text = pa.StructArray.from_arrays([batch.column("doc_id"), *map(pa.array, figures)],
+                                                  ["doc_id", "tokens", "known", "base", "score"])
+                # A text's own record joins no word: no word holds a space.
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([*r, *rare_rows], pa.int64()), pa.array([*w, *(listed[i] for i in rare_places)], pa.binary()),
-                    pa.array([*t, *rare_times], pa.int64()), pa.array([*kinds, *rare_kinds], pa.int32()),
-                    pa.concat_arrays([owner, pa.nulls(k, owner.type)]),
-                    pa.array([*tokens, *[0] * k], pa.int64()), pa.array([*known, *[0] * k], pa.int64()),
-                    pa.array([*base, *[0.0] * k]), pa.array([*score, *[0.0] * k]),
-                    pa.array(np.concatenate((np.zeros(len(rows)), spellings[rare_places] if k else [])))], names)
+                    pa.array(np.concatenate((r, np.repeat(r, sizes_)))),
+                    pa.array([*(b" %d" % i for i in r), *map(listed.__getitem__, rare.tolist())], pa.binary()),
+                    pa.array(np.concatenate((np.zeros(len(r), np.int64), *rare_times))),
+                    pa.array(np.concatenate((kinds, np.repeat(kinds, sizes_))).astype(np.int32)),
+                    pa.array(np.concatenate((np.zeros(len(r)), spellings[rare]))),
+                    pa.concat_arrays([text, pa.nulls(len(rare), text.type)])], names)
 
     parts = docs.select("doc_id", utf8().alias("body")).mapInArrow(
-        run, f"row long, word binary, times long, kind int, doc_id {doc_type}, tokens long, known long, base double, "
-             "score double, spelling double")
+        run, "row long, word binary, times long, kind int, spelling double, "
+             f"text struct<doc_id: {doc_type}, tokens: long, known: long, base: double, score: double>")
     seen_there = F.coalesce("seen", F.lit(0))
 
     def of_kind(values: np.ndarray) -> Column:
@@ -290,8 +288,8 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
     cost = F.when(seen_there > 0, F.log10(of_kind(near) * F.col("by_kind")[F.col("kind")] + of_kind(far) * seen_there
                                           + F.pow(F.lit(10.0), "spelling"))).otherwise(F.col("spelling"))
     return parts.join(rare, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(seen_there > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        F.max("text.doc_id").alias("doc_id"), F.sum("text.tokens").alias("n_tokens"),
+        F.sum(F.coalesce("text.known", F.when(seen_there > 0, F.col("times")).otherwise(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("times") * (F.log10(seen_there + 1) - F.lit(floor))).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * cost).alias("score")).drop("row")
+        F.sum(F.coalesce("text.base", F.col("times") * (F.log10(seen_there + 1) - F.lit(floor)))).alias("base_score"),
+        F.sum(F.coalesce("text.score", F.col("times") * cost)).alias("score")).drop("row")
