@@ -1,5 +1,6 @@
 """Period bounds, tickets, margins, channels and customers on small made-up tables."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -93,3 +94,12 @@ def test_sales_report_without_sales_is_one_row_of_zeros(spark, out_dir):
     folder = make_tables(spark)
     row = retail_jobs.sales_report(spark, folder, out_dir).first()
     assert tuple(row) == (0, 0, "N/A", 0.0, 0.0, 0)
+
+
+def test_line_margin_of_a_best_seller_and_of_lines_without_a_sku(spark):
+    day = "2026-06-01 10:00:00"
+    lines = [line(day, "10.00", sku="HOT", order_id=f"A{i}") for i in range(300)]
+    lines += [line(day, "5.00", sku=None, order_id=f"B{i}") for i in range(100)] + [line(day, "7.00", sku="RARE")]
+    folder = make_tables(spark, order_lines=lines, product_catalog=[("HOT", "h", Decimal("4")), ("RARE", "r", Decimal("2"))])
+    found = Counter((r.sku, float(r.margin)) for r in retail_jobs.line_margin(spark, folder).collect())
+    assert found == {("HOT", 6.0): 300, (None, 5.0): 100, ("RARE", 5.0): 1}

@@ -158,3 +158,23 @@ def test_snapshot_jobs_chain(spark, out_dir):
              for r in shop_jobs.login_rollup(spark, folder, out_dir, shops_path=written_folder(changed)).collect()}
     # Shop 1 became active and counts its sign-in; shop 2 became inactive and does not.
     assert after == {1: 2, 2: 1}
+
+
+def test_any_action_is_recorded_once(spark, out_dir):
+    t = datetime(2026, 6, 1, tzinfo=UTC)
+    folder = make_tables(spark, shops=[shop(1)], usage_log=[(7, 1, "login", t)])
+    spark.createDataFrame([(1, "connection test", t), (2, "first authorisation", t)],
+                          "tenant_id long, action string, ts timestamp").write.parquet(f"{out_dir}/actions")
+    for _ in range(2):
+        shop_jobs.record_actions(spark, folder, spark.read.parquet(f"{out_dir}/actions"), out_dir)
+    found = shop_jobs.audit_log(spark, folder, out_dir).collect()
+    assert sorted((r.log_id, r.action) for r in found) == [(7, "login"), (8, "connection test"), (9, "first authorisation")]
+
+
+def test_token_expiry_without_a_zone_is_local_time(spark):
+    from vitrine.sources.shops import load_shops
+    t = datetime(2026, 6, 1, 12, tzinfo=UTC)
+    folder = make_tables(spark, shops=[shop(1, expires=t)])
+    shops = load_shops(spark, f"{folder}/shops.parquet", expiry_zone="America/Sao_Paulo")
+    hour = shops.selectExpr("unix_timestamp(token_expires_at) AS at").first().at
+    assert hour == int(t.timestamp()) + 3 * 3600

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import clamp, safe_div
+from vitrine.operators.joins import hot_keys, salted_lookup
 from vitrine.operators.sales import MONEY_SUM, QTY_SUM, recent
 from vitrine.settings import DEFAULT_AS_OF
 
@@ -35,10 +36,13 @@ def unit_costs(products: DataFrame) -> DataFrame:
 
 def line_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every valid line with ``unit_cost``, ``cost_total = qty x unit_cost`` and
-    ``margin = total - cost_total``, both exact."""
+    ``margin = total - cost_total``, both exact. Best sellers and lines without a SKU are
+    spread over several tasks."""
+    lines = sales.groupBy("sku").agg(F.count(F.lit(1)).alias("_lines"))
+    hot = hot_keys(lines, "sku", "_lines", 256)
     cost = F.coalesce(F.col("unit_cost"), F.lit(0).cast("decimal(18,4)"))
     return (
-        sales.join(unit_costs(products), "sku", "left")
+        salted_lookup(sales, unit_costs(products), "sku", hot)
         .select(
             "order_id", "created_at", "sku", "channel", "customer_id", "qty", "total",
             cost.alias("unit_cost"),

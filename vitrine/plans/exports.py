@@ -1,9 +1,9 @@
 """Spreadsheet exports with the dashboard's Portuguese headers.
 
 Each export is a frame with plain column names plus a header map; the file is
-written as one CSV with a header row. The rows are sorted by a distributed
-range sort and only the final concatenation runs in one writer task, which
-keeps the order (``coalesce`` joins the sorted partitions in sequence).
+written as one CSV with a header row. The rows are computed and sorted once, by
+all tasks, and written with their position; the one task that writes the CSV
+reads them back and only has to put the sorted runs in sequence.
 """
 
 from __future__ import annotations
@@ -68,6 +68,12 @@ def dead_stock_export(top: DataFrame) -> DataFrame:
         F.col("cost").alias("custo_unit"), F.col("stock_value").alias("total_travado"))
 
 
+def write_rows(df: DataFrame, base: str) -> DataFrame:
+    """Write the rows of ``df`` once below ``base``; returns them as written, in the same order."""
+    path = write_once(df.withColumn("_position", F.monotonically_increasing_id()), base)
+    return df.sparkSession.read.parquet(path).orderBy("_position").drop("_position")
+
+
 def write_single_csv(df: DataFrame, headers: list[tuple[str, str]], base: str) -> str:
     """Write ``df`` as one CSV file with the given header row below ``base``; returns the folder."""
     out = df.select(*[F.col(name).alias(header) for name, header in headers]).coalesce(1)

@@ -382,8 +382,8 @@ def inventory_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     outputs = reports.inventory_report(frames)
     paths = write_outputs(outputs, f"{out}/inventory_report/{key}")
     status = spark.read.parquet(paths["strategic_status"])
-    exports.write_single_csv(exports.abc_report_export(status), exports.ABC_HEADERS,
-                             f"{out}/inventory_report/{key}/export_abc_report")
+    rows = exports.write_rows(exports.abc_report_export(status), f"{out}/inventory_report/{key}/export_abc_report_rows")
+    exports.write_single_csv(rows, exports.ABC_HEADERS, f"{out}/inventory_report/{key}/export_abc_report")
     return spark.read.parquet(paths["inventory_report"])
 
 
@@ -406,8 +406,9 @@ def kpi_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
 
 def _export(spark: SparkSession, df: DataFrame, headers, name: str, key: str, out_dir: str | None) -> DataFrame:
     out = out_dir or default_out_dir(spark)
-    exports.write_single_csv(df, headers, f"{out}/{name}/{key}")
-    return df
+    rows = exports.write_rows(df, f"{out}/{name}_rows/{key}")
+    exports.write_single_csv(rows, headers, f"{out}/{name}/{key}")
+    return rows
 
 
 def export_pending_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -190,23 +190,33 @@ def _appends_folder(data_dir: str, out: str) -> str:
     return f"{out}/usage_log_appends/{run_key(table_path(data_dir, 'usage_log'))}"
 
 
+def _append(spark: SparkSession, data_dir: str, out: str, entries: DataFrame, key: str) -> DataFrame:
+    """Write ``entries`` (``tenant_id, action, ts``) as their own files next to the existing log,
+    which is never rewritten, with ids after the largest one, earlier appends included. What
+    has the same key is appended once."""
+    last_id = audit_log(spark, data_dir, out).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
+    numbered = row_number_global(entries, [F.col(c).asc() for c in ("tenant_id", "action", "ts")], "_n")
+    appended = numbered.crossJoin(F.broadcast(last_id)).select(
+        (F.col("_last") + F.col("_n")).cast("bigint").alias("log_id"), "tenant_id", "action", "ts")
+    return spark.read.parquet(write_once(appended, f"{_appends_folder(data_dir, out)}/{key}"))
+
+
 def append_audit_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
                      out_dir: str | None = None, shops_path: str | None = None) -> DataFrame:
     """Record accepted registrations and edited shops in the audit trail.
 
-    The new rows are appended as their own files next to the existing log (which is
-    never rewritten), keyed by the inputs, so a rerun after a stop appends nothing
-    twice. New ``log_id`` values continue after the largest one, earlier appends included."""
-    out = out_dir or default_out_dir(spark)
+    The new rows are keyed by the inputs, so a rerun after a stop appends nothing twice."""
     shops, logs = _shops(spark, data_dir, shops_path), _logs(spark, data_dir)
     signups = src.load_shop_signups(spark, table_path(data_dir, "shop_signups"))
     changes = src.load_shop_changes(spark, table_path(data_dir, "shop_changes"))
     accepted = ops.register_shops(shops, signups).where(F.col("accepted"))
     entries = ops.audit_entries(accepted, changes, shops, as_of)
-    last_id = audit_log(spark, data_dir, out).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
-    numbered = row_number_global(entries, [F.col("tenant_id").asc(), F.col("action").asc()], "_n")
-    appended = numbered.crossJoin(F.broadcast(last_id)).select(
-        (F.col("_last") + F.col("_n")).cast("bigint").alias("log_id"), "tenant_id", "action", "ts")
     key = run_key("append_audit_log", as_of.isoformat(), input_signature(shops, logs, signups, changes))
-    path = write_once(appended, f"{_appends_folder(data_dir, out)}/{key}")
-    return spark.read.parquet(path)
+    return _append(spark, data_dir, out_dir or default_out_dir(spark), entries, key)
+
+
+def record_actions(spark: SparkSession, data_dir: str, actions: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Append any ``actions`` (``tenant_id, action, ts``, read from files), such as a connection
+    test or a first authorisation, to the audit trail; the same files are appended once."""
+    key = run_key("record_actions", input_signature(actions))
+    return _append(spark, data_dir, out_dir or default_out_dir(spark), actions.select("tenant_id", "action", "ts"), key)

@@ -8,14 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.functions import local_instant
 from vitrine.sources import schemas
 from vitrine.sources.tables import read_declared
 
 SHOP_COLUMNS = [f.name for f in schemas.SHOPS.fields]
 
 
-def load_shops(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read_declared(spark, path, schemas.SHOPS, SHOP_COLUMNS, fmt)
+def load_shops(spark: SparkSession, path: str, fmt: str = "parquet", expiry_zone: str | None = None) -> DataFrame:
+    """The shops. ``expiry_zone`` names the time zone of token expiries that were stored as
+    wall-clock times, such as ``America/Sao_Paulo``; without it they are instants."""
+    shops = read_declared(spark, path, schemas.SHOPS, SHOP_COLUMNS, fmt)
+    if expiry_zone is None:
+        return shops
+    return shops.withColumn("token_expires_at", local_instant("token_expires_at", expiry_zone))
 
 
 def load_usage_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
