@@ -49,10 +49,9 @@ def test_abc_has_no_single_partition_window_over_skus(spark, sf0001):
     df = retail_jobs.abc_classification(spark, sf0001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    # SKU rows are range partitioned into slices once, checkpointed, and windowed per
-    # slice; the only single-partition exchange carries the slice totals (at most
-    # spark.sql.shuffle.partitions rows).
-    assert "ExistingRDD" in plan and "hashpartitioning(_slice" in plan
+    # SKU rows are windowed per slice; the only single-partition exchange carries the slice
+    # totals (a few for each shuffle partition).
+    assert "hashpartitioning(_slice" in plan
     assert plan.count("Exchange SinglePartition") == 1
 
 
@@ -68,13 +67,32 @@ def test_running_sum_equals_plain_window(spark, values, slices):
     # Many equal values (a hot tie) and negative values included.
     rows = [(f"k{i:03d}", Decimal(v if hot else 7)) for i, (v, hot) in enumerate(values)]
     df = spark.createDataFrame(rows, "sku string, revenue decimal(18,4)")
-    order = [F.col("revenue").desc(), F.col("sku").asc()]
-    got = {r.sku: r.cum for r in running_sum(df, order, "revenue", "cum", slices).collect()}
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    got = {r.sku: r.cum for r in running_sum(df, [-F.col("revenue"), F.col("sku")], "revenue", "cum", slices).collect()}
+    w = Window.orderBy(F.col("revenue").desc(), F.col("sku").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = {r.sku: r.cum for r in df.withColumn("cum", F.sum("revenue").over(w)).collect()}
     assert got == want
 
 
+def test_building_a_ranking_runs_no_job(spark, sf0001):
+    sc = spark.sparkContext
+    sc.setJobGroup("ranking-plan", "planning only")
+    try:
+        retail_jobs.abc_classification(spark, sf0001)
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("ranking-plan")]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    # Reading a Parquet footer for the stored columns is one task; nothing else may run.
+    assert all(len(j.stageIds) == 1 for j in jobs) and len(jobs) <= 1
+
+
+def test_ranking_splits_a_hot_tie_over_slices(spark):
+    df = spark.range(20000).select(F.col("id").cast("string").alias("sku"), F.lit(5).alias("revenue"))
+    ranked = running_sum(df, [-F.col("revenue"), F.col("sku")], "revenue", "cum", 16)
+    inside = [len(p) for p in ranked.select("sku").rdd.glom().collect()]
+    assert max(inside) < 15000
+    assert ranked.agg(F.countDistinct("cum"), F.max("cum")).first()[:] == (20000, 100000)
+
+
 def test_recurrence_aggregates_equal_the_line_labels(spark, sf0001):
     labels = retail_jobs.customer_recurrence(spark, sf0001)
     agg = labels.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("customer_type") == "returning", 1)).alias("r"))

@@ -17,6 +17,8 @@ WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Decimal text: optional sign, digits, optional fraction, optional exponent. An exponent beyond
 # three digits gives 0 either way and is not cast, which could take seconds.
 DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?0*\d{1,3})?\z"
+# Decimal text that is zero whatever its exponent, or has a very small one.
+ZERO_BY_EXPONENT_PATTERN = r"^[+-]?(0+(\.0*)?[eE][+-]?\d+|\d+(\.\d*)?[eE]-0*[1-9]\d{3,})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -57,6 +59,18 @@ def number_or_zero(c: Column | str, dtype: str) -> Column:
     return F.coalesce(_col(c).try_cast(dtype), F.lit(0).cast(dtype))
 
 
+def _decimal_text(c: Column | str, dtype: str) -> Column:
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(dtype))
+
+
+def unusable_decimal_text(c: Column | str, dtype: str) -> Column:
+    """Whether :func:`parse_decimal_text` gives 0 because the value is null, no decimal text or
+    too large, not because it is (or rounds to) zero."""
+    rounds_to_zero = F.trim(_col(c)).rlike(ZERO_BY_EXPONENT_PATTERN)
+    return _decimal_text(c, dtype).isNull() & ~F.coalesce(rounds_to_zero, F.lit(False))
+
+
 def parse_decimal_text(c: Column | str, dtype: str) -> Column:
     """Decimal text to ``dtype``, rounded half up; anything else becomes 0.
 
@@ -64,9 +78,7 @@ def parse_decimal_text(c: Column | str, dtype: str) -> Column:
     exponent, with surrounding spaces ignored. NaN, Infinity, comma decimals,
     letters, empty text and values too large for ``dtype`` all become 0.
     """
-    text = F.trim(_col(c))
-    parsed = F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast(dtype))
-    return F.coalesce(parsed, F.lit(0).cast(dtype))
+    return F.coalesce(_decimal_text(c, dtype), F.lit(0).cast(dtype))
 
 
 def parse_wallclock(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ from vitrine.settings import DEFAULTS
 
 def abc_order() -> list:
     """Ranking of the classification: revenue descending, then SKU ascending."""
-    return [F.col("revenue").desc(), F.col("sku").asc()]
+    return [-F.col("revenue"), F.col("sku")]
 
 
 def _classify(ranked: DataFrame, a: float, b: float) -> DataFrame:
@@ -40,16 +40,16 @@ def abc_classification(sku_revenue: DataFrame, a: float = DEFAULTS.abc_a, b: flo
                        num_slices: int | None = None) -> DataFrame:
     """``sku, revenue, cum_share, abc`` for every row of ``sku_revenue`` (``sku, revenue``).
 
-    The running sum is computed over balanced range slices of the ranking (see
-    :mod:`vitrine.operators.ranking`), so no task holds more than its slice of SKUs."""
+    The running sum is computed over slices of the ranking (see
+    :mod:`vitrine.operators.ranking`), so no task holds more than its slices of SKUs."""
     ranked = running_sum(sku_revenue.select("sku", "revenue"), abc_order(), "revenue", "_cum", num_slices,
                          total_out="_total")
     return _classify(ranked, a, b)
 
 
-# Resolution of the revenue buckets of the approximate classification: 64 buckets per
-# factor e of revenue, so a bucket spans about 1.6% of revenue.
-BUCKETS_PER_E = 64
+# Resolution of the revenue buckets of the approximate classification: 512 buckets per
+# factor e of revenue, so a bucket spans about 0.2% of revenue.
+BUCKETS_PER_E = 512
 
 
 def _revenue_bucket(revenue: Column) -> Column:
@@ -66,23 +66,23 @@ def abc_classification_approx(sku_revenue: DataFrame, a: float = DEFAULTS.abc_a,
     """ABC classes with ``cum_share`` within ``tolerance`` of the exact value, with less shuffling.
 
     SKUs fall into fine revenue buckets in ranking order. Revenue is a decimal, so its
-    magnitude spans a bounded range and there are at most a few thousand buckets per
+    magnitude spans a bounded range and there are at most some 45,000 buckets per
     sign: the bucket table is small enough to order in one task and to broadcast. A
-    bucket is light when the absolute revenue it holds is at most ``tolerance`` of the
-    total; its SKUs take the cumulative revenue at the end of their bucket, which is off
+    bucket is light when it holds one SKU, or absolute revenue of at most ``tolerance`` of
+    the total; its SKUs take the cumulative revenue at the end of their bucket, which is off
     by less than the bucket's weight, and need no shuffle of SKU rows. Only SKUs of heavy
-    buckets (at most ``1 / tolerance`` of them by weight, such as best sellers or a large
-    group of equal revenues) go through the exact running sum over range slices.
+    buckets (large groups of nearly equal revenues) go through the exact running sum.
     Shares stay monotone along the ranking, so classes never go back.
     """
     rev = sku_revenue.select("sku", "revenue").withColumn("_bucket", _revenue_bucket(F.col("revenue")))
-    per_bucket = rev.groupBy("_bucket").agg(F.sum("revenue").alias("_w"), F.sum(F.abs("revenue")).alias("_absw"))
+    per_bucket = rev.groupBy("_bucket").agg(F.sum("revenue").alias("_w"), F.sum(F.abs("revenue")).alias("_absw"),
+                                           F.count(F.lit(1)).alias("_skus"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast("decimal(38,4)")
     table = (
         per_bucket.withColumn("_total", F.sum("_w").over(Window.partitionBy()))
-        .withColumn("_heavy", F.col("_absw") > F.lit(Decimal(str(tolerance))) *
-                    F.greatest(F.col("_total"), F.lit(Decimal(1))))
+        .withColumn("_heavy", (F.col("_skus") > 1) & (F.col("_absw") > F.lit(Decimal(str(tolerance))) *
+                                                      F.greatest(F.col("_total"), F.lit(Decimal(1)))))
         .withColumn("_bucket_start", F.coalesce(F.sum("_w").over(before), zero))
         .withColumn("_light_before", F.coalesce(
             F.sum(F.when(~F.col("_heavy"), F.col("_w")).otherwise(zero)).over(before), zero))

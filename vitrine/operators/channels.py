@@ -13,6 +13,13 @@ from vitrine.operators.rollup import with_total
 from vitrine.operators.sales import MONEY_SUM
 
 
+def daily_channels(sales: DataFrame) -> DataFrame:
+    """``sale_date, channel, revenue, lines`` for every date and channel with lines, the null
+    channel included: a small table from which totals, shares and the evolution follow."""
+    return sales.groupBy(F.to_date("created_at").alias("sale_date"), "channel").agg(
+        F.sum("total").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+
+
 def channel_share(sales: DataFrame) -> DataFrame:
     """``channel, revenue, pct`` all-time, ``pct = 100 x revenue / max(channel total, 1)``."""
     rev = (

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.channels import daily_channels
 from vitrine.operators.joins import hot_keys, salted_lookup
 from vitrine.operators.sales import MONEY_SUM
 
@@ -43,17 +44,12 @@ def customer_recurrence(sales: DataFrame, max_hot: int = 256, salts: int = 32) -
     )
 
 
-def _per_instant(sales: DataFrame) -> DataFrame:
-    """Revenue and line count per ``(customer_id, created_at)``, null customers included.
-    Both the all-lines totals and the first purchases derive from this one aggregation."""
-    return sales.groupBy("customer_id", "created_at").agg(
-        F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-
-
-def _first_instants(per_instant: DataFrame) -> DataFrame:
+def _first_instants(sales: DataFrame) -> DataFrame:
     """Per known customer, its first instant with the revenue and line count at that instant."""
     return (
-        per_instant.where(F.col("customer_id").isNotNull())
+        sales.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "created_at")
+        .agg(F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("lines"))
         .groupBy("customer_id")
         .agg(F.min_by(F.struct("created_at", "revenue", "lines"), F.col("created_at")).alias("f"))
         .select(F.col("f.created_at").alias("created_at"), F.col("f.revenue").alias("revenue"),
@@ -61,36 +57,40 @@ def _first_instants(per_instant: DataFrame) -> DataFrame:
     )
 
 
-def recurrence_rate(sales: DataFrame) -> DataFrame:
-    """One row: ``100 x returning lines / all lines`` (0 without lines)."""
-    per_instant = _per_instant(sales)
-    new_lines = _first_instants(per_instant).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("new_lines"))
-    all_lines = per_instant.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("all_lines"))
-    return all_lines.crossJoin(F.broadcast(new_lines)).select(
-        F.when(F.col("all_lines") > 0,
-               (F.col("all_lines") - F.col("new_lines")).cast("double") * 100.0 / F.col("all_lines"))
-        .otherwise(F.lit(0.0)).alias("recurrence_rate")
-    )
-
-
-def daily_cohort(sales: DataFrame) -> DataFrame:
-    """``sale_date, customer_type, revenue``: all-time revenue per day of new and of
-    returning lines; only combinations with lines appear."""
-    per_instant = _per_instant(sales)
-    all_days = per_instant.groupBy(F.to_date("created_at").alias("sale_date")).agg(
-        F.sum("revenue").alias("all_rev"), F.sum("lines").alias("all_lines"))
+def customer_days(sales: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Per day with lines, revenue and lines of all customers (``all_rev, all_lines``) and of first
+    purchases (``new_rev, new_lines``). ``totals`` takes daily sums that are already at hand
+    (``sale_date, revenue, lines``, also in several rows a day) and saves a pass over the lines."""
+    if totals is None:
+        totals = daily_channels(sales)
+    all_days = totals.groupBy("sale_date").agg(F.sum("revenue").alias("all_rev"), F.sum("lines").alias("all_lines"))
     new_days = (
-        _first_instants(per_instant)
+        _first_instants(sales)
         .groupBy(F.to_date("created_at").alias("sale_date"))
         .agg(F.sum("revenue").alias("new_rev"), F.sum("lines").alias("new_lines"))
     )
-    joined = all_days.join(new_days, "sale_date", "left").select(
+    return all_days.join(new_days, "sale_date", "left").select(
         "sale_date", "all_rev", "all_lines",
         F.coalesce("new_rev", F.lit(0)).alias("new_rev"), F.coalesce("new_lines", F.lit(0)).alias("new_lines"),
     )
-    new = joined.where(F.col("new_lines") > 0).select(
+
+
+def recurrence_rate(days: DataFrame) -> DataFrame:
+    """One row: ``100 x returning lines / all lines`` (0 without lines), from :func:`customer_days`."""
+    sums = days.agg(F.sum("all_lines").alias("all_lines"), F.sum("new_lines").alias("new_lines"))
+    return sums.select(
+        F.when(F.col("all_lines") > 0,
+               (F.col("all_lines") - F.col("new_lines")).cast("double") * 100.0 / F.col("all_lines"))
+        .otherwise(F.lit(0.0)).alias("recurrence_rate")
+    )
+
+
+def daily_cohort(days: DataFrame) -> DataFrame:
+    """``sale_date, customer_type, revenue``: all-time revenue per day of new and of returning
+    lines, from :func:`customer_days`; only combinations with lines appear."""
+    new = days.where(F.col("new_lines") > 0).select(
         "sale_date", F.lit("new").alias("customer_type"), F.col("new_rev").cast(MONEY_SUM).alias("revenue"))
-    returning = joined.where(F.col("all_lines") > F.col("new_lines")).select(
+    returning = days.where(F.col("all_lines") > F.col("new_lines")).select(
         "sale_date", F.lit("returning").alias("customer_type"),
         (F.col("all_rev") - F.col("new_rev")).cast(MONEY_SUM).alias("revenue"))
     return new.unionByName(returning)

@@ -1,32 +1,46 @@
 """Running sums and row numbers over one global order, without a single-partition window.
 
 A window with an ``orderBy`` but no ``partitionBy`` moves every row into one
-task. Here the rows are range-partitioned on the full sort key instead, so
-each partition holds one contiguous, balanced slice of the order (ties are
-split too, because the key includes a unique tie-breaker). Each slice is summed,
-the few slice totals become offsets, and a window inside each slice adds its
-offset.
-
-Both branches (the slice totals and the rows) must see the same slices. Range
-bounds come from sampling, so planning the range exchange twice could give two
-different slicings; the sliced rows are therefore checkpointed (reliably, in the
-shared checkpoint folder) and both branches read that one copy, which also
-survives lost executors.
+task. Here split points cut the order into slices: each row finds its slice,
+the slices are summed, the few slice totals become offsets, and a window inside
+each slice adds its offset.
+
+Both branches (the slice totals and the rows) must see the same slices, also
+when Spark computes them apart or again after losing an executor. The split
+points are therefore the keys with the smallest hashes, which depend on nothing
+but the keys themselves. They fall evenly over the rows, ties in the leading
+column included, and nothing runs or is written before the result is asked for.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.sources.storage import shared_root
+KEY, SLICE = "_key", "_slice"
+# Slices for each shuffle partition: hashed split points give slices of uneven length, and
+# several in a task even that out.
+SLICES_PER_PARTITION = 4
+
 
-SLICE = "_slice"
+def _split_points(df: DataFrame, order_by: list[Column], wanted: int, block: int) -> DataFrame:
+    """One row: ``_points``, up to ``wanted`` keys in ascending order, and ``_heads``, the first
+    key of every ``block`` of them."""
+    names = [f"_k{i}" for i in range(len(order_by))]
+    keys = df.select(*[c.alias(n) for c, n in zip(order_by, names)]).distinct()
+    picked = keys.orderBy(F.xxhash64(*names), *names).limit(wanted)
+    points = picked.agg(F.sort_array(F.collect_list(F.struct(*names))).alias("_points"))
+    return points.withColumn("_heads", F.filter("_points", lambda _, i: i % block == 0))
 
 
-def _slices(df: DataFrame) -> int:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, n)
+def _slice_of(key: Column, block: int) -> Column:
+    """A number that never falls along the order: split points up to ``key``, first counted by
+    block, then inside the one block that is left."""
+    heads = F.size(F.filter("_heads", lambda p: p <= key))
+    inside = F.slice("_points", (heads - 1) * block + 1, F.lit(block))
+    return F.when(heads == 0, F.lit(0)).otherwise(heads * (block + 1) + F.size(F.filter(inside, lambda p: p <= key)))
 
 
 def running_sum(
@@ -40,30 +54,34 @@ def running_sum(
     """Add ``out`` = sum of ``value`` over this row and every row before it in ``order_by``,
     and, when ``total_out`` is given, the grand total of ``value`` as that column.
 
-    ``order_by`` must be a total order (end with a unique column) for the result
-    to be deterministic. Works for any number of rows and any skew in the key.
+    ``order_by`` lists ascending columns, nulls first (negate a number to sort it downwards).
+    It must be a total order (end with a unique column) for the result to be
+    deterministic. Only rows equal in all of its columns are never split over tasks.
     """
     val = F.col(value) if isinstance(value, str) else value
-    n = num_slices or _slices(df)
-    shared_root(df.sparkSession)
-    sliced = (df.repartitionByRange(n, *order_by)
-              .withColumn(SLICE, F.spark_partition_id())
-              .checkpoint(eager=False))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = num_slices or SLICES_PER_PARTITION * max(1, partitions)
+    block = math.isqrt(wanted) + 1
+    key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order_by)])
+    sliced = (df.withColumn(KEY, key)
+              .crossJoin(F.broadcast(_split_points(df, order_by, wanted, block)))  # one row
+              .withColumn(SLICE, _slice_of(F.col(KEY), block))
+              .drop("_points", "_heads"))
     totals = sliced.groupBy(SLICE).agg(F.sum(val).alias("_slice_total"))
-    # At most ``n`` rows: safe to order in one task and to broadcast.
+    # One row a slice: safe to order in one task and to broadcast.
     before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     extra = [F.sum("_slice_total").over(Window.partitionBy()).alias(total_out)] if total_out else []
     offsets = totals.select(SLICE, F.sum("_slice_total").over(before).alias("_offset"), *extra)
-    inside = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    zero = F.lit(0).cast(val_type(df, val))
+    inside = Window.partitionBy(SLICE).orderBy(KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0).cast(_sum_type(df, val))
     return (
         sliced.join(F.broadcast(offsets), SLICE, "inner")
         .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.sum(val).over(inside))
-        .drop(SLICE, "_offset")
+        .drop(SLICE, KEY, "_offset")
     )
 
 
-def val_type(df: DataFrame, val: Column) -> str:
+def _sum_type(df: DataFrame, val: Column) -> str:
     return df.select(F.sum(val).alias("_v")).schema["_v"].dataType.simpleString()
 
 

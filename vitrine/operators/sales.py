@@ -134,9 +134,7 @@ def resolve_order_id(pending: DataFrame) -> DataFrame:
         return pending
     if "id" in cols:
         return pending.withColumn("order_id", F.col("id").cast("string")).drop("id")
-    order = [F.col("created_at").asc_nulls_first(), F.col("total").asc_nulls_first(),
-             F.col("status").asc_nulls_first()]
-    numbered = row_number_global(pending, order, "_n")
+    numbered = row_number_global(pending, [F.col(c) for c in ("created_at", "total", "status")], "_n")
     return numbered.withColumn("order_id", F.concat(F.lit("PED-"), F.col("_n").cast("string"))).drop("_n")
 
 

@@ -97,6 +97,12 @@ class RetailFrames:
         return rev.select("sku", "revenue", (F.col("revenue").cast("double") / base.cast("double")).alias("share"),
                           base.alias("share_base"))
 
+    def channel_days(self) -> DataFrame:
+        return self.stage("channel_days", channels.daily_channels(self.sales))
+
+    def customer_days(self) -> DataFrame:
+        return self.stage("customer_days", customers.customer_days(self.sales, self.channel_days()))
+
     def plan(self) -> DataFrame:
         return inventory.replenishment_plan(self.coverage(), self.settings.reorder_days)
 
@@ -215,20 +221,22 @@ def sales_report(frames: RetailFrames) -> dict[str, DataFrame]:
     """Sales page, all-time and independent of the clock: totals, channels, recurrence,
     operating profit and the most profitable products."""
     s = frames.settings
-    share = channels.channel_share(frames.sales)
+    days, customer_days = frames.channel_days(), frames.customer_days()
+    share = channels.channel_share(days.withColumnRenamed("revenue", "total"))
     by_sku = frames.sku_margin()
     profitability = margin.product_profitability(by_sku, channels.main_channel(frames.sales), frames.products)
     kpis = _one_row(
-        sales_ops.sales_totals(frames.sales),
+        days.agg(F.coalesce(F.sum("revenue"), _money0()).cast(MONEY_SUM).alias("total_revenue"),
+                 F.coalesce(F.sum("lines"), F.lit(0)).alias("total_orders")),
         channels.best_channel(share),
-        customers.recurrence_rate(frames.sales),
+        customers.recurrence_rate(customer_days),
         margin.operating_profit(by_sku).select("operating_profit"),
     ).select(*SALES_KPIS)
     return {
         "sales_report": kpis,
         "channel_share": share,
-        "daily_cohort": customers.daily_cohort(frames.sales),
-        "channel_evolution": channels.channel_evolution(frames.sales),
+        "daily_cohort": customers.daily_cohort(customer_days),
+        "channel_evolution": days.where(F.col("channel").isNotNull()).select("sale_date", "channel", "revenue"),
         "top_margin_products": margin.top_margin_products(profitability, s.margin_n),
     }
 

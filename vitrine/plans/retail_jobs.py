@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.expressions import days_before
 from vitrine.operators import abc as abc_ops
-from vitrine.operators import channels, customers, inventory, margin, rollup, sales
+from vitrine.operators import channels, customers, history, inventory, margin, quality, rollup, sales
 from vitrine.plans import exports, reports
 from vitrine.plans.runs import (
     clean_once,
@@ -26,6 +26,7 @@ from vitrine.plans.runs import (
     lazy_sales,
     persisted_frames,
     products_of,
+    raw_order_lines,
     stock_of,
     write_outputs,
 )
@@ -225,12 +226,35 @@ def customer_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurrence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of lines that come from returning customers."""
-    return customers.recurrence_rate(lazy_sales(spark, data_dir))
+    return customers.recurrence_rate(customers.customer_days(lazy_sales(spark, data_dir)))
 
 
 def daily_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day split between new and returning customers."""
-    return customers.daily_cohort(lazy_sales(spark, data_dir))
+    return customers.daily_cohort(customers.customer_days(lazy_sales(spark, data_dir)))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later month, and for how much."""
+    return history.customer_retention(lazy_sales(spark, data_dir))
+
+
+def executive_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
+    """Revenue, ticket and profit of the trailing period as they stood on every past day."""
+    return history.executive_history(lazy_sales(spark, data_dir), products_of(spark, data_dir), as_of, days)
+
+
+# Data quality --------------------------------------------------------------------------------
+
+def retail_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows with each kind of defect in the retail tables, and the revenue they touch."""
+    return quality.retail_data_audit(raw_order_lines(spark, data_dir), products_of(spark, data_dir),
+                                     stock_of(spark, data_dir))
+
+
+def unmatched_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold SKUs missing from the catalogue, the SKU each probably stands for, and the cost left out."""
+    return quality.unmatched_skus(lazy_sales(spark, data_dir), products_of(spark, data_dir))
 
 
 # Stock ---------------------------------------------------------------------------------------
@@ -394,9 +418,10 @@ def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def kpi_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                settings: Settings = DEFAULTS) -> DataFrame:
-    """Headline KPIs as rows with a value, a display text and a signal."""
-    f = lazy_frames(spark, data_dir, as_of, settings)
+                out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Headline KPIs as rows with a value, a display text and a signal. Shares the cleaned lines
+    and the intermediate tables of the reports, which are written once."""
+    f, _ = persisted_frames(spark, data_dir, out_dir or default_out_dir(spark), as_of, settings)
     return reports.kpi_signals(reports.executive_report(f)["executive_report"],
                                reports.inventory_report(f)["inventory_report"],
                                reports.sales_report(f)["sales_report"])

@@ -195,7 +195,7 @@ def _append(spark: SparkSession, data_dir: str, out: str, entries: DataFrame, ke
     which is never rewritten, with ids after the largest one, earlier appends included. What
     has the same key is appended once."""
     last_id = audit_log(spark, data_dir, out).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
-    numbered = row_number_global(entries, [F.col(c).asc() for c in ("tenant_id", "action", "ts")], "_n")
+    numbered = row_number_global(entries, [F.col(c) for c in ("tenant_id", "action", "ts")], "_n")
     appended = numbered.crossJoin(F.broadcast(last_id)).select(
         (F.col("_last") + F.col("_n")).cast("bigint").alias("log_id"), "tenant_id", "action", "ts")
     return spark.read.parquet(write_once(appended, f"{_appends_folder(data_dir, out)}/{key}"))
