@@ -39,6 +39,23 @@ def test_flags_dates_and_zones(spark):
     assert row.utc == int(want.timestamp() * 1_000_000)
 
 
+def test_local_times_shown_twice_or_skipped_are_standard_time(spark):
+    # Summer time in Sao Paulo began on 2018-11-04 00:00 and ended on 2019-02-17 00:00.
+    rows = [("2018-11-04 00:30:00", "2018-11-04 03:30:00"), ("2019-02-16 23:30:00", "2019-02-17 02:30:00"),
+            ("2019-01-10 12:00:00", "2019-01-10 14:00:00"), ("2019-03-10 12:00:00.5", "2019-03-10 15:00:00.5"), (None, None)]
+    df = spark.createDataFrame(rows, "local string, utc string").select(
+        vf.local_instant(F.col("local").cast("timestamp_ntz")).alias("got"), F.col("utc").cast("timestamp").alias("want"))
+    assert df.where(~F.col("got").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_unusable_numbers_are_told_from_zeros(spark):
+    texts = {"1.5": False, "0": False, "0e99999": False, "1e-99999": False, " 2 ": False,
+             "1e99999": True, "1e17": True, "1,5": True, "": True, "NaN": True, None: True}
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r[0]: r[1] for r in df.select("s", vf.unusable_decimal_text("s", "decimal(18,4)")).collect()}
+    assert got == texts
+
+
 def test_number_parsing(spark):
     df = spark.createDataFrame([(" 1.5 ",), ("1e3",), ("1,5",), ("NaN",), (None,), ("-0.00005",)], "s string")
     got = [r[0] for r in df.select(vf.parse_decimal_text("s", "decimal(18,4)")).collect()]

@@ -178,3 +178,27 @@ def test_token_expiry_without_a_zone_is_local_time(spark):
     shops = load_shops(spark, f"{folder}/shops.parquet", expiry_zone="America/Sao_Paulo")
     hour = shops.selectExpr("unix_timestamp(token_expires_at) AS at").first().at
     assert hour == int(t.timestamp()) + 3 * 3600
+
+
+def test_nightly_refresh_applies_every_step_to_what_the_one_before_left(spark, out_dir):
+    t = datetime(2026, 6, 1, tzinfo=UTC)
+    folder = make_tables(
+        spark, shops=[shop(1), shop(2), shop(3)], usage_log=[(1, 1, "login", t), (9, 2, "login", t)],
+        shop_signups=[(20, "Nova", "nova", t), (21, " ", "x", t), (22, "Outra", "outra", t)],
+        shop_changes=[(1, 20, None, None, True, None), (2, 1, False, None, None, None)],
+        token_grants=[(20, t, 60)], login_attempts=[(20, t, True), (1, t, True)],
+        shop_removals=[(2, t), (22, t)])
+    left = {r.tenant_id: r for r in shop_jobs.nightly_shop_refresh(spark, folder, out_dir=out_dir).collect()}
+    assert set(left) == {1, 3, 20}
+    new = left[20]
+    assert new.access_inventory and new.login_count == 1 and new.token_expires_at is not None
+    assert not left[1].is_active and left[1].login_count == shop(1)[-1]  # no sign-in once switched off
+
+    from vitrine.sources.storage import list_subfolders
+    base = f"{out_dir}/nightly_shop_refresh/{list_subfolders(spark, f'{out_dir}/nightly_shop_refresh')[0]}"
+    log = sorted((r.log_id, r.tenant_id) for r in shop_jobs.read_published(spark, base)["usage_log"].collect())
+    assert log[0] == (1, 1) and all(i > 9 for i, _ in log[1:])
+    # One edit of shop 1; registration, edit and first grant of shop 20.
+    assert sorted(tenant for _, tenant in log[1:]) == [1, 20, 20, 20]
+    again = shop_jobs.nightly_shop_refresh(spark, folder, out_dir=out_dir)
+    assert again.count() == 3 and len(list_subfolders(spark, f"{out_dir}/nightly_shop_refresh")) == 1

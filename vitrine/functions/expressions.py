@@ -108,8 +108,12 @@ def shifted_date(ts: Column | str, days: int = 0) -> Column:
 
 
 def local_instant(ts: Column | str, zone: str = "America/Sao_Paulo") -> Column:
-    """Read a naive wall-clock time as local time in ``zone`` and return the instant."""
-    return F.to_utc_timestamp(_col(ts).cast("timestamp"), zone)
+    """Read a naive wall-clock time as local time in ``zone`` and return the instant. A time that
+    the clocks show twice, or skip, when summer time ends or starts is read in standard time."""
+    local = _col(ts).cast("timestamp")
+    first = F.to_utc_timestamp(local, zone)
+    second = first + F.make_dt_interval(F.lit(0), F.lit(1))
+    return F.when(F.from_utc_timestamp(second, zone) == local, second).otherwise(first)
 
 
 def display_date(ts: Column | str) -> Column:

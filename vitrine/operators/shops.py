@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import contains_ci, flag_list, utc_literal
 from vitrine.settings import (
+    ACTION_CONNECTED,
     ACTION_REGISTERED,
     ACTION_UPDATED,
     DEFAULT_AS_OF_UTC,
@@ -224,11 +225,14 @@ def apply_token_grants(shops: DataFrame, grants: DataFrame,
 
 
 def audit_entries(accepted: DataFrame, changes: DataFrame, shops: DataFrame,
-                  as_of: datetime = DEFAULT_AS_OF_UTC) -> DataFrame:
-    """Audit rows (without ids) for accepted registrations and for existing shops with
-    at least one change request: ``tenant_id, action, ts``."""
+                  as_of: datetime = DEFAULT_AS_OF_UTC, first_grants: DataFrame | None = None) -> DataFrame:
+    """Audit rows (without ids) for accepted registrations, for existing shops with at least one
+    change request and for shops granted their first token: ``tenant_id, action, ts``."""
     registered = accepted.select("tenant_id", F.lit(ACTION_REGISTERED).alias("action"))
     changed = (changes.select("tenant_id").distinct()
                .join(shops.select("tenant_id"), "tenant_id", "left_semi")
                .select("tenant_id", F.lit(ACTION_UPDATED).alias("action")))
-    return registered.unionByName(changed).withColumn("ts", utc_literal(as_of))
+    entries = registered.unionByName(changed)
+    if first_grants is not None:
+        entries = entries.unionByName(first_grants.select("tenant_id", F.lit(ACTION_CONNECTED).alias("action")))
+    return entries.withColumn("ts", utc_literal(as_of))

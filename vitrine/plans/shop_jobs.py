@@ -21,6 +21,7 @@ from vitrine.operators.ranking import row_number_global
 from vitrine.plans.runs import default_out_dir
 from vitrine.settings import DEFAULT_AS_OF_UTC, DEFAULTS
 from vitrine.sources import shops as src
+from vitrine.sources.schemas import SHOPS, USAGE_LOG
 from vitrine.sources.storage import (
     committed_attempt,
     input_signature,
@@ -164,17 +165,68 @@ def purge_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     removals = src.load_shop_removals(spark, table_path(data_dir, "shop_removals"))
     key = run_key("purge_shops", input_signature(shops, logs, removals))
     next_shops, next_logs = ops.purge_shops(shops, logs, removals)
-    shops_path = write_once(next_shops, f"{out}/purge_shops/{key}/shops")
-    logs_path = write_once(next_logs, f"{out}/purge_shops/{key}/usage_log")
-    manifest = spark.createDataFrame([("shops", shops_path), ("usage_log", logs_path)], "table string, path string")
-    write_once(manifest.coalesce(1), f"{out}/purge_shops/{key}/manifest")
-    return spark.read.parquet(shops_path).select("tenant_id", "company_name", "username", "is_active")
+    return _publish(next_shops, next_logs, f"{out}/purge_shops/{key}").select(
+        "tenant_id", "company_name", "username", "is_active")
+
+
+def _publish(shops: DataFrame, logs: DataFrame, base: str) -> DataFrame:
+    """Write both tables below ``base``, then the manifest that names them; returns the shops."""
+    spark = shops.sparkSession
+    paths = [("shops", write_once(shops, f"{base}/shops")), ("usage_log", write_once(logs, f"{base}/usage_log"))]
+    write_once(spark.createDataFrame(paths, "table string, path string").coalesce(1), f"{base}/manifest")
+    return spark.read.parquet(paths[0][1])
+
+
+def read_published(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Both tables of a committed run below ``base``, or an error when it has not committed."""
+    rows = read_committed(spark, f"{base}/manifest").collect()
+    return {r["table"]: spark.read.parquet(r["path"]) for r in rows}
 
 
 def read_purged(spark: SparkSession, out_dir: str, key: str) -> dict[str, DataFrame]:
     """Both tables of a committed purge, or an error when the purge has not committed."""
-    rows = read_committed(spark, f"{out_dir}/purge_shops/{key}/manifest").collect()
-    return {r["table"]: spark.read.parquet(r["path"]) for r in rows}
+    return read_published(spark, f"{out_dir}/purge_shops/{key}")
+
+
+def nightly_shop_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None,
+                         shops_path: str | None = None) -> DataFrame:
+    """Apply the night's sign-ups, edits, token grants, sign-ins and removals in this order, each
+    to the shops left by the one before, and keep the audit trail in step. Returns the shops.
+
+    The next shops and the next audit trail are published together, as in :func:`purge_shops`;
+    the reason for each rejected sign-up is written beside them. Runs are recognised by their
+    inputs, so a rerun applies nothing twice."""
+    out = out_dir or default_out_dir(spark)
+    shops, logs = _shops(spark, data_dir, shops_path), audit_log(spark, data_dir, out)
+    signups = src.load_shop_signups(spark, table_path(data_dir, "shop_signups"))
+    changes = src.load_shop_changes(spark, table_path(data_dir, "shop_changes"))
+    grants = src.load_token_grants(spark, table_path(data_dir, "token_grants"))
+    attempts = src.load_login_attempts(spark, table_path(data_dir, "login_attempts"))
+    removals = src.load_shop_removals(spark, table_path(data_dir, "shop_removals"))
+    key = run_key(as_of.isoformat(), input_signature(shops, logs, signups, changes, grants, attempts, removals))
+    base = f"{out}/nightly_shop_refresh/{key}"
+
+    checked = spark.read.parquet(write_once(ops.register_shops(shops, signups), f"{base}/signup_checks"))
+    accepted = checked.where(F.col("accepted"))
+    edited = ops.apply_shop_changes(shops.unionByName(ops.new_shop_rows(accepted)), changes)
+    first_grants = edited.where(F.col("token_expires_at").isNull()).join(grants, "tenant_id", "left_semi")
+    entries = ops.audit_entries(accepted, changes, edited, as_of, first_grants)
+    current = ops.login_rollup(ops.apply_token_grants(edited, grants), attempts)
+    next_shops, next_logs = ops.purge_shops(current, logs.unionByName(_numbered(entries, logs)), removals)
+    return _publish(next_shops, next_logs, base)
+
+
+def import_shop_dump(shops: DataFrame, logs: DataFrame, as_of: datetime = AS_OF, minutes: int = DEFAULTS.token_minutes,
+                     out_dir: str | None = None, zone: str = "America/Sao_Paulo") -> DataFrame:
+    """Bring in ``shops`` and the audit trail ``logs`` of a dump whose times carry no zone and are
+    wall-clock times in ``zone``. Both tables are published together with correct instants and
+    without any credential columns. Returns the shops with the state of their token."""
+    spark = shops.sparkSession
+    base = f"{out_dir or default_out_dir(spark)}/import_shop_dump/{run_key(zone, input_signature(shops, logs))}"
+    imported = _publish(src.with_instants(shops, SHOPS, zone), src.with_instants(logs, USAGE_LOG, zone), base)
+    columns = imported.columns
+    after = columns.index("token_expires_at") + 1
+    return imported.select(*columns[:after], ops.token_status(as_of, minutes).alias("token_status"), *columns[after:])
 
 
 def audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -190,14 +242,19 @@ def _appends_folder(data_dir: str, out: str) -> str:
     return f"{out}/usage_log_appends/{run_key(table_path(data_dir, 'usage_log'))}"
 
 
+def _numbered(entries: DataFrame, logs: DataFrame) -> DataFrame:
+    """``entries`` with ids after the largest one of ``logs``."""
+    last_id = logs.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
+    numbered = row_number_global(entries, [F.col(c) for c in ("tenant_id", "action", "ts")], "_n")
+    return numbered.crossJoin(F.broadcast(last_id)).select(
+        (F.col("_last") + F.col("_n")).cast("bigint").alias("log_id"), "tenant_id", "action", "ts")
+
+
 def _append(spark: SparkSession, data_dir: str, out: str, entries: DataFrame, key: str) -> DataFrame:
     """Write ``entries`` (``tenant_id, action, ts``) as their own files next to the existing log,
     which is never rewritten, with ids after the largest one, earlier appends included. What
     has the same key is appended once."""
-    last_id = audit_log(spark, data_dir, out).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
-    numbered = row_number_global(entries, [F.col(c) for c in ("tenant_id", "action", "ts")], "_n")
-    appended = numbered.crossJoin(F.broadcast(last_id)).select(
-        (F.col("_last") + F.col("_n")).cast("bigint").alias("log_id"), "tenant_id", "action", "ts")
+    appended = _numbered(entries, audit_log(spark, data_dir, out))
     return spark.read.parquet(write_once(appended, f"{_appends_folder(data_dir, out)}/{key}"))
 
 

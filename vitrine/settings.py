@@ -40,6 +40,7 @@ MODULE_NAMES = (("access_commander", "commander"), ("access_inventory", "invento
 # Audit trail actions written by the admin jobs.
 ACTION_REGISTERED = "Cadastro de cliente"
 ACTION_UPDATED = "Atualização de cliente"
+ACTION_CONNECTED = "Primeira autorização do ERP"
 
 
 @dataclass(frozen=True)

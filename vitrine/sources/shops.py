@@ -7,6 +7,8 @@ access or refresh tokens stay in the source even when it has them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from vitrine.functions import local_instant
 from vitrine.sources import schemas
@@ -24,6 +26,14 @@ def load_shops(spark: SparkSession, path: str, fmt: str = "parquet", expiry_zone
     return shops.withColumn("token_expires_at", local_instant("token_expires_at", expiry_zone))
 
 
+def with_instants(df: DataFrame, schema: StructType, zone: str) -> DataFrame:
+    """The columns of ``schema`` only, its times read from wall-clock times in ``zone``."""
+    return df.select(*[
+        (local_instant(f.name, zone) if f.dataType == TimestampType() else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def load_usage_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_declared(spark, path, schemas.USAGE_LOG, [f.name for f in schemas.USAGE_LOG.fields], fmt)
 
