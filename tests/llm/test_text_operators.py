@@ -55,6 +55,20 @@ def test_near_duplicates_equal_brute_force(spark):
             for at in rng.integers(0, 60, k):
                 copy[at] = "x"
             rows.append((100 + 10 * g + k, " ".join(copy)))
+    check_near_duplicates(spark, rows)
+
+
+def test_near_duplicates_within_a_large_template_family(spark):
+    rng = np.random.default_rng(4)
+    template, rows = list(rng.choice(WORDS, 180)), []
+    for g in range(150):  # pairs that share a little more than the template, which alone is not enough
+        shared = [f"both{g}-{i}" for i in range(5)] if g < 100 else []
+        for k in range(2):
+            rows.append((1000 + (g * 2 + k) * 7 % 300, " ".join(template + shared + [f"own{g}-{k}-{i}" for i in range(20 - len(shared))])))
+    check_near_duplicates(spark, rows)
+
+
+def check_near_duplicates(spark, rows):
     sets = {}
     for i, t in rows:
         w = (t or "").lower().split()

@@ -3,15 +3,17 @@
 One hash per shingle fills all bins of a signature at once; empty bins are filled by optimal
 densification (each draws from bins picked by its own hash sequence, so equal sets agree and
 similar sets agree as often as they are similar). Bands of bins are buckets. A bucket gives a
-star of candidate edges, never all its pairs, and every edge is confirmed on the full shingle
-sets. Stars with other centres then search the buckets whose members are still apart.
+star of candidate edges, and every edge is confirmed on the full shingle sets. A second star
+searches the buckets whose members are still apart. What neither centre could join is settled
+exactly: similar sets share one of their rarest shingles, so texts that have only a template in
+common are told apart without a comparison, and all others are compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.shared import WordHashes, mixed, rows_of, shingle_hashes, utf8, written
@@ -19,6 +21,7 @@ from vitrine.llm.shared import WordHashes, mixed, rows_of, shingle_hashes, utf8,
 BANDS = 20
 ROWS = 4
 SLOTS = 64  # the comparisons with one centre are spread over so many tasks
+FREQUENT = 2_000_000  # most shingles whose frequency orders the search for rare ones
 
 
 def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
@@ -101,6 +104,86 @@ def similar_pairs(docs: DataFrame, edges: DataFrame, words_per_shingle: int, per
             .mapInArrow(compare, "centre long, member long"))
 
 
+def rare_shingle_pairs(texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Pairs (``centre, member``) of ``texts`` (``doc_id, text, component``) from different
+    components, among them every pair that is similar enough.
+
+    All sets are sorted alike, rare shingles first. The place of the first shingle that two sets
+    share bounds what they can share in all, so only the first places of a set are looked up and
+    a pair counts only where enough is left on both sides. The frequencies decide the cost alone:
+    any common order finds all pairs.
+    """
+    source = texts.select("doc_id", "component", utf8().alias("body"))
+
+    def count(batches):
+        hashes, held, size = WordHashes(), [], 0
+
+        def rows():
+            values, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+        for text, in rows_of(batches, "body"):
+            held.append(shingle_hashes(text.lower().split(), words_per_shingle, hashes))
+            size += len(held[-1])
+            if size > 4_000_000:
+                yield rows()
+                held, size = [], 0
+        if held:
+            yield rows()
+
+    counts = written(source.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+                     .filter("n > 1"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.filter(F.col("n") * FREQUENT >= total).toArrow()
+    names = frequent.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    shipped = texts.sparkSession.sparkContext.broadcast((names[order], frequent.column("n").to_numpy()[order]))
+
+    def first_places(batches):
+        hashes, (names, n) = WordHashes(), shipped.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found, sizes, places = [], [], []
+                for text, in rows_of([part], "body"):
+                    s = shingle_hashes(text.lower().split(), words_per_shingle, hashes)
+                    often = np.zeros(len(s), np.int64)
+                    if len(names):
+                        at = np.minimum(np.searchsorted(names, s), len(names) - 1)
+                        often = np.where(names[at] == s, n[at], 0)
+                    s = s[np.lexsort((s, often))][:len(s) - -(-percent * len(s) // 100) + 1]
+                    found.append(s)
+                    sizes.append(len(often))
+                    places.append(np.arange(len(s)))
+                row = np.repeat(np.arange(len(found)), [len(s) for s in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), part.column("doc_id").take(pa.array(row)),
+                     part.column("component").take(pa.array(row)), pa.array(np.array(sizes, np.int32)[row]),
+                     pa.array(np.concatenate(places).astype(np.int32))], ["shingle", "node", "component", "size", "place"])
+
+    same = Window.partitionBy("shingle")
+    # The smaller set of a pair shares a shingle in a shorter run of first places. What a whole
+    # family has in common stands behind that run in all its texts, and so pairs none of them.
+    places = source.mapInArrow(first_places, "shingle long, node long, component long, size int, place int").withColumn(
+        "early", F.expr(f"{100 + percent}L * (size - place) >= {2 * percent}L * size"))
+    places = written(places.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same),
+                                         "any_early": F.max("early").over(same)})
+                     .filter("low != high and any_early").drop("low", "high", "any_early"))
+    # The largest component of a shingle is not paired with itself, however many texts it has.
+    largest = places.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"))
+    places = written(places.join(largest, "shingle").withColumn("others", F.col("component") != F.col("largest")).drop("largest"))
+    enough = F.expr(f"a.size <= b.size and a.component != b.component and "
+                    f"{100 + percent}L * least(a.size - a.place, b.size - b.place) >= {percent}L * (a.size + b.size)")
+
+    def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        return smaller.filter("early").alias("a").join(larger.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & enough).select(
+            F.least("a.node", "b.node").alias("centre"), F.greatest("a.node", "b.node").alias("member"))
+
+    return pairs(places.filter("others"), places).unionByName(
+        pairs(places.filter("not others"), places.filter("others"))).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` (its smallest node) for the nodes of undirected ``edges (u, v)``.
 
@@ -165,7 +248,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
              .select(F.least("node", "other").alias("centre"), F.greatest("node", "other").alias("member")).distinct()
              .join(edges, ["centre", "member"], "left_anti"))
     more = written(similar_pairs(texts, written(apart), words_per_shingle, percent))
-    groups = components(links.unionByName(more).toDF("u", "v"))
+    links = links.unionByName(more)
+    groups = components(links.toDF("u", "v"))
+    # Members that are neither centre have not met each other: those still apart are settled exactly.
+    rest = (shared.filter("node != low and node != other").join(groups, "node", "left")
+            .select("node", "low", "other", F.coalesce("component", "node").alias("component")))
+    split = rest.groupBy("low", "other").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first != last")
+    unsettled = written(rest.join(split, ["low", "other"], "left_semi").select(F.col("node").alias("doc_id"), "component").distinct())
+    last = written(rare_shingle_pairs(texts.join(unsettled, "doc_id"), words_per_shingle, percent))
+    groups = components(links.unionByName(similar_pairs(texts, last, words_per_shingle, percent)).toDF("u", "v"))
     named = nodes.join(groups, "node", "left").select("a", "b", "n_shingles", F.coalesce("component", "node").alias("component"))
     return signed.join(named, ["a", "b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
