@@ -163,6 +163,42 @@ def test_licences(spark):
     assert rows[1].n_words == 0 and rows[1].first_word is None and rows[4].labels == ""
 
 
+BSD = """Copyright (c) 2020, The Authors. All rights reserved.
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the distribution.
+%sTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+GNU = "under the terms of the GNU %sGeneral Public License as published by the Free Software Foundation, either version %s of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize("label, text", [
+    ("bsd-2-clause", BSD % ""),
+    ("bsd-3-clause", BSD % "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                           "promote products derived from this software without specific prior written permission.\n"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("wtfpl", "DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE"),
+    ("bsl-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'),
+    ("apache-1.1", "The Apache Software License, Version 1.1"),
+    ("gpl-3.0-or-later", GNU % ("", "3")), ("gpl-2.0-or-later", GNU % ("", "2")), ("lgpl-2.1-or-later", GNU % ("Lesser ", "2.1")),
+    ("lgpl-3.0-or-later", GNU % ("Lesser ", "3")), ("agpl-3.0-or-later", GNU % ("Affero ", "3")),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at"),
+    ("epl-1.0", "made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"),
+    ("cddl-1.0", "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.0"),
+    ("artistic-2.0", "The Artistic License 2.0"), ("postgresql", "PostgreSQL is released under the PostgreSQL License"),
+    ("openssl", "This product includes software developed by the OpenSSL Project"),
+    ("ofl-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("cc0-1.0", "the person has waived all copyright and related or neighboring rights to this work")])
+def test_full_text_signatures_match_their_licence(label, text):
+    assert {(m.label, m.level) for m in licenses.scan(text.encode())[2] if m.level == 95 or m.label == "proprietary"} == {(label, 95)}
+
+
 def test_page_text(spark):
     page = ("<title>T</title><nav><a href=x>Menu</a></nav><div class=ad>Buy now, it is cheap.</div><article><h1>Head &amp; tail</h1>"
             "<p>Some <b>bold</b>\n text that runs on.<p>More &eacute;.</article><footer>&copy; us</footer><script>var t='</p>'</script>")
