@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.llm import (decontamination, exact_dedup, html_extraction, language, licenses, lm_scoring, near_dedup,
                          packing, toxicity, url_filter)
@@ -234,14 +235,57 @@ def test_base_scores_equal_word_frequencies(spark):
     assert lm_scoring.score_texts(docs_of(spark, rows).limit(0)).count() == 0
 
 
-def test_context_tree_is_a_distribution():
-    context, byte = lm_scoring.coded([b"banana", b"bandana", b"cabana"] * 5)
-    rows = [np.concatenate(c) for c in zip(*(
-        (np.full(len(byte), d), context & ((1 << 8 * d) - 1), byte, np.ones(len(byte), int)) for d in range(lm_scoring.DEPTH + 1)))]
-    tree = lm_scoring.ContextTree(*rows)
-    for costs in tree.costs:
-        assert np.allclose((10.0 ** costs).sum(axis=1), 1, atol=1e-3)
-    assert tree.word_costs([b"banana"])[0] > tree.word_costs([b"nabnab"])[0]
+def test_context_tree_is_a_distribution(spark):
+    texts = [b"banana", b"bandana", b"cabana"] * 5
+    counts = Counter(k for t in texts for keys in lm_scoring.coded(t) for k in keys.tolist())
+    contexts = {k >> 8 for k in counts}
+    rows = [(c << 8 | b, counts[c << 8 | b]) for c in contexts for b in range(256)]
+    costs = {r.key: r.cost for r in lm_scoring.byte_costs(spark.createDataFrame(rows, "key long, n long")).collect()}
+    for c in contexts:
+        assert math.isclose(sum(10 ** costs[c << 8 | b] for b in range(256)), 1, abs_tol=1e-6)
+    a, b = (next(lm_scoring.coded(t))[:3].tolist() for t in (b"banana", b"bnnana"))
+    assert sum(costs[k] for k in a) > sum(costs.get(k, -9) for k in b)
+
+
+def weighted_tree_score(texts, text):
+    """The score of ``text`` by a plain recursion over the tree of ``texts``."""
+    pad = b"\xff" * lm_scoring.DEPTH
+    seen = [(padded[i - lm_scoring.DEPTH:i], padded[i]) for t in texts for padded in [pad + t + b"\xff"]
+            for i in range(lm_scoring.DEPTH, len(padded))]
+
+    def decide(level, byte, context):
+        def bits(rows):
+            ones = sum(b >> 7 - level & 1 for _, b in rows)
+            return len(rows) - ones, ones
+
+        def alone(rows):
+            z, o = bits(rows)
+            return math.lgamma(z + .5) + math.lgamma(o + .5) - math.log(math.pi) - math.lgamma(z + o + 1)
+
+        def whole(rows, d):
+            if d == lm_scoring.DEPTH or not rows:
+                return alone(rows)
+            parts = {}
+            for c, b in rows:
+                parts.setdefault(c[-d - 1], []).append((c, b))
+            return float(np.logaddexp(alone(rows), sum(whole(r, d + 1) for r in parts.values()))) - math.log(2)
+
+        rows = [(c, b) for c, b in seen if b >> 8 - level == byte >> 8 - level]
+        return whole(rows + [(context, byte)], 0) - whole(rows, 0)
+
+    padded = pad + text + b"\xff"
+    return sum(decide(level, padded[i], padded[i - lm_scoring.DEPTH:i]) for i in range(lm_scoring.DEPTH, len(padded))
+               for level in range(8)) / math.log(10)
+
+
+@pytest.mark.parametrize("common", [1_000_000, 20])  # 20 leaves most contexts to the join
+def test_scores_equal_the_whole_weighted_tree(spark, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON_BYTES", common)
+    rows = [(1, "the cat sat on the mat"), (2, "the dog sat on the cat"), (3, "a cat and a dog"), (4, "mat the on sat cat the"), (5, None)]
+    found = {r.doc_id: r.score for r in lm_scoring.score_texts(docs_of(spark, rows), F.col("doc_id") < 4).collect()}
+    for i, text in rows:
+        assert math.isclose(found[i], weighted_tree_score([t.encode() for _, t in rows[:3]], (text or "").encode()), abs_tol=1e-4)
+    assert found[1] > found[4] + 1  # the same words in another order
 
 
 def test_languages_held_out(spark):

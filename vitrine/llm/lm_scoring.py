@@ -1,22 +1,18 @@
-"""Language-model scores by context-tree weighting.
-
-A word seen in training is likely by its frequency, mostly that among texts of its kind: texts
-with the same most frequent word, which tells their language. The chance of a new word, as
-large as the share of words seen once, is spread over all spellings by a context tree. A
-spelling is coded byte by byte and each byte as eight binary decisions. At every decision the
-Krichevsky-Trofimov estimates of all context lengths are mixed with the weights that their
-own success on the training words earns. A context reaches back to the start of its word, so a
-word costs the same wherever it stands, and the tree is built from the corpus's distinct
-words, which show what new words look like. The tree keeps the contexts that hold at least a fixed
-fraction of all bytes, so its size is bounded whatever the corpus; the text of dropped
-contexts shares one leaf below the longest context that is kept.
+"""Language-model scores by context-tree weighting over the bytes of whole texts.
+
+A text is coded byte by byte, its end included, and each byte as eight binary decisions. At every
+decision the Krichevsky-Trofimov estimates of all context lengths, from none to the six bytes
+before, are mixed with the weights that their own success on the training texts earns. Contexts
+run across words. The tree is a set of tables, one for each length, and holds every context of
+the corpus. Costs of the most frequent bytes in context are sent to every task; the others are
+looked up by a join.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,174 +23,110 @@ from pyspark.sql import functions as F
 from vitrine.llm.shared import rows_of, utf8, written
 
 DEPTH = 6
-CONTEXTS = 20_000  # most contexts kept at each depth
+COMMON_BYTES = 1_000_000  # most bytes in context whose costs are sent to every task
 COMMON_WORDS = 200_000  # most words whose counts are sent to every task
-KINDS = 8  # groups of texts with word frequencies of their own
-OF_ALL = 0.2  # weight of the frequencies in all texts beside those of the text's kind
-SPACE = 32  # ends a word and never occurs within one
-
-
-def coded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the words and of the space after each: its context (the nearest byte
-    lowest, nothing beyond the word's start) and the byte itself."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    context, inside = np.zeros(len(data) - 1, np.int64), np.ones(len(data) - 1, bool)
-    for k in range(DEPTH):
-        back = np.concatenate((np.zeros(k, np.int64), data[:len(data) - 1 - k]))
-        context |= np.where(inside, back, 0) << 8 * k
-        inside &= back != SPACE
-    return context, data[1:]
-
-
-_HALVES = np.array([math.lgamma(k + 0.5) for k in range(256)])
-_WHOLES = np.array([math.lgamma(k + 1.0) for k in range(256)])
-
-
-def _log_gamma(n: np.ndarray, shift: float) -> np.ndarray:
-    """Logarithm of gamma(n + shift), shift 0.5 or 1, from a table or Stirling's series."""
-    x = np.maximum(n, 255) + shift
-    series = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x ** 3)
-    table = _HALVES if shift == 0.5 else _WHOLES
-    return np.where(n < 256, table[np.minimum(n, 255).astype(np.int64)], series)
-
-
-def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros, 0.5) + _log_gamma(ones, 0.5) - math.log(math.pi) - _log_gamma(zeros + ones, 1.0)
-
-
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 decisions of a byte, from counts of the 256 bytes."""
-    zeros, ones = [], []
-    for level in range(8):
-        split = counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3)
-        zeros.append(split[:, :, 0])
-        ones.append(split[:, :, 1])
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
-
-
-class ContextTree:
-    """The weighted tree, reduced to each kept context's log10 probability of every byte."""
-
-    def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        self.contexts, counts = [], []
-        for d in range(DEPTH + 1):
-            at = depth == d
-            names, row = np.unique(context[at], return_inverse=True)
-            table = np.zeros((len(names), 256))
-            np.add.at(table, (row, byte[at]), n[at])
-            self.contexts.append(names)
-            counts.append(table)
-        if not len(self.contexts[0]):
-            self.contexts[0], counts[0] = np.zeros(1, np.int64), np.zeros((1, 256))
-        # From the longest contexts up: how well each context does alone, and split further.
-        trust, rest_one, below, inner = {}, {}, None, None
-        for d in range(DEPTH, -1, -1):
-            zeros, ones = _decisions(counts[d])
-            alone = estimate(zeros, ones)
-            rest, split = counts[d].copy(), np.zeros_like(alone)
-            if below is not None and len(below):
-                parent = np.searchsorted(self.contexts[d], below & ((1 << 8 * d) - 1))
-                np.subtract.at(rest, parent, counts[d + 1])
-                np.add.at(split, parent, inner)
-            rest_zeros, rest_ones = _decisions(np.maximum(rest, 0))
-            split += estimate(rest_zeros, rest_ones)
-            inner = np.logaddexp(alone, split) - math.log(2)
-            trust[d] = np.exp(alone - np.logaddexp(alone, split)), (ones + 0.5) / (zeros + ones + 1)
-            rest_one[d] = (rest_ones + 0.5) / (rest_zeros + rest_ones + 1)
-            below = self.contexts[d]
-        # Back down: what all shorter contexts contribute, and the weight left for longer ones.
-        self.costs, mixed, left = [], None, None
-        for d in range(DEPTH + 1):
-            weight, one = trust[d]
-            if d:
-                parent = np.searchsorted(self.contexts[d - 1], self.contexts[d] & ((1 << 8 * (d - 1)) - 1))
-                mixed, left = mixed[parent], left[parent]
-            else:
-                mixed, left = np.zeros_like(one), np.ones_like(one)
-            mixed, left = mixed + left * weight * one, left * (1 - weight)
-            one = np.clip(mixed + left * rest_one[d], 1e-12, 1 - 1e-12)
-            cost = np.zeros((len(one), 1))
-            for level in range(8):
-                p = one[:, (1 << level) - 1:(2 << level) - 1]
-                cost = np.stack((cost + np.log10(1 - p), cost + np.log10(p)), axis=2).reshape(len(one), 2 << level)
-            self.costs.append(cost.astype(np.float32))
-
-    def byte_costs(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte under the longest kept context."""
-        out, open_ = np.zeros(len(byte)), np.arange(len(byte))
-        for d in range(DEPTH, -1, -1):
-            if len(self.contexts[d]) and len(open_):
-                wanted = context[open_] & ((1 << 8 * d) - 1)
-                at = np.minimum(np.searchsorted(self.contexts[d], wanted), len(self.contexts[d]) - 1)
-                hit = self.contexts[d][at] == wanted
-                out[open_[hit]] = self.costs[d][at[hit], byte[open_[hit]]]
-                open_ = open_[~hit]
-        return out
-
-    def word_costs(self, words: list[bytes]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        lengths = np.array([len(w) + 1 for w in words])
-        return np.add.reduceat(self.byte_costs(*coded(words)), np.cumsum(lengths) - lengths)
-
-
-def kind_of(words: Counter) -> int:
-    """The kind of a text with these word counts, by its most frequent word (the first of equals)."""
-    return zlib.crc32(max(words, key=words.get)) % KINDS if words else 0
+EDGE = b"\xff"  # stands before and after a text and never occurs in UTF-8
+PIECE = 1 << 20  # bytes of a long text that are coded at once
+MARK = 32 << 56  # makes a byte in context a key that no word equals: it starts with a space
+
+
+def coded(text: bytes) -> Iterator[np.ndarray]:
+    """Each byte of the text and its end, with the ``DEPTH`` bytes before it: the byte itself
+    lowest, then the nearest one."""
+    data = EDGE * DEPTH + text + EDGE
+    for start in range(0, len(text) + 1, PIECE):
+        part = np.frombuffer(data[start:start + PIECE + DEPTH], np.uint8).astype(np.int64)
+        keys = part[DEPTH:].copy()
+        for k in range(1, DEPTH + 1):
+            keys |= part[DEPTH - k:len(part) - k] << 8 * k
+        yield keys
+
+
+def byte_counts(docs: DataFrame, usable: Column) -> DataFrame:
+    """``key, n``: every byte in context of ``docs`` and how often the ``usable`` texts hold it."""
+    def run(batches):
+        held, size = [], 0
+
+        def rows():
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(n * (keys & 1))], ["key", "n"])
+
+        for text, counts in rows_of(batches, "body", "counts"):
+            for keys in coded(text):
+                held.append(keys << 1 | int(counts))
+                size += len(keys)
+                if size > 4_000_000:
+                    yield rows()
+                    held, size = [], 0
+        if held:
+            yield rows()
+
+    return (docs.select(utf8().alias("body"), F.coalesce(usable, F.lit(False)).alias("counts"))
+            .mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+
+
+def _log_gamma(x: str) -> str:
+    """SQL for the logarithm of gamma(x), by Stirling's series seven steps further up."""
+    y, steps = f"({x} + 7)", " * ".join(f"({x} + {k})" for k in range(7))
+    return (f"(({y} - 0.5D) * ln({y}) - {y} + {0.5 * math.log(2 * math.pi)}D + 1 / (12 * {y}) "
+            f"- 1 / (360 * {y} * {y} * {y}) - ln({steps}))")
+
+
+# Log of the Krichevsky-Trofimov probability of a sequence with these counts.
+ESTIMATE = (f"{_log_gamma('(zeros + 0.5D)')} + {_log_gamma('(ones + 0.5D)')} - {math.log(math.pi)}D "
+            f"- {_log_gamma('(zeros + ones + 1D)')}")
+
+
+def byte_costs(counts: DataFrame) -> DataFrame:
+    """``key, n, cost``: the log10 probability of every byte in context under the weighted tree.
+
+    A node is a context with one of the 255 decisions of a byte in its lowest eight bits.
+    """
+    decisions = counts.withColumn("level", F.explode(F.array(*map(F.lit, range(8))))).selectExpr(
+        "key", "n", "((key - (key & 255)) | shiftleft(1, level) | shiftright(key & 255, 8 - level)) AS node",
+        "shiftright(key & 255, 7 - level) & 1 AS bit")
+    # From the longest contexts up: how well each does alone, and split further.
+    deepest = decisions.groupBy("node").agg(F.expr("sum(n * (1 - bit)) AS zeros"), F.expr("sum(n * bit) AS ones"))
+    levels = [written(deepest.selectExpr("*", f"{ESTIMATE} AS whole", "1D AS weight"))]
+    for d in range(DEPTH - 1, -1, -1):
+        both = levels[0].groupBy(F.expr(f"node & {(1 << 8 * (d + 1)) - 1}L").alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("whole").alias("split"))
+        both = both.selectExpr("*", f"{ESTIMATE} AS alone").selectExpr(
+            "*", f"greatest(alone, split) + log1p(exp(-abs(alone - split))) - {math.log(2)}D AS whole")
+        levels.insert(0, written(both.selectExpr("node", "zeros", "ones", "whole", f"exp(alone - whole - {math.log(2)}D) AS weight")))
+    # Back down: what all shorter contexts contribute, and the weight left for longer ones.
+    one = "(ones + 0.5D) / (zeros + ones + 1D)"
+    shorter = levels[0].selectExpr("node AS parent", f"weight * {one} AS mixed", "1 - weight AS left_over")
+    for d in range(1, DEPTH + 1):
+        shorter = levels[d].withColumn("parent", F.expr(f"node & {(1 << 8 * d) - 1}L")).join(shorter, "parent").selectExpr(
+            "node AS parent", f"mixed + left_over * weight * {one} AS mixed", "left_over * (1 - weight) AS left_over")
+    return decisions.join(shorter.withColumnRenamed("parent", "node"), "node").groupBy("key").agg(
+        F.max("n").alias("n"), F.expr("sum(log10(if(bit = 1, mixed, 1 - mixed))) AS cost"))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` over all texts and ``by_kind``, the same for each kind of text; the null word
-    counts the texts."""
+    """``word, n`` over all texts; the null word counts the texts."""
     def run(batches):
-        counts, texts = [Counter() for _ in range(KINDS)], [0] * KINDS
+        counts, texts = Counter(), 0
 
         def rows():
-            for kind, c in enumerate(counts):
-                listed = list(c.items())
-                for i in range(0, len(listed), 20_000):
-                    words, n = zip(*listed[i:i + 20_000])
-                    yield record(words, [kind] * len(n), n)
-                c.clear()
+            listed = list(counts.items())
+            for i in range(0, len(listed), 20_000):
+                yield record(*zip(*listed[i:i + 20_000]))
+            counts.clear()
 
-        def record(words, kinds, n):
-            return pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), pa.array(kinds, pa.int32()), pa.array(n, pa.int64())], ["word", "kind", "n"])
+        def record(words, n):
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["word", "n"])
 
         for text, in rows_of(batches, "body"):
-            words = text.lower().split()
-            kind = kind_of(Counter(words))
-            counts[kind].update(words)
-            texts[kind] += 1
-            if sum(map(len, counts)) > 400_000:
+            counts.update(text.lower().split())
+            texts += 1
+            if len(counts) > 400_000:
                 yield from rows()
         yield from rows()
-        yield record([None] * KINDS, range(KINDS), texts)
-
-    by_kind = F.array(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(KINDS)))
-    return (docs.select(utf8().alias("body")).mapInArrow(run, "word binary, kind int, n long")
-            .groupBy("word").agg(F.sum("n").alias("n"), by_kind.alias("by_kind")))
+        yield record([None], [texts])
 
-
-def context_tree(words: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
-    """The tree of the spellings in ``word``, each counted once."""
-    def run(batches):
-        for batch in batches:
-            context, byte = coded(batch.column("word").to_pylist())
-            for d in range(DEPTH + 1):
-                keys, sums = np.unique((context & ((1 << 8 * d) - 1)) << 8 | byte, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), d, np.int32)), pa.array(keys >> 8),
-                                                  pa.array((keys & 255).astype(np.int32)), pa.array(sums)],
-                                                 ["depth", "context", "byte", "n"])
-
-    counts = written(words.select("word").mapInArrow(run, "depth int, context long, byte int, n long")
-                     .groupBy("depth", "context", "byte").agg(F.sum("n").alias("n")))
-    total = counts.filter("depth = 0").agg(F.sum("n")).first()[0] or 0
-    # Fewer than ``contexts`` contexts can hold this share of the bytes.
-    heavy = counts.groupBy("depth", "context").agg(F.sum("n").alias("all")).filter(F.col("all") * contexts >= total)
-    kept = counts.join(heavy, ["depth", "context"]).select("depth", "context", "byte", "n").toArrow()
-    return ContextTree(*(kept.column(c).to_numpy() for c in ("depth", "context", "byte", "n")))
+    return docs.select(utf8().alias("body")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
@@ -203,93 +135,82 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
 
     Tokens are the words that ASCII white space separates, with A-Z lower-cased, and the
     text's end. Returns ``doc_id, n_tokens, n_known`` (tokens seen in training),
-    ``train_tokens, base_score`` (add-one word frequencies) and ``score`` (the context tree).
-    Null and empty texts are their end alone; repeated rows count each; further columns are
-    ignored; an empty table gives no rows.
+    ``train_tokens, base_score`` (add-one word frequencies) and ``score`` (the context tree, over
+    all bytes of the text as it stands and its end). Null and empty texts are their end alone;
+    repeated rows count each; further columns are ignored; an empty table gives no rows.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     counts = written(word_counts(docs.filter(usable) if usable is not None else docs))
     words = counts.filter("word is not null")
-    texts = np.array((counts.filter("word is null").first() or [None, 0, [0] * KINDS])[2], float)
-    n, distinct, once, *sizes = words.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1),
-                                          *(F.sum(F.col("by_kind")[k]) for k in range(KINDS))).first()
-    total, distinct = int((n or 0) + texts.sum()), distinct + bool(texts.sum())
+    texts = (counts.filter("word is null").first() or [None, 0])[1]
+    n, distinct = words.agg(F.sum("n"), F.count(F.lit(1))).first()
+    total, distinct = (n or 0) + texts, distinct + bool(texts)
     floor = math.log10(total + distinct + 1)
-    novel = min(max(once / total, 1e-6), 0.5) if total else 1.0  # chance that a token is a new word
-    # What one occurrence adds to a word's chance: in texts of the same kind, and in any text.
-    sizes = np.array([size or 0 for size in sizes]) + texts
-    near = np.where(sizes > 0, (1 - novel) * (1 - OF_ALL) / np.maximum(sizes, 1), 0.0)
-    far = np.where(sizes > 0, OF_ALL, 1.0) * (1 - novel) / max(total, 1)
-    # A text's first cost names its kind, its last one ends it.
-    frame = np.log10((texts + 1) / (texts.sum() + KINDS)) + np.log10(
-        near * texts + far * texts.sum() if texts.sum() else np.full(KINDS, novel))
+    end = math.log10(texts + 1) - floor
     # No more than COMMON_WORDS words can be this frequent; the rest are looked up by a join.
     common = words.filter(F.col("n") * COMMON_WORDS >= total).toArrow()
-    frequent = {w: i for i, w in enumerate(common.column("word").to_pylist())}
-    seen = common.column("n").to_numpy().astype(float)
-    seen_by_kind = np.array(common.column("by_kind").to_pylist(), float).reshape(-1, KINDS).T.copy()
-    rare = words.filter(F.col("n") * COMMON_WORDS < total).withColumnRenamed("n", "seen")
-    shipped = docs.sparkSession.sparkContext.broadcast((context_tree(words), frequent, seen, seen_by_kind))
-    names = ["row", "word", "times", "kind", "spelling", "text"]
+    bases = dict(zip(common.column("word").to_pylist(), (np.log10(common.column("n").to_numpy() + 1.0) - floor).tolist()))
+    costs = written(byte_costs(written(byte_counts(docs, usable if usable is not None else F.lit(True)))))
+    often = (F.col("n") > 0) & (F.col("n") * COMMON_BYTES >= (costs.agg(F.sum("n")).first()[0] or 0))
+    known = costs.filter(often).select("key", "cost").toArrow()
+    order = np.argsort(known.column("key").to_numpy())
+    shipped = docs.sparkSession.sparkContext.broadcast(
+        (bases, known.column("key").to_numpy()[order], known.column("cost").to_numpy()[order]))
+    rare = words.filter(F.col("n") * COMMON_WORDS < total).select("word", F.col("n").alias("seen"), F.lit(None).cast("double").alias("cost"))
+    rare = rare.unionByName(costs.filter(~often).select(
+        F.unhex(F.hex(F.col("key") + F.lit(MARK))).alias("word"), F.lit(None).cast("long").alias("seen"), "cost"))
 
     def run(batches):
-        tree, frequent, seen, seen_by_kind = shipped.value
-        bases = np.log10(seen + 1) - floor
+        bases, names, costs = shipped.value
         row = TaskContext.get().partitionId() << 33
-        place: dict[bytes, int] = {}
-        listed, spellings, numbers = [], np.zeros(0), np.zeros(0, np.int64)
+
+        def record(rows, words, times, text):
+            return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), words, pa.array(times, pa.int64()), text],
+                                              ["row", "word", "times", "text"])
+
         for whole in batches:
+            text_type = pa.struct([("doc_id", whole.column("doc_id").type), ("tokens", pa.int64()), ("known", pa.int64()),
+                                   ("base", pa.float64()), ("score", pa.float64())])
             for start in range(0, whole.num_rows, 128):
                 batch = whole.slice(start, 128)
-                bags = [Counter(t.lower().split()) for t, in rows_of([batch], "body")]
-                if len(place) > 300_000:
-                    place, listed, spellings, numbers = {}, [], np.zeros(0), np.zeros(0, np.int64)
-                new = list(set().union(*bags).difference(place))
-                place.update(zip(new, range(len(listed), len(listed) + len(new))))
-                listed += new
-                spellings = np.concatenate((spellings, tree.word_costs(new) + math.log10(novel)))
-                numbers = np.concatenate((numbers, np.array([frequent.get(w, -1) for w in new], np.int64)))
-                rows, rare, rare_times = [], [], []
-                for bag in bags:
+                figures, rows_here, rows, words, times = [], [], [], [], []
+                for text, in rows_of([batch], "body"):
                     row += 1
-                    kind = kind_of(bag)
-                    at = np.fromiter(map(place.__getitem__, bag), np.int64, len(bag))
-                    times = np.fromiter(bag.values(), np.int64, len(bag))
-                    number = numbers[at]
-                    sure = number >= 0
-                    rare.append(at[~sure])
-                    rare_times.append(times[~sure])
-                    number, known = number[sure], times[sure]
-                    chance = near[kind] * seen_by_kind[kind][number] + far[kind] * seen[number] + 10 ** spellings[at[sure]]
-                    rows.append((row, kind, int(times.sum()) + 1, int(known.sum()) + bool(texts.sum()),
-                                 float(known @ bases[number]) + math.log10(texts.sum() + 1) - floor,
-                                 float(known @ np.log10(chance)) + float(frame[kind])))
-                r, kinds, *figures = map(np.array, zip(*rows))
-                sizes_, rare = [len(a) for a in rare], np.concatenate(rare)
-                text = pa.StructArray.from_arrays([batch.column("doc_id"), *map(pa.array, figures)],
-                                                  ["doc_id", "tokens", "known", "base", "score"])
-                # A text's own record joins no word: no word holds a space.
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate((r, np.repeat(r, sizes_)))),
-                    pa.array([*(b" %d" % i for i in r), *map(listed.__getitem__, rare.tolist())], pa.binary()),
-                    pa.array(np.concatenate((np.zeros(len(r), np.int64), *rare_times))),
-                    pa.array(np.concatenate((kinds, np.repeat(kinds, sizes_))).astype(np.int32)),
-                    pa.array(np.concatenate((np.zeros(len(r)), spellings[rare]))),
-                    pa.concat_arrays([text, pa.nulls(len(rare), text.type)])], names)
+                    tokens, seen, base, score = 1, int(texts > 0), end, 0.0
+                    for word, k in Counter(text.lower().split()).items():
+                        tokens += k
+                        if word in bases:
+                            seen += k
+                            base += k * bases[word]
+                        else:
+                            rows.append(row)
+                            words.append(word)
+                            times.append(k)
+                    for keys in coded(text):
+                        keys.sort()
+                        at = np.minimum(np.searchsorted(names, keys), max(len(names) - 1, 0))
+                        hit = names[at] == keys if len(names) else np.zeros(len(keys), bool)
+                        score += float(costs[at[hit]].sum())
+                        if not hit.all():
+                            others, k = np.unique(keys[~hit], return_counts=True)
+                            named = pa.FixedSizeBinaryArray.from_buffers(
+                                pa.binary(8), len(others), [None, pa.py_buffer((others + MARK).astype(">i8").tobytes())])
+                            yield record(np.full(len(k), row), named.cast(pa.binary()), k, pa.nulls(len(k), text_type))
+                    figures.append((tokens, seen, base, score))
+                    rows_here.append(row)
+                own = pa.StructArray.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*figures))],
+                                                 ["doc_id", "tokens", "known", "base", "score"])
+                # A text's own record joins nothing: no other key starts with a tab.
+                yield record(rows_here, pa.array([b"\t%d" % r for r in rows_here], pa.binary()), [0] * len(rows_here), own)
+                yield record(rows, pa.array(words, pa.binary()), times, pa.nulls(len(rows), own.type))
 
     parts = docs.select("doc_id", utf8().alias("body")).mapInArrow(
-        run, "row long, word binary, times long, kind int, spelling double, "
-             f"text struct<doc_id: {doc_type}, tokens: long, known: long, base: double, score: double>")
-    seen_there = F.coalesce("seen", F.lit(0))
-
-    def of_kind(values: np.ndarray) -> Column:
-        return F.array(*map(F.lit, values.tolist()))[F.col("kind")]
-
-    cost = F.when(seen_there > 0, F.log10(of_kind(near) * F.col("by_kind")[F.col("kind")] + of_kind(far) * seen_there
-                                          + F.pow(F.lit(10.0), "spelling"))).otherwise(F.col("spelling"))
+        run, f"row long, word binary, times long, text struct<doc_id: {doc_type}, tokens: long, known: long, base: double, score: double>")
+    is_word = F.col("text").isNull() & F.col("cost").isNull()
+    seen = F.coalesce("seen", F.lit(0))
     return parts.join(rare, "word", "left").groupBy("row").agg(
         F.max("text.doc_id").alias("doc_id"), F.sum("text.tokens").alias("n_tokens"),
-        F.sum(F.coalesce("text.known", F.when(seen_there > 0, F.col("times")).otherwise(0))).alias("n_known"),
+        F.sum(F.coalesce("text.known", F.when(is_word & (seen > 0), F.col("times")).otherwise(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.coalesce("text.base", F.col("times") * (F.log10(seen_there + 1) - F.lit(floor)))).alias("base_score"),
-        F.sum(F.coalesce("text.score", F.col("times") * cost)).alias("score")).drop("row")
+        F.sum(F.coalesce("text.base", F.when(is_word, F.col("times") * (F.log10(seen + 1) - F.lit(floor))).otherwise(0.0))).alias("base_score"),
+        F.sum(F.coalesce("text.score", F.col("times") * F.col("cost"), F.lit(0.0))).alias("score")).drop("row")
