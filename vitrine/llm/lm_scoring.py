@@ -3,8 +3,8 @@
 A text is coded byte by byte, its end included, and each byte as eight binary decisions. At every
 decision the Krichevsky-Trofimov estimates of all context lengths, from none to the six bytes
 before, are mixed with the weights that their own success on the training texts earns. Contexts
-run across words. The tree is a set of tables, one for each length, and holds every context of
-the corpus. Costs of the most frequent bytes in context are sent to every task; the others are
+run across words, and the tree holds every context of the corpus: its branches are built apart, and
+tables join them. Costs of the most frequent bytes in context are sent to every task; the others are
 looked up by a join.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.shared import rows_of, utf8, written
 
 DEPTH = 6
+SPLIT = 3  # the tree below each context of so many bytes is built by one task
 COMMON_BYTES = 1_000_000  # most bytes in context whose costs are sent to every task
 COMMON_WORDS = 200_000  # most words whose counts are sent to every task
 EDGE = b"\xff"  # stands before and after a text and never occurs in UTF-8
@@ -65,43 +66,106 @@ def byte_counts(docs: DataFrame, usable: Column) -> DataFrame:
             .mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def _log_gamma(x: str) -> str:
-    """SQL for the logarithm of gamma(x), by Stirling's series seven steps further up."""
-    y, steps = f"({x} + 7)", " * ".join(f"({x} + {k})" for k in range(7))
-    return (f"(({y} - 0.5D) * ln({y}) - {y} + {0.5 * math.log(2 * math.pi)}D + 1 / (12 * {y}) "
-            f"- 1 / (360 * {y} * {y} * {y}) - ln({steps}))")
+def _log_gamma(x, log):
+    """Logarithm of gamma(x), by Stirling's series seven steps further up."""
+    y, steps = x + 7.0, x
+    for k in range(1, 7):
+        steps = steps * (x + float(k))
+    return (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1.0 / (y * 12.0) - 1.0 / (y * y * y * 360.0) - log(steps)
 
 
-# Log of the Krichevsky-Trofimov probability of a sequence with these counts.
-ESTIMATE = (f"{_log_gamma('(zeros + 0.5D)')} + {_log_gamma('(ones + 0.5D)')} - {math.log(math.pi)}D "
-            f"- {_log_gamma('(zeros + ones + 1D)')}")
+def estimate(zeros, ones, log=np.log):
+    """Log of the Krichevsky-Trofimov probability of a sequence with these counts (arrays, or
+    columns with Spark's ``log``)."""
+    return _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - math.log(math.pi) - _log_gamma(zeros + ones + 1.0, log)
 
 
-def byte_costs(counts: DataFrame) -> DataFrame:
-    """``key, n, cost``: the log10 probability of every byte in context under the weighted tree.
+def branches(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+    """The tree below contexts of ``SPLIT`` bytes: each key's eight nodes and bits, and from the
+    longest contexts up ``nodes, zeros, ones, whole, weight`` and the place of each longer node's parent.
 
     A node is a context with one of the 255 decisions of a byte in its lowest eight bits.
     """
-    decisions = counts.withColumn("level", F.explode(F.array(*map(F.lit, range(8))))).selectExpr(
-        "key", "n", "((key - (key & 255)) | shiftleft(1, level) | shiftright(key & 255, 8 - level)) AS node",
-        "shiftright(key & 255, 7 - level) & 1 AS bit")
+    level, byte = np.arange(8), (keys & 255)[:, None]
+    bit = byte >> 7 - level & 1
+    nodes, place = np.unique((keys[:, None] - byte) | 1 << level | byte >> 8 - level, return_inverse=True)
+    place = place.reshape(bit.shape)
+    ones = np.bincount(place.ravel(), (n[:, None] * bit).ravel(), len(nodes))
+    zeros = np.bincount(place.ravel(), (n[:, None] * (1 - bit)).ravel(), len(nodes))
+    whole = estimate(zeros, ones)
+    levels = [(nodes, zeros, ones, whole, np.ones(len(nodes)), None)]
+    for d in range(DEPTH - 1, SPLIT - 1, -1):
+        nodes, at = np.unique(nodes & (1 << 8 * (d + 1)) - 1, return_inverse=True)
+        zeros, ones, split = (np.bincount(at, x, len(nodes)) for x in (zeros, ones, whole))
+        alone = estimate(zeros, ones)
+        whole = np.logaddexp(alone, split) - math.log(2)
+        levels.append((nodes, zeros, ones, whole, np.exp(alone - math.log(2) - whole), at))
+    return place, bit, levels
+
+
+def by_branch(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of one context of ``SPLIT`` bytes side by side in one task."""
+    branch = F.expr(f"key & {(1 << 8 * (SPLIT + 1)) - 256}L")
+    return rows.repartition(branch).sortWithinPartitions(branch)
+
+
+def whole_branches(batches: Iterator) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted batches, many rows at once, no branch cut in two."""
+    held, size, limit = [], 0, 200_000
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        size += batch.num_rows
+        if size >= limit:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            branch = columns[0] & (1 << 8 * (SPLIT + 1)) - 256
+            cut = int(np.searchsorted(branch, branch[-1]))
+            if cut:
+                yield [c[:cut] for c in columns]
+            held, size = [[c[cut:] for c in columns]], size - cut
+            limit = max(200_000, 2 * size)
+    if size:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def byte_costs(counts: DataFrame) -> DataFrame:
+    """``key, n, cost``: the log10 probability of every byte in context under the weighted tree."""
+    def up(batches):
+        for keys, n in whole_branches(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in branches(keys, n)[2][-1][:5]],
+                                             ["node", "zeros", "ones", "whole", "weight"])
+
     # From the longest contexts up: how well each does alone, and split further.
-    deepest = decisions.groupBy("node").agg(F.expr("sum(n * (1 - bit)) AS zeros"), F.expr("sum(n * bit) AS ones"))
-    levels = [written(deepest.selectExpr("*", f"{ESTIMATE} AS whole", "1D AS weight"))]
-    for d in range(DEPTH - 1, -1, -1):
+    levels = [written(by_branch(counts.select("key", "n")).mapInArrow(
+        up, "node long, zeros double, ones double, whole double, weight double"))]
+    for d in range(SPLIT - 1, -1, -1):
         both = levels[0].groupBy(F.expr(f"node & {(1 << 8 * (d + 1)) - 1}L").alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("whole").alias("split"))
-        both = both.selectExpr("*", f"{ESTIMATE} AS alone").selectExpr(
+        both = both.withColumn("alone", estimate(F.col("zeros"), F.col("ones"), F.log)).selectExpr(
             "*", f"greatest(alone, split) + log1p(exp(-abs(alone - split))) - {math.log(2)}D AS whole")
         levels.insert(0, written(both.selectExpr("node", "zeros", "ones", "whole", f"exp(alone - whole - {math.log(2)}D) AS weight")))
     # Back down: what all shorter contexts contribute, and the weight left for longer ones.
     one = "(ones + 0.5D) / (zeros + ones + 1D)"
     shorter = levels[0].selectExpr("node AS parent", f"weight * {one} AS mixed", "1 - weight AS left_over")
-    for d in range(1, DEPTH + 1):
-        shorter = levels[d].withColumn("parent", F.expr(f"node & {(1 << 8 * d) - 1}L")).join(shorter, "parent").selectExpr(
-            "node AS parent", f"mixed + left_over * weight * {one} AS mixed", "left_over * (1 - weight) AS left_over")
-    return decisions.join(shorter.withColumnRenamed("parent", "node"), "node").groupBy("key").agg(
-        F.max("n").alias("n"), F.expr("sum(log10(if(bit = 1, mixed, 1 - mixed))) AS cost"))
+    for d in range(1, SPLIT + 1):
+        here = levels[d].withColumn("parent", F.expr(f"node & {(1 << 8 * d) - 1}L")).join(shorter, "parent")
+        shorter = here.selectExpr("node AS parent", f"mixed + left_over * weight * {one} AS mixed", "left_over * (1 - weight) AS left_over")
+
+    def down(batches):
+        for keys, n, mixed, left, is_key in whole_branches(batches):
+            given = np.flatnonzero(~is_key)
+            given = given[np.argsort(keys[given])]
+            keys, n, mixed, left = keys[is_key], n[is_key], mixed[given], left[given]
+            place, bit, levels = branches(keys, n)
+            for (*_, at), (_, zeros, ones, _, weight, _) in zip(levels[:0:-1], levels[-2::-1]):
+                mixed, left = mixed[at], left[at]
+                mixed, left = mixed + left * weight * (ones + 0.5) / (zeros + ones + 1), left * (1 - weight)
+            p = mixed[place]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(np.log10(np.where(bit, p, 1 - p)).sum(axis=1))],
+                                             ["key", "n", "cost"])
+
+    rows = counts.selectExpr("key", "n", "0D AS mixed", "0D AS left_over", "true AS is_key").unionByName(
+        shorter.selectExpr("parent AS key", "0L AS n", "mixed", "left_over", "false AS is_key"))
+    return by_branch(rows).mapInArrow(down, "key long, n long, cost double")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
