@@ -24,7 +24,7 @@ from vitrine.llm.shared import rows_of, utf8, written
 
 DEPTH = 6
 SPLIT = 3  # the tree below each context of so many bytes is built by one task
-COMMON_BYTES = 1_000_000  # most bytes in context whose costs are sent to every task
+COMMON_BYTES = 3_000_000  # most bytes in context whose costs are sent to every task
 COMMON_WORDS = 200_000  # most words whose counts are sent to every task
 EDGE = b"\xff"  # stands before and after a text and never occurs in UTF-8
 PIECE = 1 << 20  # bytes of a long text that are coded at once
@@ -215,7 +215,10 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
     common = words.filter(F.col("n") * COMMON_WORDS >= total).toArrow()
     bases = dict(zip(common.column("word").to_pylist(), (np.log10(common.column("n").to_numpy() + 1.0) - floor).tolist()))
     costs = written(byte_costs(written(byte_counts(docs, usable if usable is not None else F.lit(True)))))
-    often = (F.col("n") > 0) & (F.col("n") * COMMON_BYTES >= (costs.agg(F.sum("n")).first()[0] or 0))
+    # The most frequent bytes in context, as many as may be sent.
+    times = costs.filter("n > 0").groupBy("n").agg(F.count(F.lit(1)).alias("keys")).orderBy(F.desc("n")).toArrow()
+    fitting = int((np.cumsum(times.column("keys").to_numpy()) <= COMMON_BYTES).sum())
+    often = F.col("n") >= (times.column("n")[fitting - 1].as_py() if fitting else (1 << 62))
     known = costs.filter(often).select("key", "cost").toArrow()
     order = np.argsort(known.column("key").to_numpy())
     shipped = docs.sparkSession.sparkContext.broadcast(
