@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (decontamination, exact_dedup, html_extraction, language, licenses, lm_scoring, near_dedup,
-                         packing, toxicity, url_filter)
+from vitrine.llm import (bpe, collocations, decontamination, exact_dedup, html_extraction, language, licenses, lm_scoring,
+                         near_dedup, packing, repetition, toxicity, url_filter)
 from vitrine.llm.shared import table
 
 
@@ -73,3 +73,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or in rearranged passages."""
     return decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of the tokens of every document, and the digest of what they decode to."""
+    coded = bpe.decode(bpe.encode(table(spark, data_dir, "documents")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in every document: their number, the one that repeats most often,
+    and digests of all runs and of the text without the repeats."""
+    most = F.aggregate("runs", F.expr("cast(null as struct<start: long, length: long, period: long>)"), lambda best, r: F.when(
+        best.isNull() | (r["length"].cast("decimal(19)") * best["period"] > best["length"].cast("decimal(19)") * r["period"]), r)
+        .otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return repetition.repetitions(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
