@@ -20,6 +20,7 @@ from vitrine.operators import abc as abc_ops
 from vitrine.operators import channels, customers, history, inventory, margin, quality, rollup, sales
 from vitrine.plans import exports, reports
 from vitrine.plans.runs import (
+    RETAIL_TABLES,
     clean_once,
     default_out_dir,
     lazy_frames,
@@ -28,11 +29,12 @@ from vitrine.plans.runs import (
     products_of,
     raw_order_lines,
     stock_of,
+    tables_signature,
     write_outputs,
 )
 from vitrine.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 from vitrine.sources import retail
-from vitrine.sources.storage import input_signature, read_committed, run_key
+from vitrine.sources.storage import run_key
 
 AS_OF = DEFAULT_AS_OF
 
@@ -42,14 +44,14 @@ AS_OF = DEFAULT_AS_OF
 def load_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the sales export into the shared folder, quarantining unusable order times;
     returns the cleaned lines (cancelled ones included)."""
-    path, _ = clean_once(spark, data_dir, out_dir or default_out_dir(spark))
-    return retail.read_clean_sales(spark, path)
+    folders, _ = clean_once(spark, data_dir, out_dir or default_out_dir(spark))
+    return retail.read_clean_sales(spark, folders)
 
 
 def order_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantined lines of the same cleaning run, raw values kept."""
-    path, _ = clean_once(spark, data_dir, out_dir or default_out_dir(spark))
-    return retail.read_quarantine(spark, path)
+    folders, _ = clean_once(spark, data_dir, out_dir or default_out_dir(spark))
+    return retail.read_quarantine(spark, folders)
 
 
 def valid_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,7 +443,7 @@ def export_pending_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
     s = lazy_sales(spark, data_dir)
     df = exports.pending_orders_export(sales.pending_orders(s))
     return _export(spark, df, exports.PENDING_HEADERS, "export_pending_orders",
-                   run_key(input_signature(s)), out_dir)
+                   run_key(tables_signature(spark, data_dir, "order_lines")), out_dir)
 
 
 def export_abc_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
@@ -450,7 +452,7 @@ def export_abc_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     f = lazy_frames(spark, data_dir, as_of)
     df = exports.abc_report_export(inventory.strategic_status(f.health()))
     return _export(spark, df, exports.ABC_HEADERS, "export_abc_report",
-                   run_key(as_of.isoformat(), input_signature(df)), out_dir)
+                   run_key(as_of.isoformat(), tables_signature(spark, data_dir, *RETAIL_TABLES)), out_dir)
 
 
 def export_replenishment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
@@ -460,7 +462,7 @@ def export_replenishment(spark: SparkSession, data_dir: str, as_of: datetime = A
     plan = inventory.replenishment_plan(_coverage(spark, data_dir, as_of)).select(*inventory.PLAN_COLUMNS)
     df = exports.replenishment_export(inventory.stock_display_name(plan, products))
     return _export(spark, df, exports.REPLENISHMENT_HEADERS, "export_replenishment",
-                   run_key(as_of.isoformat(), input_signature(df)), out_dir)
+                   run_key(as_of.isoformat(), tables_signature(spark, data_dir, *RETAIL_TABLES)), out_dir)
 
 
 def export_dead_stock(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
@@ -469,7 +471,7 @@ def export_dead_stock(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     f = lazy_frames(spark, data_dir, as_of)
     df = exports.dead_stock_export(inventory.top_dead_stock(inventory.dead_stock(f.health())))
     return _export(spark, df, exports.DEAD_STOCK_HEADERS, "export_dead_stock",
-                   run_key(as_of.isoformat(), input_signature(df)), out_dir)
+                   run_key(as_of.isoformat(), tables_signature(spark, data_dir, *RETAIL_TABLES)), out_dir)
 
 
 # Nightly refresh -----------------------------------------------------------------------------
@@ -502,9 +504,3 @@ def nightly_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetim
     with ThreadPoolExecutor(max_workers=4) as pool:
         counts = list(pool.map(lambda n: (n, spark.read.parquet(paths[n]).count()), REFRESH_OUTPUTS))
     return spark.createDataFrame(counts, "output string, rows bigint")
-
-
-def read_refresh_output(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One committed output of a refresh run folder (``<out_dir>/nightly_dashboard_refresh/<key>``)."""
-    return read_committed(spark, f"{base}/{name}")
-

@@ -13,12 +13,12 @@ from vitrine.operators.sales import valid_sales
 from vitrine.plans.reports import RetailFrames
 from vitrine.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 from vitrine.sources.retail import (
+    clean_new_files,
     clean_order_lines,
     load_products,
     load_stock,
     read_clean_sales,
     read_raw_order_lines,
-    write_clean_order_lines,
 )
 from vitrine.sources.storage import input_signature, run_key, shared_root, write_once
 from vitrine.sources.tables import table_path
@@ -58,12 +58,18 @@ def lazy_frames(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
                               stock_of(spark, data_dir), as_of, settings)
 
 
-def clean_once(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
-    """Clean the sales export into the shared folder (skipped when already committed).
-    Returns the committed path and the run key of the cleaning."""
-    raw = raw_order_lines(spark, data_dir)
-    key = run_key("order_lines", input_signature(raw))
-    return write_clean_order_lines(raw, out_dir, key), key
+def clean_once(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[list[str], str]:
+    """Clean the files of the sales export that no earlier run has cleaned. Returns the folders
+    that hold all cleaned lines, and the key of the export as it is now."""
+    return clean_new_files(spark, table_path(data_dir, "order_lines"), out_dir)
+
+
+def tables_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """The state of the files behind the named tables, for run keys."""
+    return input_signature(spark, *[table_path(data_dir, n) for n in names])
+
+
+RETAIL_TABLES = ("order_lines", "product_catalog", "stock_levels")
 
 
 def persisted_frames(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime = DEFAULT_AS_OF,
@@ -71,10 +77,10 @@ def persisted_frames(spark: SparkSession, data_dir: str, out_dir: str, as_of: da
     """Report inputs for a multi-output run: the sales export is cleaned once and the
     per-SKU facts are written once, so every output reads them instead of recomputing
     the lineage. Returns the frames and the run key."""
-    clean_path, clean_key = clean_once(spark, data_dir, out_dir)
-    sales = valid_sales(read_clean_sales(spark, clean_path, with_month=True))
+    folders, clean_key = clean_once(spark, data_dir, out_dir)
+    sales = valid_sales(read_clean_sales(spark, folders, with_month=True))
     products, stock = products_of(spark, data_dir), stock_of(spark, data_dir)
-    key = run_key(clean_key, as_of.isoformat(), repr(settings), input_signature(products, stock))
+    key = run_key(clean_key, as_of.isoformat(), repr(settings), tables_signature(spark, data_dir, *RETAIL_TABLES[1:]))
     facts_path = write_once(sku_facts(sales, as_of, settings.short_days, settings.long_days),
                             f"{out_dir}/sku_facts/{key}")
     facts = spark.read.parquet(facts_path)

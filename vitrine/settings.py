@@ -14,14 +14,16 @@ DEFAULT_AS_OF = datetime(2026, 7, 1, 0, 0, 0)
 # Same instant for the shop tables, which store UTC instants.
 DEFAULT_AS_OF_UTC = datetime(2026, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
 
+# Raise it with every change to how figures are computed: written results of older rules are then
+# computed anew instead of being found.
+RULES_VERSION = 3
+
 # Order status words as they appear in the sales export (lower-cased).
-STATUS_PAID = "pago"
 STATUS_OPEN = "em aberto"
 STATUS_LATE = "atrasado"
 STATUS_CANCELLED = "cancelado"
 
 # Labels shown on the dashboard for the codes the operators emit.
-CUSTOMER_TYPE_LABELS = {"new": "Novos Clientes", "returning": "Recorrentes"}
 REORDER_LABELS = {"buy": "COMPRAR 🚨", "ok": "OK"}
 STRATEGIC_LABELS = {
     "stockout": "🚨 Ruptura",

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrine.functions import parse_decimal_text, parse_wallclock
 from vitrine.operators.sales import MONTH_PARTITION
 from vitrine.sources import schemas
-from vitrine.sources.storage import (
-    committed_attempt,
-    input_signature,
-    path_exists,
-    run_key,
-    write_once,
-)
+from vitrine.sources.storage import data_files, file_summary, is_committed, list_subfolders, run_key
 from vitrine.sources.tables import read_declared
 
 SALES_COLUMNS = [f.name for f in schemas.SALES.fields]
@@ -25,7 +20,7 @@ RAW_COLUMNS = [f.name for f in schemas.RAW_ORDER_LINES.fields]
 CONVERTED = ("created_at", "total", "qty", "status")
 
 
-def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_order_lines(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """The sales export as text, with a declared schema; fails if a business column is missing."""
     return read_declared(spark, path, schemas.RAW_ORDER_LINES, schemas.ORDER_LINES_REQUIRED, fmt)
 
@@ -65,45 +60,79 @@ def quarantined_order_lines(raw: DataFrame) -> DataFrame:
     return tagged.select(*[F.col(f"raw_{c}").alias(c) if c in CONVERTED else F.col(c) for c in RAW_COLUMNS])
 
 
-# Partitioning of a written cleaning run: by kind, then by month of the order time, so
-# that trailing-period jobs prune old months (see ``vitrine.operators.sales.recent``).
+# Partitioning of written cleaned lines: by kind, then by month of the order time, so that
+# trailing-period jobs prune old months (see ``vitrine.operators.sales.recent``).
 CLEAN_PARTITIONS = ["kind", MONTH_PARTITION]
+_WRITTEN = StructType([StructField("batch", StringType()), StructField("kind", StringType()),
+                       StructField(MONTH_PARTITION, StringType())])
 
 
-def write_clean_order_lines(raw: DataFrame, out_dir: str, key: str | None = None) -> str:
-    """Write cleaned and quarantined lines in one pass over the export.
+def clean_new_files(spark: SparkSession, path: str, out_dir: str) -> tuple[list[str], str]:
+    """Clean what is new in the export at ``path``; returns the folders that together hold its
+    cleaned and quarantined lines, and a key of its present files.
 
-    Both land in one dataset partitioned by ``kind``, so the export is read once
-    and each side is later read with partition pruning. Returns the committed path;
-    a rerun with the same key reuses it.
+    Each run writes the lines of the files that no earlier run has cleaned as one batch, then
+    the list of those files. That list makes the batch count, so a stopped run leaves nothing
+    behind. A batch with a file that has since been replaced or removed counts no longer; its
+    other files are cleaned again.
     """
-    key = key or run_key("order_lines", input_signature(raw))
-    return write_once(tag_order_lines(raw), f"{out_dir}/order_lines_clean/{key}", partition_by=CLEAN_PARTITIONS)
-
-
-def read_clean_sales(spark: SparkSession, path: str, with_month: bool = False) -> DataFrame:
-    """The cleaned sales lines of a committed cleaning run (empty when no line was usable).
+    base = f"{out_dir}/order_lines_clean/{run_key(path)}"
+    present = data_files(spark, path)
+    batches, new = _valid_batches(spark, base, present), present
+    if batches:
+        cleaned = _file_lists(spark, base, batches)
+        new = present.join(cleaned, ["file", "length", "changed"], "left_anti")
+    names = [r["file"] for r in new.select("file").collect()]
+    if names:
+        batch = uuid.uuid4().hex
+        lines = tag_order_lines(read_raw_order_lines(spark, names))
+        # Spread by what decides the folder, in tasks of even size: the number of files follows
+        # the data, not the number of tasks times the number of months.
+        (lines.hint("rebalance", *[F.col(c) for c in CLEAN_PARTITIONS]).write.partitionBy(*CLEAN_PARTITIONS)
+         .parquet(f"{base}/lines/batch={batch}"))
+        new.write.parquet(f"{base}/files/batch={batch}")
+        batches.append(batch)
+    return [f"{base}/lines/batch={b}" for b in sorted(batches)], run_key(base, file_summary(present))
+
+
+def _file_lists(spark: SparkSession, base: str, batches: list[str]) -> DataFrame:
+    schema = "file string, length long, changed timestamp, batch string"
+    return spark.read.schema(schema).option("basePath", f"{base}/files").parquet(*[f"{base}/files/batch={b}" for b in batches])
+
+
+def _valid_batches(spark: SparkSession, base: str, present: DataFrame) -> list[str]:
+    """Committed batches whose files are all present and unchanged. Where runs at the same time
+    have cleaned the same file, the first batch by name keeps it and the others do not count."""
+    names = [f.removeprefix("batch=") for f in list_subfolders(spark, f"{base}/files") if is_committed(spark, f"{base}/files/{f}")]
+    if not names:
+        return []
+    lists, key = _file_lists(spark, base, names), ["file", "length", "changed"]
+    owners = lists.groupBy(*key).agg(F.min("batch").alias("owner")).join(present, key, "left_semi")
+    checked = lists.join(owners, key, "left").groupBy("batch").agg(F.bool_and(F.col("batch").eqNullSafe(F.col("owner"))).alias("valid"))
+    return sorted(r["batch"] for r in checked.filter("valid").collect())
+
+
+def _written_lines(spark: SparkSession, folders: list[str], kind: str) -> DataFrame:
+    declared = tag_order_lines(spark.createDataFrame([], schemas.RAW_ORDER_LINES)).schema
+    schema = StructType([f for f in declared if f.name not in CLEAN_PARTITIONS] + _WRITTEN.fields)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    base = folders[0].rpartition("/")[0]
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).where(F.col("kind") == kind)
+
+
+def read_clean_sales(spark: SparkSession, folders: list[str], with_month: bool = False) -> DataFrame:
+    """The cleaned sales lines in ``folders`` (see :func:`clean_new_files`).
 
     With ``with_month`` the ``sale_month`` partition column is kept, which lets the
     trailing-period operators prune old months."""
-    schema = StructType(schemas.SALES.fields + [StructField(MONTH_PARTITION, StringType())])
-    if not path_exists(spark, f"{path}/kind=clean"):
-        df = spark.createDataFrame([], schema)
-    else:
-        df = spark.read.schema(schema).parquet(f"{path}/kind=clean")
-    return df if with_month else df.select(*SALES_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined lines of a committed cleaning run, raw values kept."""
-    if not path_exists(spark, f"{path}/kind=quarantine"):
-        return spark.createDataFrame([], schemas.RAW_ORDER_LINES)
-    df = spark.read.parquet(f"{path}/kind=quarantine")
-    return df.select(*[F.col(f"raw_{c}").alias(c) if c in CONVERTED else F.col(c) for c in RAW_COLUMNS])
+    return _written_lines(spark, folders, "clean").select(*SALES_COLUMNS, *([MONTH_PARTITION] if with_month else []))
 
 
-def committed_clean_path(spark: SparkSession, out_dir: str, key: str) -> str | None:
-    return committed_attempt(spark, f"{out_dir}/order_lines_clean/{key}")
+def read_quarantine(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The quarantined lines in ``folders``, raw values kept."""
+    return _written_lines(spark, folders, "quarantine").select(
+        *[F.col(f"raw_{c}").alias(c) if c in CONVERTED else F.col(c) for c in RAW_COLUMNS])
 
 
 def load_products(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -136,6 +165,6 @@ def key_violations(products: DataFrame, stock: DataFrame) -> DataFrame:
 
 __all__ = [
     "read_raw_order_lines", "tag_order_lines", "clean_order_lines", "quarantined_order_lines",
-    "write_clean_order_lines", "read_clean_sales", "read_quarantine", "load_products",
-    "load_stock", "key_violations", "committed_clean_path",
+    "clean_new_files", "read_clean_sales", "read_quarantine", "load_products",
+    "load_stock", "key_violations",
 ]

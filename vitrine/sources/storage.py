@@ -16,6 +16,9 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine import settings
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -31,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root and sc.getCheckpointDir():
         root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]  # without the session's own folder
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("No shared folder configured: set spark.checkpoint.dir to a folder every "
                                "executor can reach (HDFS, S3, ...).")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
@@ -68,9 +71,10 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def run_key(*parts: object) -> str:
-    """A short stable key for a run, from its parameters and input files."""
+    """A short stable key for a run, from its parameters and input files and from the version of
+    the business rules, so that changed rules never find the figures of the old ones."""
     h = hashlib.sha1()
-    for p in parts:
+    for p in (settings.RULES_VERSION, *parts):
         if isinstance(p, (list, tuple, set, frozenset)):
             p = "|".join(sorted(map(str, p)))
         h.update(str(p).encode("utf-8"))
@@ -78,18 +82,29 @@ def run_key(*parts: object) -> str:
     return h.hexdigest()[:16]
 
 
-def input_signature(*dfs: DataFrame) -> list[str]:
-    """Name, length and modification time of every file behind the given DataFrames, for use
-    in a run key: a file replaced under its old name counts as new input."""
-    found: set[str] = set()
-    for df in dfs:
-        jvm = df.sparkSession.sparkContext._jvm
-        conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-        for name in df.inputFiles():
-            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
-            status = path.getFileSystem(conf).getFileStatus(path)
-            found.add(f"{name} {status.getLen()} {status.getModificationTime()}")
-    return sorted(found)
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file, length, changed`` of every file at or below ``paths``, as listed now. Spark lists the
+    folders and its tasks hand out the entries; no file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return found.select(F.col("path").alias("file"), F.col("_metadata.file_size").alias("length"),
+                        F.col("_metadata.file_modification_time").alias("changed"))
+
+
+def file_summary(files: DataFrame) -> str:
+    """One value for a list of files, whatever its order."""
+    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+
+
+def input_signature(spark: SparkSession, *paths: str) -> str:
+    """A summary of the names, lengths and times of all files at ``paths``, for use in a run key:
+    a file replaced under its old name counts as new input."""
+    return file_summary(data_files(spark, *paths))
+
+
+def frame_signature(*frames: DataFrame) -> list[str]:
+    """The same for the files that DataFrames read directly, without joins or sums in between."""
+    parts = ("file_path", "file_size", "file_modification_time")
+    return [file_summary(df.select(*[F.col(f"_metadata.{p}").alias(p) for p in parts]).distinct()) for df in frames]
 
 
 def committed_attempt(spark: SparkSession, base: str) -> str | None:

@@ -20,7 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_declared(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     required: Iterable[str],
     fmt: str = "parquet",
@@ -38,7 +38,7 @@ def read_declared(
     stored = spark.read.format(fmt).options(**opts).load(path).columns
     missing = [c for c in required if c not in stored]
     if missing:
-        raise MissingColumnsError(f"{path} lacks required column(s): {', '.join(missing)}")
+        raise MissingColumnsError(f"{path if isinstance(path, str) else path[0]} lacks required column(s): {', '.join(missing)}")
     present = StructType([f for f in schema.fields if f.name in stored])
     df = spark.read.format(fmt).options(**opts).schema(present).load(path)
     return df.select(*[
