@@ -1,6 +1,7 @@
 """What happens after a first run: replaced and late files, repeated appends, exact sums.
 All rows are made up for the tests."""
 
+import glob
 import os
 import shutil
 import time
@@ -8,6 +9,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 from tests.tables import line, make_tables
+from vitrine import settings
 from vitrine.plans import retail_jobs, shop_jobs
 from vitrine.streaming import jobs as stream_jobs
 
@@ -23,6 +25,42 @@ def test_replaced_export_is_cleaned_again(spark, out_dir):
     assert retail_jobs.export_pending_orders(spark, folder, out_dir=out_dir).count() == 0
 
 
+def test_only_new_files_are_cleaned(spark, out_dir):
+    folder = make_tables(spark, streamed=("order_lines",))
+
+    def arrive(name, *times):
+        source = make_tables(spark, order_lines=[line(t) for t in times])
+        shutil.copy(f"{source}/order_lines.parquet", f"{folder}/order_lines.parquet/{name}.parquet")
+
+    def written():
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{out_dir}/order_lines_clean/*/lines/*/*/*/*.parquet")}
+
+    def lines(out):
+        clean, bad = retail_jobs.load_order_lines(spark, folder, out), retail_jobs.order_lines_quarantine(spark, folder, out)
+        return sorted(str(r.created_at) for r in clean.collect()) + sorted(r.created_at for r in bad.collect())
+
+    arrive("a", "2026-05-01 10:00:00", "bad")
+    arrive("b", "2026-06-01 10:00:00")
+    assert len(lines(out_dir)) == 3
+    before = written()
+    arrive("c", "2026-06-02 10:00:00", "worse")
+    assert lines(out_dir) == lines(f"{out_dir}/fresh") and len(lines(out_dir)) == 5
+    after = written()
+    assert before.items() <= after.items() and len(after) == len(before) + 2
+    assert lines(out_dir) and written() == after  # nothing new, nothing written
+    arrive("a", "2026-05-03 10:00:00")  # replaced: its old lines count no longer
+    os.remove(f"{folder}/order_lines.parquet/c.parquet")
+    assert lines(out_dir) == ["2026-05-03 10:00:00", "2026-06-01 10:00:00"]
+
+
+def test_changed_rules_compute_anew(spark, out_dir, monkeypatch):
+    folder = make_tables(spark, order_lines=[line("2026-06-01 10:00:00")])
+    first = retail_jobs.sales_report(spark, folder, out_dir=out_dir).inputFiles()
+    assert retail_jobs.sales_report(spark, folder, out_dir=out_dir).inputFiles() == first
+    monkeypatch.setattr(settings, "RULES_VERSION", -1)
+    assert retail_jobs.sales_report(spark, folder, out_dir=out_dir).inputFiles() != first
+
+
 def test_streams_read_files_that_are_dated_long_ago(spark, out_dir):
     folder = make_tables(spark, streamed=("order_lines",))
     assert stream_jobs.stream_order_lines_ingest(spark, folder, out_dir).count() == 0

@@ -2,9 +2,11 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from tests.tables import make_tables
 from vitrine.plans import shop_jobs
-from vitrine.sources.storage import path_exists
+from vitrine.plans.shop_state import VersionTaken, open_state
 
 UTC = timezone.utc
 AS_OF = datetime(2026, 7, 1, tzinfo=UTC)
@@ -85,7 +87,7 @@ def test_token_grants_take_latest_grant(spark, out_dir):
     assert rows == {1: datetime(2026, 6, 1, 1), 2: datetime(2026, 6, 1), 3: datetime(2026, 6, 1, 0, 2)}
 
 
-def test_purge_writes_both_tables_then_the_manifest(spark, out_dir):
+def test_purge_publishes_both_tables_together(spark, out_dir):
     t = datetime(2026, 6, 1, tzinfo=UTC)
     folder = make_tables(spark, shops=[shop(1), shop(2), shop(3)],
                          usage_log=[(1, 1, "login", t), (2, 2, "login", t), (3, 5, "x", t)],
@@ -94,9 +96,9 @@ def test_purge_writes_both_tables_then_the_manifest(spark, out_dir):
     assert left == [1, 3]
     from vitrine.sources.storage import list_subfolders
     key = list_subfolders(spark, f"{out_dir}/purge_shops")[0]
-    tables = shop_jobs.read_purged(spark, out_dir, key)
-    assert sorted(r.log_id for r in tables["usage_log"].collect()) == [1, 3]
-    assert path_exists(spark, f"{out_dir}/purge_shops/{key}/manifest")
+    state = open_state(spark, folder, f"{out_dir}/purge_shops/{key}")
+    assert sorted(r.log_id for r in state.logs.collect()) == [1, 3]
+    assert sorted(r.tenant_id for r in state.shops.collect()) == [1, 3]
 
 
 def test_recent_audit_log_and_append(spark, out_dir):
@@ -148,14 +150,13 @@ def test_audit_log_includes_committed_appends(spark, out_dir):
 
 
 def test_snapshot_jobs_chain(spark, out_dir):
-    from vitrine.sources.storage import written_folder
     t = datetime(2026, 6, 1, tzinfo=UTC)
     folder = make_tables(spark, shops=[shop(1, active=False, count=1), shop(2, count=1)],
                          shop_changes=[(1, 1, True, None, None, None), (2, 2, False, None, None, None)],
                          login_attempts=[(1, t, True), (2, t, True)])
-    changed = shop_jobs.apply_shop_changes(spark, folder, out_dir)
+    shop_jobs.apply_shop_changes(spark, folder, state_dir=out_dir)
     after = {r.tenant_id: r.login_count
-             for r in shop_jobs.login_rollup(spark, folder, out_dir, shops_path=written_folder(changed)).collect()}
+             for r in shop_jobs.login_rollup(spark, folder, state_dir=out_dir).collect()}
     # Shop 1 became active and counts its sign-in; shop 2 became inactive and does not.
     assert after == {1: 2, 2: 1}
 
@@ -196,9 +197,50 @@ def test_nightly_refresh_applies_every_step_to_what_the_one_before_left(spark, o
 
     from vitrine.sources.storage import list_subfolders
     base = f"{out_dir}/nightly_shop_refresh/{list_subfolders(spark, f'{out_dir}/nightly_shop_refresh')[0]}"
-    log = sorted((r.log_id, r.tenant_id) for r in shop_jobs.read_published(spark, base)["usage_log"].collect())
+    log = sorted((r.log_id, r.tenant_id) for r in open_state(spark, folder, base).logs.collect())
     assert log[0] == (1, 1) and all(i > 9 for i, _ in log[1:])
     # One edit of shop 1; registration, edit and first grant of shop 20.
     assert sorted(tenant for _, tenant in log[1:]) == [1, 20, 20, 20]
     again = shop_jobs.nightly_shop_refresh(spark, folder, out_dir=out_dir)
     assert again.count() == 3 and len(list_subfolders(spark, f"{out_dir}/nightly_shop_refresh")) == 1
+
+
+def test_nights_chain_through_the_current_version(spark, out_dir):
+    t, nights = datetime(2026, 6, 1, tzinfo=UTC), [datetime(2026, 6, 2, tzinfo=UTC), datetime(2026, 6, 3, tzinfo=UTC)]
+    first = make_tables(spark, shops=[shop(1), shop(2, user="free")], usage_log=[(1, 1, "login", t), (9, 2, "login", t)],
+                        shop_signups=[(20, "Nova", "nova", t), (21, "Outra", "free", t)], login_attempts=[(1, t, True)],
+                        shop_removals=[(2, t)])
+    second = make_tables(spark, shop_signups=[(22, "Outra", "free", t)], shop_changes=[(1, 20, None, True, None, None)])
+    for _ in range(2):  # a rerun applies nothing twice
+        shop_jobs.nightly_shop_refresh(spark, first, nights[0], state_dir=out_dir)
+    after_one = {r.log_id: r for r in shop_jobs.audit_log(spark, first, state_dir=out_dir).collect()}
+    left = {r.tenant_id: r for r in shop_jobs.nightly_shop_refresh(spark, second, nights[1], state_dir=out_dir).collect()}
+    after_two = shop_jobs.audit_log(spark, first, state_dir=out_dir).collect()
+    assert set(left) == {1, 20, 22} and left[1].login_count == shop(1)[-1] + 1
+    assert set(after_one.values()) <= set(after_two)
+    assert sorted((r.log_id, r.tenant_id) for r in after_two) == [(1, 1), (10, 20), (11, 20), (12, 22)]
+    assert {r.tenant_id for r in shop_jobs.recent_audit_log(spark, first, state_dir=out_dir).collect()} == {1, 20, 22}
+
+
+def test_a_version_is_published_once(spark, out_dir):
+    folder = make_tables(spark, shops=[shop(1)])
+    state = open_state(spark, folder, out_dir)
+    state.publish("a", "x")
+    with pytest.raises(VersionTaken):
+        state.publish("b", "y")
+    assert set(open_state(spark, folder, out_dir).done) == {"a"}
+
+
+def test_missed_nights_are_caught_up_in_order(spark, out_dir):
+    days = [datetime(2026, 6, 27 + i, 12, tzinfo=UTC) for i in range(4)]
+    folder = make_tables(
+        spark, shops=[shop(1), shop(2, user="free")], usage_log=[(5, 1, "login", days[0]), (90, 2, "login", days[0])],
+        shop_signups=[(20, "A", "free", days[0]), (21, "B", "free", days[2]), (22, "C", "c", days[0])],
+        shop_changes=[(1, 22, False, None, None, None)], token_grants=[(22, days[1], 60), (1, days[3], 60)],
+        shop_removals=[(2, days[0]), (22, days[3])])
+    found = shop_jobs.catch_up_shop_nights(spark, folder, out_dir=out_dir).collect()
+    # Shop 22 leaves on the last night with all of its entries; its ids are not given again.
+    assert sorted((r.log_id, r.tenant_id, r.action, r.ts.day) for r in found) == [
+        (5, 1, "login", 27), (93, 21, "Cadastro de cliente", 30), (94, 1, "Primeira autorização do ERP", 1)]
+    again = shop_jobs.catch_up_shop_nights(spark, folder, out_dir=out_dir)
+    assert sorted(again.inputFiles()) == sorted(shop_jobs.catch_up_shop_nights(spark, folder, out_dir=out_dir).inputFiles())

@@ -2,43 +2,37 @@
 ``shop_changes``, ``login_attempts``, ``token_grants``, ``shop_signups``,
 ``shop_removals``).
 
-Jobs that change shops write the next snapshot to a new folder below
-``out_dir`` (by default below ``spark.checkpoint.dir``); the input snapshot is
-never touched and stays readable. The snapshot folder is keyed by the input
-files and parameters, so a rerun with the same inputs finds the committed
-snapshot instead of writing another.
+Jobs that change shops or the audit trail take ``state_dir``, a folder with one current
+version of both tables (see :mod:`vitrine.plans.shop_state`): they start from it and publish
+the next one, so jobs and nights chain. Without it a job starts from the tables in
+``data_dir`` and its result stands alone. Either way nothing is changed in place, and a run
+with the same requests is applied once.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions import utc_literal
 from vitrine.operators import shops as ops
-from vitrine.operators.ranking import row_number_global
-from vitrine.plans.runs import default_out_dir
+from vitrine.plans.runs import default_out_dir, tables_signature
+from vitrine.plans.shop_state import ShopState, open_state
 from vitrine.settings import DEFAULT_AS_OF_UTC, DEFAULTS
 from vitrine.sources import shops as src
 from vitrine.sources.schemas import SHOPS, USAGE_LOG
-from vitrine.sources.storage import (
-    committed_attempt,
-    input_signature,
-    list_subfolders,
-    read_committed,
-    run_key,
-    write_once,
-)
+from vitrine.sources.storage import frame_signature, run_key
 from vitrine.sources.tables import table_path
 
 AS_OF = DEFAULT_AS_OF_UTC
 
 
-def _shops(spark: SparkSession, data_dir: str, shops_path: str | None = None) -> DataFrame:
-    """The shops snapshot: ``shops_path`` (a snapshot written by an earlier job) when given,
-    else the stored table in ``data_dir``."""
-    return src.load_shops(spark, shops_path or table_path(data_dir, "shops"))
+def _shops(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The shops: those of the current version in ``state_dir`` when given, else the stored table."""
+    return open_state(spark, data_dir, state_dir).shops if state_dir else src.load_shops(spark, table_path(data_dir, "shops"))
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +46,9 @@ def load_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shops(spark, data_dir)
 
 
-def list_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_shops(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """All shops by company name."""
-    return ops.list_shops(_shops(spark, data_dir))
+    return ops.list_shops(_shops(spark, data_dir, state_dir))
 
 
 def lookup_shops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,211 +63,221 @@ def search_shops(spark: SparkSession, data_dir: str, text: str = "moda") -> Data
 
 
 def token_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                 minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+                 minutes: int = DEFAULTS.token_minutes, state_dir: str | None = None) -> DataFrame:
     """State of each shop's ERP token: valid, expiring or missing."""
-    return ops.token_health(_shops(spark, data_dir), as_of, minutes)
+    return ops.token_health(_shops(spark, data_dir, state_dir), as_of, minutes)
 
 
 def tokens_due(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-               minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+               minutes: int = DEFAULTS.token_minutes, state_dir: str | None = None) -> DataFrame:
     """Shops whose token needs a refresh now."""
-    return ops.tokens_due(_shops(spark, data_dir), as_of, minutes)
+    return ops.tokens_due(_shops(spark, data_dir, state_dir), as_of, minutes)
 
 
 def shop_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                  minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+                  minutes: int = DEFAULTS.token_minutes, state_dir: str | None = None) -> DataFrame:
     """Counts of shops: all, active, inactive, valid token, other."""
-    return ops.shop_overview(_shops(spark, data_dir), as_of, minutes)
+    return ops.shop_overview(_shops(spark, data_dir, state_dir), as_of, minutes)
 
 
 def shop_roster(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                minutes: int = DEFAULTS.token_minutes) -> DataFrame:
+                minutes: int = DEFAULTS.token_minutes, state_dir: str | None = None) -> DataFrame:
     """Admin roster: shop, login, token badge, modules, logins, active flag."""
-    return ops.shop_roster(_shops(spark, data_dir), as_of, minutes)
+    return ops.shop_roster(_shops(spark, data_dir, state_dir), as_of, minutes)
 
 
-def shop_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_entitlements(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Report modules each active shop may open."""
-    return ops.shop_entitlements(_shops(spark, data_dir))
+    return ops.shop_entitlements(_shops(spark, data_dir, state_dir))
 
 
 def recent_audit_log(spark: SparkSession, data_dir: str, n: int = DEFAULTS.audit_n, tenant_id: int | None = None,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
     """The newest n audit entries of every shop id, or of one; appended entries included."""
-    logs = audit_log(spark, data_dir, out_dir)
+    logs = audit_log(spark, data_dir, out_dir, state_dir)
     return ops.recent_audit_log(logs if tenant_id is None else logs.where(F.col("tenant_id") == tenant_id), n)
 
 
-def _snapshot(df: DataFrame, out_dir: str, name: str, *key_parts: object) -> DataFrame:
-    spark = df.sparkSession
-    path = write_once(df, f"{out_dir}/{name}/{run_key(name, *key_parts)}")
-    return spark.read.parquet(path)
+def _requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return getattr(src, f"load_{name}")(spark, table_path(data_dir, name))
+
+
+def _state(spark: SparkSession, data_dir: str, out_dir: str | None, state_dir: str | None, job: str,
+           *tables: str) -> tuple[ShopState, str]:
+    """Where a job starts, and the key of its requests. Without a ``state_dir`` the state is the
+    job's own, named for the files of all its inputs."""
+    key = run_key(job, tables_signature(spark, data_dir, *tables))
+    own = f"{out_dir or default_out_dir(spark)}/{job}"
+    return open_state(spark, data_dir, state_dir or f"{own}/{run_key(key, tables_signature(spark, data_dir, 'shops', 'usage_log'))}"), key
+
+
+def _changed_shops(state: ShopState, key: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The shops after ``change``, published once; a rerun finds them."""
+    if key not in state.done:
+        path = state.write("shops", change(state.shops))
+        state = state.publish(key, path, shops_path=path)
+    return src.load_shops(state.spark, state.done[key])
 
 
 def register_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   shops_path: str | None = None) -> DataFrame:
-    """Validate the sign-ups and write the next shops snapshot with the accepted ones added
+                   state_dir: str | None = None) -> DataFrame:
+    """Validate the sign-ups and publish the shops with the accepted ones added
     (default settings). Returns one row per sign-up with ``accepted`` and ``reason``."""
-    out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir, shops_path)
-    signups = src.load_shop_signups(spark, table_path(data_dir, "shop_signups"))
-    key = input_signature(shops, signups)
-    checked = _snapshot(ops.register_shops(shops, signups), out, "shop_signup_checks", key)
-    accepted = checked.where(F.col("accepted"))
-    _snapshot(shops.unionByName(ops.new_shop_rows(accepted)), out, "shops_registered", key)
-    return checked.select("tenant_id", "username", "accepted", "reason")
+    state, key = _state(spark, data_dir, out_dir, state_dir, "register_shops", "shop_signups")
+    if key not in state.done:
+        checks = state.write("signup_checks", ops.register_shops(state.shops, _requests(spark, data_dir, "shop_signups")))
+        accepted = spark.read.parquet(checks).where(F.col("accepted"))
+        shops = state.write("shops", state.shops.unionByName(ops.new_shop_rows(accepted)))
+        state = state.publish(key, checks, shops_path=shops)
+    return spark.read.parquet(state.done[key]).select("tenant_id", "username", "accepted", "reason")
 
 
 def apply_shop_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       shops_path: str | None = None) -> DataFrame:
-    """Merge the change requests into the next shops snapshot and return it."""
-    out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir, shops_path)
-    changes = src.load_shop_changes(spark, table_path(data_dir, "shop_changes"))
-    return _snapshot(ops.apply_shop_changes(shops, changes), out, "shops_changed", input_signature(shops, changes))
+                       state_dir: str | None = None) -> DataFrame:
+    """Merge the change requests into the shops, publish and return them."""
+    state, key = _state(spark, data_dir, out_dir, state_dir, "apply_shop_changes", "shop_changes")
+    return _changed_shops(state, key, lambda shops: ops.apply_shop_changes(shops, _requests(spark, data_dir, "shop_changes")))
 
 
 def login_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 shops_path: str | None = None) -> DataFrame:
-    """Apply successful sign-ins to the counters; writes the next snapshot with every column."""
-    out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir, shops_path)
-    attempts = src.load_login_attempts(spark, table_path(data_dir, "login_attempts"))
-    snap = _snapshot(ops.login_rollup(shops, attempts), out, "shops_logins", input_signature(shops, attempts))
-    return snap.select("tenant_id", "is_active", "last_login", "login_count")
+                 state_dir: str | None = None) -> DataFrame:
+    """Apply successful sign-ins to the counters and publish the shops with every column."""
+    state, key = _state(spark, data_dir, out_dir, state_dir, "login_rollup", "login_attempts")
+    shops = _changed_shops(state, key, lambda s: ops.login_rollup(s, _requests(spark, data_dir, "login_attempts")))
+    return shops.select("tenant_id", "is_active", "last_login", "login_count")
 
 
 def apply_token_grants(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       shops_path: str | None = None) -> DataFrame:
-    """Set token expiries from the latest grants; writes the next snapshot with every column."""
-    out = out_dir or default_out_dir(spark)
-    shops = _shops(spark, data_dir, shops_path)
-    grants = src.load_token_grants(spark, table_path(data_dir, "token_grants"))
-    snap = _snapshot(ops.apply_token_grants(shops, grants), out, "shops_tokens", input_signature(shops, grants))
-    return snap.select("tenant_id", "token_expires_at")
+                       state_dir: str | None = None) -> DataFrame:
+    """Set token expiries from the latest grants and publish the shops with every column."""
+    state, key = _state(spark, data_dir, out_dir, state_dir, "apply_token_grants", "token_grants")
+    shops = _changed_shops(state, key, lambda s: ops.apply_token_grants(s, _requests(spark, data_dir, "token_grants")))
+    return shops.select("tenant_id", "token_expires_at")
+
+
+def _purged(state: ShopState, key: str, shops: DataFrame, removals: DataFrame, entries: str | None = None,
+            **changed) -> ShopState:
+    """Publish ``shops`` and the audit trail (with the new ``entries``) without the removed shops. The
+    trail is rewritten only where somebody is removed; else the entries are added beside it."""
+    paths = (*state.log_paths, entries) if entries else state.log_paths
+    if not removals.isEmpty():
+        shops, logs = ops.purge_shops(shops, src.load_usage_log(state.spark, list(paths)), removals)
+        paths = (state.write("usage_log", logs),)
+    path = state.write("shops", shops)
+    return state.publish(key, path, shops_path=path, log_paths=paths, **changed)
 
 
 def purge_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                shops_path: str | None = None) -> DataFrame:
-    """Delete the requested shops and all their audit entries.
-
-    Both next snapshots are written first; a small manifest naming them is written
-    last and is the commit point, so a reader that follows the manifest sees both
-    new tables or, before it exists, neither. Returns the remaining shops."""
-    out = out_dir or default_out_dir(spark)
-    shops, logs = _shops(spark, data_dir, shops_path), audit_log(spark, data_dir, out)
-    removals = src.load_shop_removals(spark, table_path(data_dir, "shop_removals"))
-    key = run_key("purge_shops", input_signature(shops, logs, removals))
-    next_shops, next_logs = ops.purge_shops(shops, logs, removals)
-    return _publish(next_shops, next_logs, f"{out}/purge_shops/{key}").select(
-        "tenant_id", "company_name", "username", "is_active")
-
-
-def _publish(shops: DataFrame, logs: DataFrame, base: str) -> DataFrame:
-    """Write both tables below ``base``, then the manifest that names them; returns the shops."""
-    spark = shops.sparkSession
-    paths = [("shops", write_once(shops, f"{base}/shops")), ("usage_log", write_once(logs, f"{base}/usage_log"))]
-    write_once(spark.createDataFrame(paths, "table string, path string").coalesce(1), f"{base}/manifest")
-    return spark.read.parquet(paths[0][1])
+                state_dir: str | None = None) -> DataFrame:
+    """Delete the requested shops and all their audit entries; both tables are published
+    together. Returns the remaining shops."""
+    state, key = _state(spark, data_dir, out_dir, state_dir, "purge_shops", "shop_removals")
+    if key not in state.done:
+        last = state.logs.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0] if state.last_log_id is None else state.last_log_id
+        state = _purged(state, key, state.shops, _requests(spark, data_dir, "shop_removals"), last_log_id=last)
+    return src.load_shops(spark, state.done[key]).select("tenant_id", "company_name", "username", "is_active")
 
 
-def read_published(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Both tables of a committed run below ``base``, or an error when it has not committed."""
-    rows = read_committed(spark, f"{base}/manifest").collect()
-    return {r["table"]: spark.read.parquet(r["path"]) for r in rows}
+NIGHTLY_REQUESTS = ("shop_signups", "shop_changes", "token_grants", "login_attempts", "shop_removals")
 
 
-def read_purged(spark: SparkSession, out_dir: str, key: str) -> dict[str, DataFrame]:
-    """Both tables of a committed purge, or an error when the purge has not committed."""
-    return read_published(spark, f"{out_dir}/purge_shops/{key}")
+def _night(state: ShopState, key: str, as_of: datetime, requests: dict[str, DataFrame]) -> ShopState:
+    """One night's requests applied to the current version and published as the next."""
+    if key in state.done:
+        return state
+    spark, changes, grants = state.spark, requests["shop_changes"], requests["token_grants"]
+    checked = spark.read.parquet(state.write("signup_checks", ops.register_shops(state.shops, requests["shop_signups"])))
+    accepted = checked.where(F.col("accepted"))
+    edited = ops.apply_shop_changes(state.shops.unionByName(ops.new_shop_rows(accepted)), changes)
+    first_grants = edited.where(F.col("token_expires_at").isNull()).join(grants, "tenant_id", "left_semi")
+    entries, last = state.numbered(ops.audit_entries(accepted, changes, edited, as_of, first_grants))
+    current = ops.login_rollup(ops.apply_token_grants(edited, grants), requests["login_attempts"])
+    return _purged(state, key, current, requests["shop_removals"], entries, last_log_id=last)
 
 
 def nightly_shop_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None,
-                         shops_path: str | None = None) -> DataFrame:
+                         state_dir: str | None = None) -> DataFrame:
     """Apply the night's sign-ups, edits, token grants, sign-ins and removals in this order, each
     to the shops left by the one before, and keep the audit trail in step. Returns the shops.
 
-    The next shops and the next audit trail are published together, as in :func:`purge_shops`;
-    the reason for each rejected sign-up is written beside them. Runs are recognised by their
-    inputs, so a rerun applies nothing twice."""
-    out = out_dir or default_out_dir(spark)
-    shops, logs = _shops(spark, data_dir, shops_path), audit_log(spark, data_dir, out)
-    signups = src.load_shop_signups(spark, table_path(data_dir, "shop_signups"))
-    changes = src.load_shop_changes(spark, table_path(data_dir, "shop_changes"))
-    grants = src.load_token_grants(spark, table_path(data_dir, "token_grants"))
-    attempts = src.load_login_attempts(spark, table_path(data_dir, "login_attempts"))
-    removals = src.load_shop_removals(spark, table_path(data_dir, "shop_removals"))
-    key = run_key(as_of.isoformat(), input_signature(shops, logs, signups, changes, grants, attempts, removals))
-    base = f"{out}/nightly_shop_refresh/{key}"
-
-    checked = spark.read.parquet(write_once(ops.register_shops(shops, signups), f"{base}/signup_checks"))
-    accepted = checked.where(F.col("accepted"))
-    edited = ops.apply_shop_changes(shops.unionByName(ops.new_shop_rows(accepted)), changes)
-    first_grants = edited.where(F.col("token_expires_at").isNull()).join(grants, "tenant_id", "left_semi")
-    entries = ops.audit_entries(accepted, changes, edited, as_of, first_grants)
-    current = ops.login_rollup(ops.apply_token_grants(edited, grants), attempts)
-    next_shops, next_logs = ops.purge_shops(current, logs.unionByName(_numbered(entries, logs)), removals)
-    return _publish(next_shops, next_logs, base)
+    Both tables are published together; the reason for each rejected sign-up is written beside
+    them. With a ``state_dir`` each night starts from what the night before left."""
+    state, key = _state(spark, data_dir, out_dir, state_dir, "nightly_shop_refresh", *NIGHTLY_REQUESTS)
+    key = run_key(key, as_of.isoformat())
+    requests = {name: _requests(spark, data_dir, name) for name in NIGHTLY_REQUESTS}
+    return src.load_shops(spark, _night(state, key, as_of, requests).done[key])
+
+
+def catch_up_shop_nights(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, nights: int = 3,
+                         out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+    """Run the nightly refresh for each of the last ``nights`` nights in turn; returns the audit trail.
+
+    A night handles the requests dated before its time that no earlier night has handled. Shop
+    changes carry no date and belong to the last night. A rerun after a stop goes on with the
+    first night that is not published."""
+    state, key = _state(spark, data_dir, out_dir, state_dir, "catch_up_shop_nights", *NIGHTLY_REQUESTS)
+    dated = {"shop_signups": "submitted_at", "token_grants": "granted_at", "login_attempts": "ts", "shop_removals": "requested_at"}
+    for night in range(nights - 1, -1, -1):
+        now = as_of - timedelta(days=night)
+        requests = {"shop_changes": _requests(spark, data_dir, "shop_changes").where(F.lit(night == 0))}
+        for name, column in dated.items():
+            rows = _requests(spark, data_dir, name).where(F.col(column) < utc_literal(now))
+            requests[name] = rows if night == nights - 1 else rows.where(F.col(column) >= utc_literal(now - timedelta(days=1)))
+        state = _night(state, run_key(key, as_of.isoformat(), nights, night), now, requests)
+    return state.logs
 
 
 def import_shop_dump(shops: DataFrame, logs: DataFrame, as_of: datetime = AS_OF, minutes: int = DEFAULTS.token_minutes,
-                     out_dir: str | None = None, zone: str = "America/Sao_Paulo") -> DataFrame:
+                     out_dir: str | None = None, zone: str = "America/Sao_Paulo", state_dir: str | None = None) -> DataFrame:
     """Bring in ``shops`` and the audit trail ``logs`` of a dump whose times carry no zone and are
     wall-clock times in ``zone``. Both tables are published together with correct instants and
     without any credential columns. Returns the shops with the state of their token."""
     spark = shops.sparkSession
-    base = f"{out_dir or default_out_dir(spark)}/import_shop_dump/{run_key(zone, input_signature(shops, logs))}"
-    imported = _publish(src.with_instants(shops, SHOPS, zone), src.with_instants(logs, USAGE_LOG, zone), base)
+    key = run_key(zone, *frame_signature(shops, logs))
+    state = open_state(spark, "", state_dir or f"{out_dir or default_out_dir(spark)}/import_shop_dump/{key}")
+    if key not in state.done:
+        paths = state.write("shops", src.with_instants(shops, SHOPS, zone)), state.write("usage_log", src.with_instants(logs, USAGE_LOG, zone))
+        state = state.publish(key, paths[0], shops_path=paths[0], log_paths=paths[1:], last_log_id=None)
+    imported = spark.read.parquet(state.done[key])
     columns = imported.columns
     after = columns.index("token_expires_at") + 1
     return imported.select(*columns[:after], ops.token_status(as_of, minutes).alias("token_status"), *columns[after:])
 
 
-def audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The audit trail as readers see it: the stored log plus every committed append."""
-    out = out_dir or default_out_dir(spark)
-    logs, folder = _logs(spark, data_dir), _appends_folder(data_dir, out)
-    appended = [p for p in (committed_attempt(spark, f"{folder}/{k}") for k in list_subfolders(spark, folder)) if p]
-    return logs.unionByName(spark.read.schema(logs.schema).parquet(*appended)) if appended else logs
+def _trail(spark: SparkSession, data_dir: str, out_dir: str | None, state_dir: str | None) -> ShopState:
+    """The state that holds the audit trail: the given one, else that of the stored log, kept in ``out_dir``."""
+    own = f"{out_dir or default_out_dir(spark)}/audit_log/{run_key(table_path(data_dir, 'usage_log'))}"
+    return open_state(spark, data_dir, state_dir or own)
 
 
-def _appends_folder(data_dir: str, out: str) -> str:
-    """Where the entries appended to one stored log are kept, apart from those of other logs."""
-    return f"{out}/usage_log_appends/{run_key(table_path(data_dir, 'usage_log'))}"
-
-
-def _numbered(entries: DataFrame, logs: DataFrame) -> DataFrame:
-    """``entries`` with ids after the largest one of ``logs``."""
-    last_id = logs.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
-    numbered = row_number_global(entries, [F.col(c) for c in ("tenant_id", "action", "ts")], "_n")
-    return numbered.crossJoin(F.broadcast(last_id)).select(
-        (F.col("_last") + F.col("_n")).cast("bigint").alias("log_id"), "tenant_id", "action", "ts")
+def audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+    """The audit trail as readers see it: the stored log plus every committed append."""
+    return _trail(spark, data_dir, out_dir, state_dir).logs
 
 
-def _append(spark: SparkSession, data_dir: str, out: str, entries: DataFrame, key: str) -> DataFrame:
-    """Write ``entries`` (``tenant_id, action, ts``) as their own files next to the existing log,
-    which is never rewritten, with ids after the largest one, earlier appends included. What
-    has the same key is appended once."""
-    appended = _numbered(entries, audit_log(spark, data_dir, out))
-    return spark.read.parquet(write_once(appended, f"{_appends_folder(data_dir, out)}/{key}"))
+def _append(state: ShopState, entries: DataFrame, key: str) -> DataFrame:
+    """Add ``entries`` (``tenant_id, action, ts``) as files beside the existing trail, which is never
+    rewritten. What has the same key is appended once."""
+    if key not in state.done:
+        path, last = state.numbered(entries)
+        state = state.publish(key, path, log_paths=(*state.log_paths, path), last_log_id=last)
+    return state.spark.read.parquet(state.done[key])
 
 
 def append_audit_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
-                     out_dir: str | None = None, shops_path: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
     """Record accepted registrations and edited shops in the audit trail.
 
     The new rows are keyed by the inputs, so a rerun after a stop appends nothing twice."""
-    shops, logs = _shops(spark, data_dir, shops_path), _logs(spark, data_dir)
-    signups = src.load_shop_signups(spark, table_path(data_dir, "shop_signups"))
-    changes = src.load_shop_changes(spark, table_path(data_dir, "shop_changes"))
-    accepted = ops.register_shops(shops, signups).where(F.col("accepted"))
-    entries = ops.audit_entries(accepted, changes, shops, as_of)
-    key = run_key("append_audit_log", as_of.isoformat(), input_signature(shops, logs, signups, changes))
-    return _append(spark, data_dir, out_dir or default_out_dir(spark), entries, key)
+    state, shops, changes = _trail(spark, data_dir, out_dir, state_dir), _shops(spark, data_dir, state_dir), _requests(spark, data_dir, "shop_changes")
+    accepted = ops.register_shops(shops, _requests(spark, data_dir, "shop_signups")).where(F.col("accepted"))
+    key = run_key("append_audit_log", as_of.isoformat(), tables_signature(spark, data_dir, "shop_signups", "shop_changes"))
+    return _append(state, ops.audit_entries(accepted, changes, shops, as_of), key)
 
 
-def record_actions(spark: SparkSession, data_dir: str, actions: DataFrame, out_dir: str | None = None) -> DataFrame:
+def record_actions(spark: SparkSession, data_dir: str, actions: DataFrame, out_dir: str | None = None,
+                   state_dir: str | None = None) -> DataFrame:
     """Append any ``actions`` (``tenant_id, action, ts``, read from files), such as a connection
     test or a first authorisation, to the audit trail; the same files are appended once."""
-    key = run_key("record_actions", input_signature(actions))
-    return _append(spark, data_dir, out_dir or default_out_dir(spark), actions.select("tenant_id", "action", "ts"), key)
+    key = run_key("record_actions", *frame_signature(actions))
+    return _append(_trail(spark, data_dir, out_dir, state_dir), actions.select("tenant_id", "action", "ts"), key)

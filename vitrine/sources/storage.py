@@ -66,6 +66,32 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly below ``path``, hidden ones left out."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears whole. False, and no change, if ``path`` exists already."""
+    fs, target = _fs(spark, path)
+    draft = _fs(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")[1]
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{SUCCESS_MARKER}")
 
@@ -145,15 +171,3 @@ def read_committed(spark: SparkSession, base: str, fmt: str = "parquet", schema=
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def written_folder(df: DataFrame) -> str:
-    """The folder a DataFrame read back from one written (unpartitioned) output comes from,
-    for handing a snapshot to the next job."""
-    files = df.inputFiles()
-    if not files:
-        raise ValueError("the DataFrame is not read from files")
-    folders = {f.rsplit("/", 1)[0] for f in files}
-    if len(folders) != 1:
-        raise ValueError(f"the DataFrame reads from {len(folders)} folders")
-    return folders.pop()
