@@ -12,7 +12,7 @@ D = Decimal
 
 
 def _csv_rows(folder: str) -> list[list[str]]:
-    files = glob.glob(f"{folder}/**/part-*.csv", recursive=True)
+    files = glob.glob(f"{folder}/*/attempt-*/*.csv")
     assert len(files) == 1, files
     with open(files[0], encoding="utf-8", newline="") as fh:
         return list(csv.reader(fh))
@@ -31,7 +31,7 @@ def test_pending_export_headers_and_order_survive_a_round_trip(spark, out_dir):
     assert written[0] == [h for _, h in exports.PENDING_HEADERS]
     assert [r[0] for r in written[1:]] == ["PED-9", "", "PED-2"]
     assert written[1][3] == "05/06/2026"
-    back = spark.read.option("header", "true").csv(glob.glob(f"{out_dir}/export_pending_orders/*/*")[0])
+    back = spark.read.option("header", "true").csv(glob.glob(f"{out_dir}/export_pending_orders/*/attempt-*")[0])
     assert back.columns == ["Nº Pedido", "Valor (R$)", "Status", "Data"]
 
 
@@ -51,6 +51,22 @@ def test_abc_and_dead_stock_exports(spark, out_dir):
     assert repl["S3"].produto == "Tres" and repl["S1"].produto == "Um" and repl["S1"].status == "OK"
 
 
+def test_a_large_export_is_sorted_by_many_tasks_into_one_file(spark, out_dir):
+    rows = spark.range(50_000).selectExpr("concat('S', lpad(id, 6, '0')) as sku", "pmod(hash(id), 1000) as v", "'a,\"b\"' as name")
+    ordered = exports.write_rows(rows.orderBy("v", "sku"), f"{out_dir}/rows")
+    assert "Coalesce 1" not in ordered._jdf.queryExecution().toString()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        folder = exports.write_single_csv(ordered, [("sku", "SKU"), ("v", "Área"), ("name", "Nome")], f"{out_dir}/export/x")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(f"{out_dir}/export/x/parts/*/part-*.csv")) > 1
+    assert exports.write_single_csv(ordered, [], f"{out_dir}/export/x") == folder
+    found = _csv_rows(f"{out_dir}/export")
+    assert found[0] == ["SKU", "Área", "Nome"] and len(found) == 50_001
+    assert found[1:] == sorted(found[1:], key=lambda r: (int(r[1]), r[0])) and found[1][2] == 'a,"b"'
+
+
 def test_write_once_ignores_abandoned_attempts(spark, out_dir):
     base = f"{out_dir}/table"
     # An attempt folder without the success marker, as a stopped job leaves it.

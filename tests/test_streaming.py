@@ -1,6 +1,8 @@
 """Streaming jobs: the final result equals the batch job, and a restart neither loses
 nor double-counts lines. Files arrive one after another in a made-up export folder."""
 
+import glob
+import os
 import shutil
 from datetime import datetime, timezone
 
@@ -44,6 +46,20 @@ def test_streams_match_batch_after_restart(spark, out_dir):
                          [tuple(r) for r in retail_jobs.load_order_lines(spark, folder, out_dir).collect()])
 
 
+def test_next_night_reads_only_new_files(spark, out_dir):
+    folder = make_tables(spark, streamed=("order_lines",))
+    days = [(f"2026-0{m}-{d:02d} {h}", str(m * d)) for m in (3, 5, 6) for d in (1, 2, 30) for h in ("07:59:59", "08:00:00", "23:00:00")]
+    _arrive(make_tables(spark, order_lines=[line(t, total=v, sku=v) for t, v in days]), folder, "order_lines", 1)
+    for as_of in (datetime(2026, 6, 30, 8), datetime(2026, 7, 1, 8), datetime(2026, 8, 4, 8)):
+        batch = retail_jobs.sku_rollup(spark, everything := folder if as_of.day == 30 else everything, as_of).collect()
+        streamed = stream_jobs.stream_sku_rollup(spark, folder, as_of, out_dir).collect()
+        assert_same_rows([tuple(r) for r in streamed], [tuple(r) for r in batch])
+        if as_of.day == 30:  # the files of the first night are gone; their sums stay
+            everything = make_tables(spark, order_lines=[line(t, total=v, sku=v) for t, v in days])
+            os.remove(f"{folder}/order_lines.parquet/part-001.parquet")
+    assert glob.glob(f"{out_dir}/streams/*/*/checkpoint/state/0/*/*.zip")  # kept on disk by RocksDB
+
+
 def test_login_stream_counts_copies_once_across_batches(spark, out_dir):
     t = datetime(2026, 6, 1, tzinfo=timezone.utc)
     shops = [(1, "Loja", "u1", None, True, True, False, False, None, 2)]

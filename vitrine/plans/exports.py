@@ -1,19 +1,20 @@
 """Spreadsheet exports with the dashboard's Portuguese headers.
 
 Each export is a frame with plain column names plus a header map; the file is
-written as one CSV with a header row. The rows are computed and sorted once, by
-all tasks, and written with their position; the one task that writes the CSV
-reads them back and only has to put the sorted runs in sequence.
+written as one CSV with a header row. The rows are computed and sorted by all
+tasks, which write ordered parts; no task handles all rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import display_date
 from vitrine.settings import REORDER_LABELS, STRATEGIC_LABELS
-from vitrine.sources.storage import write_once
+from vitrine.sources.storage import SUCCESS_MARKER, committed_attempt, join_files, publish_text, write_once
 
 # Column name -> file header of each export, in file order.
 PENDING_HEADERS = [("numero_pedido", "Nº Pedido"), ("valor_rs", "Valor (R$)"), ("status", "Status"),
@@ -75,6 +76,15 @@ def write_rows(df: DataFrame, base: str) -> DataFrame:
 
 
 def write_single_csv(df: DataFrame, headers: list[tuple[str, str]], base: str) -> str:
-    """Write ``df`` as one CSV file with the given header row below ``base``; returns the folder."""
-    out = df.select(*[F.col(name).alias(header) for name, header in headers]).coalesce(1)
-    return write_once(out, base, fmt="csv", options={"header": "true", "encoding": "UTF-8", "escape": '"'})
+    """Write the ordered ``df`` as one CSV file with the given header row below ``base``; returns the
+    folder. All tasks sort and write ordered parts; the file system then joins them."""
+    spark = df.sparkSession
+    done = committed_attempt(spark, base)
+    if done is not None:
+        return done
+    parts = write_once(df.select(*[name for name, _ in headers]), f"{base}/parts", fmt="csv",
+                       options={"header": "false", "encoding": "UTF-8", "escape": '"'})
+    target = f"{base}/attempt-{uuid.uuid4().hex}"
+    join_files(spark, ",".join(header for _, header in headers) + "\n", parts, f"{target}/export.csv")
+    publish_text(spark, f"{target}/{SUCCESS_MARKER}", "")
+    return target

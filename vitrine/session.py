@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (shop instants are UTC), ANSI
 # semantics, and adaptive execution to coalesce small shuffles, pick broadcast
-# joins from measured sizes and split skewed join partitions.
+# joins from measured sizes and split skewed join partitions. The running totals of streams
+# grow with the keys and live on disk (RocksDB), not in the executors' memory.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -14,6 +15,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

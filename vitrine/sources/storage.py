@@ -88,6 +88,28 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
+def join_files(spark: SparkSession, header: str, folder: str, target: str) -> None:
+    """One file from a header and the part files of ``folder``, in their order. A file system that
+    can join files (HDFS) does so without moving them; elsewhere they are copied in a stream."""
+    fs, path = _fs(spark, target)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    parts = [_fs(spark, f"{folder}/{name}")[1] for name in list_files(spark, folder)]
+    out = fs.create(path, False)
+    out.write(bytearray(header, "utf-8"))
+    if parts and fs.hasPathCapability(path, "fs.capability.paths.concat"):
+        out.close()
+        sources = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+        for i, part in enumerate(parts):
+            sources[i] = part
+        fs.concat(path, sources)
+        return
+    for part in parts:
+        stream = fs.open(part)
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+        stream.close()
+    out.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 

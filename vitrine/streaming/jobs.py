@@ -21,15 +21,14 @@ processing-time trigger for a continuously running job.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import shops as shop_ops
-from vitrine.operators.rollup import ROLLUP_COLUMNS
-from vitrine.operators.sales import MONEY_SUM, QTY_SUM, since, valid_sales
+from vitrine.operators.sales import MONEY_SUM, QTY_SUM, valid_sales
 from vitrine.plans.runs import default_out_dir
 from vitrine.settings import DEFAULT_AS_OF, DEFAULTS
 from vitrine.sources import schemas
@@ -174,26 +173,34 @@ def stream_channel_daily_revenue(spark: SparkSession, data_dir: str, out_dir: st
 
 def stream_sku_rollup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
                       out_dir: str | None = None) -> DataFrame:
-    """The per-SKU sales summary kept current as lines arrive."""
-    base = _stream_dir(spark, out_dir, f"sku_rollup_{as_of:%Y%m%d%H%M%S}", data_dir)
-    cur, recent = since(as_of, DEFAULTS.short_days), since(as_of, DEFAULTS.long_days)
-    totals = (_valid_stream(spark, data_dir).where(F.col("sku").isNotNull()).groupBy("sku").agg(
-        F.sum("total").cast(MONEY_SUM).alias("revenue_all"),
-        F.sum("qty").cast(QTY_SUM).alias("qty_all"),
-        F.max("created_at").alias("last_sale"),
-        F.sum(F.when(cur, F.col("total")).otherwise(F.lit(0))).cast(MONEY_SUM).alias("revenue_30"),
-        F.sum(F.when(recent, F.col("qty")).otherwise(F.lit(0))).cast(QTY_SUM).alias("qty_90"),
-        F.count(F.lit(1)).alias("lines"),
-    ))
+    """The per-SKU sales summary kept current as lines arrive.
+
+    The stream keeps sums per SKU and day; the trailing periods are cut when they are read, so
+    the next night's ``as_of`` reads new files only. Days begin at the time of day of ``as_of``,
+    which keeps the periods exact; each time of day has a stream of its own."""
+    start = timedelta(hours=as_of.hour, minutes=as_of.minute, seconds=as_of.second, microseconds=as_of.microsecond)
+    base = _stream_dir(spark, out_dir, f"sku_days_{as_of:%H%M%S%f}", data_dir)
+    day = F.to_date(F.col("created_at") - F.lit(start))
+    totals = (_valid_stream(spark, data_dir).where(F.col("sku").isNotNull()).groupBy("sku", day.alias("day")).agg(
+        F.sum("total").cast(MONEY_SUM).alias("revenue"), F.sum("qty").cast(QTY_SUM).alias("qty"),
+        F.max("created_at").alias("last_sale"), F.count(F.lit(1)).alias("lines")))
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_batches(f"{base}/table"))
     _run(writer, f"{base}/checkpoint")
-    compact(spark, f"{base}/table", ["sku"], ROLLUP_COLUMNS[1:])
-    out = read_latest(spark, f"{base}/table", ["sku"], ROLLUP_COLUMNS[1:])
-    if out is None:
-        return spark.createDataFrame([], "sku string, revenue_all decimal(38,4), qty_all decimal(38,3), "
-                                         "last_sale timestamp_ntz, revenue_30 decimal(38,4), "
-                                         "qty_90 decimal(38,3), lines bigint")
-    return out
+    keys, values = ["sku", "day"], ["revenue", "qty", "last_sale", "lines"]
+    compact(spark, f"{base}/table", keys, values)
+    days = read_latest(spark, f"{base}/table", keys, values)
+    if days is None:
+        days = spark.createDataFrame([], "sku string, day date, revenue decimal(38,4), qty decimal(38,3), "
+                                         "last_sale timestamp_ntz, lines bigint")
+
+    def within(column: str, period: int) -> Column:
+        return F.when(F.col("day") >= F.lit((as_of - start - timedelta(days=period)).date()), F.col(column)).otherwise(F.lit(0))
+
+    return days.groupBy("sku").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue_all"), F.sum("qty").cast(QTY_SUM).alias("qty_all"),
+        F.max("last_sale").alias("last_sale"),
+        F.sum(within("revenue", DEFAULTS.short_days)).cast(MONEY_SUM).alias("revenue_30"),
+        F.sum(within("qty", DEFAULTS.long_days)).cast(QTY_SUM).alias("qty_90"), F.sum("lines").alias("lines"))
 
 
 def stream_login_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
