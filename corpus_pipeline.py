@@ -2,12 +2,15 @@
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, data_dir)`` and returns what
 the next one works on, with the columns of ``documents``; the last returns packed pieces.
+
+Every stage takes null and empty texts, texts of any length, repeated rows and empty tables.
+Documents without a text are neither toxic nor leaked nor near copies; all but one go as exact
+copies of each other. Rows without an id stay, since no decision can name them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, exact_dedup, near_dedup, packing, toxicity
 from vitrine.llm.shared import table, written
@@ -15,11 +18,10 @@ from vitrine.llm.shared import table, written
 
 def _one_of_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is kept, and those without an id. Rows that
-    repeat an id that stays are one document: one of them stays."""
-    counts = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    once = docs.join(counts.filter("rows = 1"), "doc_id", "left_semi")
-    again = docs.join(counts.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).unionByName(docs.filter("doc_id is null")).select(docs.columns)
+    repeat an id that stays are one document: one of them stays. The texts move once, by id,
+    at every size; repeated rows then lie side by side."""
+    stay = docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stay.unionByName(docs.filter("doc_id is null")).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from vitrine.llm.shared import rows_of
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S | re.I)
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,7 +65,11 @@ def blocks(page: str, marked: bool = False) -> list[Block]:
         parts.clear()
         links = 0
 
-    for m in _MARKUP.finditer(page):
+    # A tag that the page never closes ends it: beyond the last ">" there is none to search for.
+    closed = page.rfind(">") + 1
+    rest = _UNFINISHED.search(page, closed)
+    page = page[:rest.start()] if rest else page
+    for m in _MARKUP.finditer(page, 0, max(closed, 0)):
         if m.start() > at:
             parts.append(page[at:m.start()])
             links += in_link * (m.start() - at)

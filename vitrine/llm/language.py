@@ -6,7 +6,6 @@ languages votes. The features are hashed letter triples, so no dictionary grows
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -29,7 +28,6 @@ FAMILIES = {
     "uralic": "fi et hu",
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-_LETTERS = re.compile(r"[^\W\d_]")
 _NOT_TEXT = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
@@ -75,7 +73,7 @@ class LanguageModel:
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """Language and confidence; ``und`` and 0 for a text without letters."""
-        if not self.families or not _LETTERS.search(text.decode("utf-8", "replace")):
+        if not self.families or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
             return "und", 0.0
         margins = features(text) @ self.weights[:-1] + self.weights[-1]
         sure = 1 / (1 + np.exp(-4 * margins))

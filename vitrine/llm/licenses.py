@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import pkgutil
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -50,25 +52,39 @@ def scan(text: bytes) -> tuple[int, list[Match], list[Match]]:
     if not gates and b"license" not in held:
         return len(words), [], []
     line = b" " + b" ".join(words) + b" "
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)  # the n-th stands before word n
+
+    def match(begin: int, end: int, label: str, level: int) -> Match:
+        first, last = np.searchsorted(spaces, (begin + 1, end - 1), "left")
+        return Match(int(first) - 1, int(last), label, level)
+
     names = []
     for name, label in NAMES.items():
         at = line.find(b" " + name + b" ")
         while at >= 0:
-            start = line.count(b" ", 0, at)
-            names.append(Match(start, start + len(name.split()), label, 100))
+            names.append(match(at, at + len(name) + 2, label, 100))
             at = line.find(b" " + name + b" ", at + 1)
-    found = []
-    for gate in gates:
-        for level, label, pattern in rules[gate]:
-            for m in pattern.finditer(line):
-                start = line.count(b" ", 0, m.start() + 1) - 1
-                found.append(Match(start, start + len(m[0].split()), label, level))
+    found = [match(m.start(), m.end(), label, level) for gate in gates for level, label, pattern in rules[gate]
+             for m in pattern.finditer(line)]
     found.sort(key=lambda m: (-m.level, m.start - m.end, m.start, m.label))
-    standing: list[Match] = []
+    return len(words), names, outermost(found)
+
+
+def outermost(found: list[Match]) -> list[Match]:
+    """The matches that lie inside no earlier one. Of the earlier ones only those matter that no
+    other covers: their starts and ends both rise, so the nearest one before a match decides."""
+    standing, starts, ends = [], [], []
     for m in found:
-        if not any(s.start <= m.start and m.end <= s.end for s in standing):
-            standing.append(m)
-    return len(words), names, standing
+        at = bisect_right(starts, m.start)
+        if at and ends[at - 1] >= m.end:
+            continue
+        standing.append(m)
+        at = bisect_left(starts, m.start)
+        covered = at
+        while covered < len(ends) and ends[covered] <= m.end:
+            covered += 1
+        starts[at:covered], ends[at:covered] = [m.start], [m.end]
+    return standing
 
 
 def licenses(docs: DataFrame) -> DataFrame:

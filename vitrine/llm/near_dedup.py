@@ -99,7 +99,7 @@ def similar_pairs(docs: DataFrame, edges: DataFrame, words_per_shingle: int, per
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["centre", "member"])
 
-    texts = docs.select("doc_id", utf8().alias("body")).join(members.unionByName(centres), "doc_id")
+    texts = docs.select("doc_id", utf8().alias("body")).join(members.unionByName(centres).hint("merge"), "doc_id")
     return (texts.repartition("centre", "slot").sortWithinPartitions("centre", "slot", "role")
             .mapInArrow(compare, "centre long, member long"))
 
@@ -237,7 +237,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
                      .distinct())
     # Only texts that share a bucket with another are compared; they are gathered once.
     involved = shared.select(F.explode(F.array("node", "low", "other")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
+    # Texts meet ids in merge joins at every size: the ids grow with the documents.
+    texts = written(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi"))
     edges = shared.filter("node != low").select(F.col("low").alias("centre"), F.col("node").alias("member")).distinct()
     links = written(similar_pairs(texts, edges, words_per_shingle, percent))
     groups = components(links.toDF("u", "v"))
@@ -255,7 +256,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
             .select("node", "low", "other", F.coalesce("component", "node").alias("component")))
     split = rest.groupBy("low", "other").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first != last")
     unsettled = written(rest.join(split, ["low", "other"], "left_semi").select(F.col("node").alias("doc_id"), "component").distinct())
-    last = written(rare_shingle_pairs(texts.join(unsettled, "doc_id"), words_per_shingle, percent))
+    last = written(rare_shingle_pairs(texts.join(unsettled.hint("merge"), "doc_id"), words_per_shingle, percent))
     groups = components(links.unionByName(similar_pairs(texts, last, words_per_shingle, percent)).toDF("u", "v"))
     named = nodes.join(groups, "node", "left").select("a", "b", "n_shingles", F.coalesce("component", "node").alias("component"))
     return signed.join(named, ["a", "b", "n_shingles"], "left").select(

@@ -19,7 +19,6 @@ from vitrine.llm.decontamination import words_of
 from vitrine.llm.shared import keep_rows, rows_of, utf8, written
 
 SAMPLE_ROWS = 10_000  # labelled documents that the scores are learned from
-MODEL_WORDS = 10_000  # words that keep a score of their own
 BEGINNINGS = range(8, 3, -1)  # bytes of a word's beginning that count as features
 
 
@@ -130,14 +129,14 @@ def _scale(judged: list[tuple[int, int, float]], rate: float) -> float:
 
 
 def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = SAMPLE_ROWS,
-          model_words: int = MODEL_WORDS, prior: float = 20_000.0, significant: float = 4.0,
+          prior: float = 20_000.0, significant: float = 4.0,
           strong: float = 2.0) -> ToxicityModel:
     """Word scores from at most ``sample_rows`` labelled documents (a fixed pseudo-random
     choice among the ``labels`` with ``doc_id, toxic`` that ``usable`` admits).
 
     Words and their beginnings are counted once a document. One keeps its score when its
     log-odds lie ``significant`` standard deviations and at least ``strong`` above 0, since weak signs would
-    add up in long clean texts; at most ``model_words`` are kept.
+    add up in long clean texts. Every such word is kept; the sample bounds their number.
     Without labelled documents of both kinds the model finds nothing toxic.
     """
     chosen = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -180,7 +179,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, samp
     sure = delta / F.sqrt(1 / (F.col("toxic") + base) + 1 / (F.col("clean") + base))
     kept = (counts.filter("word is not null").withColumns({"delta": delta, "sure": sure})
             .filter((F.col("sure") >= significant) & (F.col("delta") >= strong))
-            .orderBy(F.desc("sure"), "word").limit(model_words).collect())
+            .orderBy(F.desc("sure"), "word").collect())
     if not kept:
         return ToxicityModel({})
     whole = [r for r in kept if not bytes(r["word"]).endswith(b"*")]

@@ -1,7 +1,8 @@
 """URL filtering with rules indexed by their rarest literal token.
 
-Every rule is a regular expression with literal tokens that a matching URL must contain. The
-rule is filed under the token that the fewest rules share. A URL's own tokens fetch its
+Every rule is a regular expression with literal tokens that a matching URL must contain, in
+one set for each way to word it. The rule is filed, for each wording, under the token that the
+fewest rules share. A URL's own tokens fetch its
 candidate rules from that index, and only those run their expression. The index is a constant
 of the plan: URLs are judged where they are read, in native expressions, without a shuffle.
 """
@@ -22,11 +23,12 @@ _ENTRY = "struct<token:string,name:string,block:boolean,size:int,pattern:string>
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` is searched in the lower-cased host followed by the path. ``name`` is that of a
-    listed host rule; pattern rules have none. Longer names win over shorter ones."""
+    """``pattern`` is searched in the lower-cased host followed by the path. Every match holds all
+    tokens (runs of a-z and 0-9) of one of the ``wordings``, each written as words. ``name`` is that
+    of a listed host rule; pattern rules have none. Longer names win over shorter ones."""
 
     pattern: str
-    tokens: tuple[str, ...]
+    wordings: tuple[str, ...]
     block: bool = True
     name: str | None = None
 
@@ -35,51 +37,38 @@ def host_rule(action: str, place: str) -> Rule:
     """``block`` or ``allow`` a host with its subdomains below a path, such as ``example.com/de/``."""
     host, slash, path = place.partition("/")
     return Rule(rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}",
-                tuple(re.findall("[a-z0-9]+", host)), action == "block", place)
+                (" ".join(re.findall("[a-z0-9]+", host)),), action == "block", place)
 
 
 LISTED = tuple(host_rule(*r) for r in (
     ("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")))
 
-# Unwanted hosts and paths: pattern and the tokens it needs.
-PATTERNS = tuple(Rule(p, t) for p, t in (
-    (r"^[^/]*\bcasino\b", ("casino",)),
-    (r"^[^/]*\bpoker\b", ("poker",)),
-    (r"^[^/]*\bbetting\b", ("betting",)),
-    (r"^[^/]*\bslots\b", ("slots",)),
-    (r"^[^/]*\bpills\b", ("pills",)),
-    (r"^[^/]*\bviagra\b", ("viagra",)),
-    (r"^[^/]*\bcialis\b", ("cialis",)),
-    (r"^[^/]*\bonline-pharmacy\b", ("online", "pharmacy")),
-    (r"^[^/]*\badult\b", ("adult",)),
-    (r"^[^/]*\bporn\b", ("porn",)),
-    (r"^[^/]*\bxxx\b", ("xxx",)),
-    (r"^[^/]*\bsex\b", ("sex",)),
-    (r"^[^/]*\bescort\b", ("escort",)),
-    (r"^[^/]*\bescorts\b", ("escorts",)),
-    (r"^[^/]*\bspam\b", ("spam",)),
-    (r"^[^/]*\blink-farm\b", ("link", "farm")),
-    (r"^(?:[^/]*\.)?ads?[.-]", ("ads",)),
-    (r"^(?:[^/]*\.)?ad[.-](?:server|track|click)", ("ad",)),
-    (r"^[^/]*\bdoubleclick\.", ("doubleclick",)),
-    (r"^[^/]*\btrack(?:er|ing)?-?pixel\b", ("pixel",)),
-    (r"^[^/]*\bpayday-loans?\b", ("payday",)),
-    (r"^[^/]*\breplica-watches\b", ("replica", "watches")),
-    (r"^[^/]*\bwarez\b", ("warez",)),
-    (r"^[^/]*\btorrents\b", ("torrents",)),
-    (r"/wp-login\.php$", ("wp", "login", "php")),
-    (r"/cgi-bin/", ("cgi", "bin")),
-    (r"\.exe$", ("exe",)),
+# Words that no wanted host holds, as they stand between other signs.
+UNWANTED = """casino poker betting slots roulette jackpot viagra cialis pills adult porn xxx sex escort escorts webcams spam
+    warez torrents keygen doubleclick adserver popunder clickbait""".split()
+
+# Unwanted hosts and paths: pattern, and what its matches must hold.
+PATTERNS = tuple(Rule(rf"^[^/]*\b{word}\b", (word,)) for word in UNWANTED) + tuple(Rule(p, t) for p, t in (
+    (r"^[^/]*\bonline-pharmacy\b", ("online pharmacy",)),
+    (r"^[^/]*\blink-farm\b", ("link farm",)),
+    (r"^(?:[^/]*\.)?ads?[.-]", ("ad", "ads")),
+    (r"^[^/]*\btrack(?:er|ing)?-?pixel\b", ("trackpixel", "trackerpixel", "trackingpixel", "pixel")),
+    (r"^[^/]*\bpayday-loans?\b", ("payday loan", "payday loans")),
+    (r"^[^/]*\breplica-watch(?:es)?\b", ("replica watch", "replica watches")),
+    (r"/wp-login\.php$", ("wp login php",)),
+    (r"/cgi-bin/", ("cgi bin",)),
+    (r"\.(?:exe|scr|apk)$", ("exe", "scr", "apk")),
 ))
 
 
 def _index(rules: tuple[Rule, ...]) -> tuple[Column, int]:
     """Buckets of rules by the CRC of their rarest token, as a constant."""
-    spread = Counter(t for r in rules for t in r.tokens)
-    size = 1 << max(1, 2 * len(rules) - 1).bit_length()
+    entries = [(r, wording.split()) for r in rules for wording in r.wordings]
+    spread = Counter(t for _, tokens in entries for t in tokens)
+    size = 1 << max(1, 2 * len(entries) - 1).bit_length()
     buckets: list[list[Column]] = [[] for _ in range(size)]
-    for r in rules:
-        token = min(r.tokens, key=lambda t: (spread[t], -len(t), t))
+    for r, tokens in entries:
+        token = min(tokens, key=lambda t: (spread[t], -len(t), t))
         buckets[zlib.crc32(token.encode()) % size].append(F.struct(
             F.lit(token).alias("token"), F.lit(r.name).cast("string").alias("name"), F.lit(r.block).alias("block"),
             F.lit(len(r.name or "")).alias("size"), F.lit(r.pattern).alias("pattern")))
