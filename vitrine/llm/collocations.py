@@ -65,13 +65,23 @@ class Summary:
     def __init__(self, threshold: int, capacity: int):
         self.threshold, self.capacity, self.lost = threshold, capacity, 0
         self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.held = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Merge counts; beyond the capacity all counters pay what the first surplus one holds. Where
+        """Take counts in; they are merged once there are as many as counters."""
+        self.waiting.append((keys, counts))
+        self.held += len(keys)
+        if self.held > max(len(self.keys), self.capacity // 4):
+            self.merge()
+
+    def merge(self) -> None:
+        """Merge what waits. Beyond the capacity all counters pay what the first surplus one holds; where
         that would cost a frequent key, the capacity grows instead."""
-        both = np.concatenate([self.keys, keys])
-        order = np.argsort(both, kind="stable")
-        both, counts = both[order], np.concatenate([self.counts, counts])[order]
+        both = np.concatenate([self.keys, *(k for k, _ in self.waiting)])
+        order = np.argsort(both, kind="stable")  # sorted runs merge in linear time
+        both, counts = both[order], np.concatenate([self.counts, *(c for _, c in self.waiting)])[order]
+        self.waiting, self.held = [], 0
         starts = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.empty(0, np.int64)
         self.keys, self.counts = both[starts], np.add.reduceat(counts, starts) if len(starts) else counts
         while len(self.keys) > self.capacity:
@@ -85,6 +95,7 @@ class Summary:
 
     def frequent(self) -> np.ndarray:
         """Every key whose true count can reach the threshold."""
+        self.merge()
         return self.keys[self.counts + self.lost >= self.threshold]
 
 
@@ -131,7 +142,7 @@ def frequent_filter(texts: DataFrame, longest: int, threshold: int, capacity: in
     marks = (texts.mapInArrow(count, "part int, keys binary, counts binary").repartition(1 << power, "part")
              .sortWithinPartitions("part").mapInArrow(merge, "part int, bits binary"))
     whole = np.zeros((1 << power, 1 << FILTER_BITS - power - 3), np.uint8)
-    for part, bits in marks.toLocalIterator():  # 32 MB in all, whatever the input
+    for part, bits in marks.collect():  # 32 MB in all, whatever the input
         whole[part] = np.frombuffer(bits, np.uint8)
     return whole.reshape(-1)
 
