@@ -27,7 +27,7 @@ from vitrine.llm.shared import rows_of, utf8
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A word starts at every space, but for one between other white space.
 GAP = regex.compile(r"\s \s")
-BLOCK = 4_000_000  # characters whose distinct words are looked up together
+BLOCK = 1_000_000  # characters whose distinct words are looked up together
 REMEMBERED = 4_000_000  # characters of encoded words that a task remembers
 
 
