@@ -28,7 +28,7 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A word starts at every space, but for one between other white space.
 GAP = regex.compile(r"\s \s")
 BLOCK = 1_000_000  # characters whose distinct words are looked up together
-REMEMBERED = 4_000_000  # characters of encoded words that a task remembers
+REMEMBERED = 2_000_000  # characters of encoded words that a task remembers
 
 
 def byte_characters() -> dict[str, int]:
