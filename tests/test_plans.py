@@ -1,6 +1,7 @@
 """Physical-plan checks and properties of the scalable building blocks."""
 
 import random
+import re
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -36,7 +37,7 @@ def test_trailing_periods_prune_old_months_of_a_cleaning_run(spark, sf0001, out_
     from vitrine.sources.retail import read_clean_sales
     path, _ = clean_once(spark, sf0001, out_dir)
     plan = _plan(daily_revenue(valid_sales(read_clean_sales(spark, path, with_month=True))))
-    assert "PartitionFilters: [isnotnull(sale_month" in plan and "(sale_month#" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*\(sale_month#\d+ >= 2026-", plan)
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
