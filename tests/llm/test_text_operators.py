@@ -235,6 +235,20 @@ def test_base_scores_equal_word_frequencies(spark):
     assert lm_scoring.score_texts(docs_of(spark, rows).limit(0)).count() == 0
 
 
+def test_bytes_of_many_texts_are_priced_together():
+    texts = [b"banana", b"", b"ban the banana", b"\xc3\xbc" * 700]
+    coded = [np.concatenate(list(lm_scoring.coded(t))) for t in texts]
+    seen = np.unique(np.concatenate(coded))
+    names, costs = seen[::2], -np.arange(1.0, len(seen[::2]) + 1)
+    price = dict(zip(names.tolist(), costs.tolist()))
+    for known in (price, {}):
+        sums, keys, text, times = lm_scoring.priced([k << lm_scoring.TEXT_BITS | i for i, k in enumerate(coded)],
+                                                    names[:len(known)], costs[:len(known)])
+        assert sums[:len(texts)].tolist() == [sum(known.get(k, 0) for k in c.tolist()) for c in coded]
+        others = Counter((k, i) for i, c in enumerate(coded) for k in c.tolist() if k not in known)
+        assert dict(zip(zip(keys.tolist(), text.tolist()), times.tolist())) == others
+
+
 def test_context_tree_is_a_distribution(spark):
     texts = [b"banana", b"bandana", b"cabana"] * 5
     counts = Counter(k for t in texts for keys in lm_scoring.coded(t) for k in keys.tolist())

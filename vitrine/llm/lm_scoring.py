@@ -27,7 +27,8 @@ SPLIT = 3  # the tree below each context of so many bytes is built by one task
 COMMON_BYTES = 3_000_000  # most bytes in context whose costs are sent to every task
 COMMON_WORDS = 200_000  # most words whose counts are sent to every task
 EDGE = b"\xff"  # stands before and after a text and never occurs in UTF-8
-PIECE = 1 << 20  # bytes of a long text that are coded at once
+PIECE = 1 << 18  # bytes of a long text that are coded at once
+TEXT_BITS = 7  # a byte in context takes 56 bits and leaves these to number the texts looked up together
 MARK = 32 << 56  # makes a byte in context a key that no word equals: it starts with a space
 
 
@@ -168,6 +169,28 @@ def byte_costs(counts: DataFrame) -> DataFrame:
     return by_branch(rows).mapInArrow(down, "key long, n long, cost double")
 
 
+def priced(numbered: list[np.ndarray], names: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Costs of the bytes of many texts, each distinct byte in context looked up once.
+
+    ``numbered`` holds keys with the number of their text in the lowest ``TEXT_BITS``. Returns the
+    sum for each number, and ``key, number, times`` of the keys that are not in the sorted ``names``.
+    """
+    both = np.concatenate(numbered)
+    both.sort()
+    first = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
+    times = np.diff(first, append=len(both))
+    keys, text = both[first] >> TEXT_BITS, both[first] & (1 << TEXT_BITS) - 1
+    new = np.append(True, keys[1:] != keys[:-1])
+    which, distinct = np.cumsum(new) - 1, keys[new]
+    cost, known = np.zeros(len(distinct)), np.zeros(len(distinct), bool)
+    if len(names):
+        at = np.minimum(np.searchsorted(names, distinct), len(names) - 1)
+        known = names[at] == distinct
+        cost = np.where(known, costs[at], 0.0)
+    other = ~known[which]
+    return np.bincount(text, times * cost[which], 1 << TEXT_BITS), keys[other], text[other], times[other]
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts; the null word counts the texts."""
     def run(batches):
@@ -238,12 +261,21 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
         for whole in batches:
             text_type = pa.struct([("doc_id", whole.column("doc_id").type), ("tokens", pa.int64()), ("known", pa.int64()),
                                    ("base", pa.float64()), ("score", pa.float64())])
-            for start in range(0, whole.num_rows, 128):
-                batch = whole.slice(start, 128)
-                figures, rows_here, rows, words, times = [], [], [], [], []
+            for start in range(0, whole.num_rows, 1 << TEXT_BITS):
+                batch = whole.slice(start, 1 << TEXT_BITS)
+                first, scores, numbered, size = row + 1, np.zeros(1 << TEXT_BITS), [], 0
+                figures, rows, words, times = [], [], [], []
+
+                def looked_up():
+                    found, keys, text, k = priced(numbered, names, costs)
+                    scores[:] += found
+                    named = pa.FixedSizeBinaryArray.from_buffers(
+                        pa.binary(8), len(keys), [None, pa.py_buffer((keys + MARK).astype(">i8").tobytes())])
+                    return record(first + text, named.cast(pa.binary()), k, pa.nulls(len(k), text_type))
+
                 for text, in rows_of([batch], "body"):
                     row += 1
-                    tokens, seen, base, score = 1, int(texts > 0), end, 0.0
+                    tokens, seen, base = 1, int(texts > 0), end
                     for word, k in Counter(text.lower().split()).items():
                         tokens += k
                         if word in bases:
@@ -253,19 +285,17 @@ def score_texts(docs: DataFrame, usable: Column | None = None) -> DataFrame:
                             rows.append(row)
                             words.append(word)
                             times.append(k)
+                    figures.append((tokens, seen, base))
                     for keys in coded(text):
-                        keys.sort()
-                        at = np.minimum(np.searchsorted(names, keys), max(len(names) - 1, 0))
-                        hit = names[at] == keys if len(names) else np.zeros(len(keys), bool)
-                        score += float(costs[at[hit]].sum())
-                        if not hit.all():
-                            others, k = np.unique(keys[~hit], return_counts=True)
-                            named = pa.FixedSizeBinaryArray.from_buffers(
-                                pa.binary(8), len(others), [None, pa.py_buffer((others + MARK).astype(">i8").tobytes())])
-                            yield record(np.full(len(k), row), named.cast(pa.binary()), k, pa.nulls(len(k), text_type))
-                    figures.append((tokens, seen, base, score))
-                    rows_here.append(row)
-                own = pa.StructArray.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*figures))],
+                        numbered.append(keys << TEXT_BITS | row - first)
+                        size += len(keys)
+                        if size >= PIECE:
+                            yield looked_up()
+                            numbered, size = [], 0
+                if numbered:
+                    yield looked_up()
+                rows_here = range(first, row + 1)
+                own = pa.StructArray.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*figures)), pa.array(scores[:len(figures)])],
                                                  ["doc_id", "tokens", "known", "base", "score"])
                 # A text's own record joins nothing: no other key starts with a tab.
                 yield record(rows_here, pa.array([b"\t%d" % r for r in rows_here], pa.binary()), [0] * len(rows_here), own)
