@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        "spark.sql.maxMetadataStringLength": "1000",  # plans show all filters of a scan
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -40,6 +40,20 @@ def test_trailing_periods_prune_old_months_of_a_cleaning_run(spark, sf0001, out_
     assert re.search(r"PartitionFilters: \[[^\]]*\(sale_month#\d+ >= 2026-", plan)
 
 
+def test_cleaned_lines_are_written_without_a_shuffle(spark, sf0001, out_dir):
+    from vitrine.plans.runs import raw_order_lines
+    from vitrine.sources.retail import tag_order_lines, write_tagged_lines
+    lines, sc = tag_order_lines(raw_order_lines(spark, sf0001)), spark.sparkContext
+    sc.setJobGroup("write-lines", "write cleaned lines")
+    try:
+        write_tagged_lines(lines, f"{out_dir}/lines")
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("write-lines")]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(j.stageIds) for j in jobs] == [1]
+    assert spark.read.parquet(f"{out_dir}/lines").count() == lines.count()
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(retail_jobs.sales_totals(spark, sf0001))
     read = plan.split("ReadSchema: ")[1].split("\n")[0]

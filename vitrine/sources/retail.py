@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vitrine.functions import parse_decimal_text, parse_wallclock
 from vitrine.operators.sales import MONTH_PARTITION
 from vitrine.sources import schemas
-from vitrine.sources.storage import data_files, file_summary, is_committed, list_subfolders, run_key
+from vitrine.sources.storage import data_files, file_summary, is_committed, list_subfolders, run_key, unsorted_writes
 from vitrine.sources.tables import read_declared
 
 SALES_COLUMNS = [f.name for f in schemas.SALES.fields]
@@ -67,6 +67,13 @@ _WRITTEN = StructType([StructField("batch", StringType()), StructField("kind", S
                        StructField(MONTH_PARTITION, StringType())])
 
 
+def write_tagged_lines(lines: DataFrame, path: str) -> None:
+    """Write the lines of :func:`tag_order_lines`. Each task writes the lines that it reads: an export
+    is mostly in order of time, so a task meets few months, and no line is shuffled or sorted."""
+    with unsorted_writes(lines.sparkSession):
+        lines.write.partitionBy(*CLEAN_PARTITIONS).parquet(path)
+
+
 def clean_new_files(spark: SparkSession, path: str, out_dir: str) -> tuple[list[str], str]:
     """Clean what is new in the export at ``path``; returns the folders that together hold its
     cleaned and quarantined lines, and a key of its present files.
@@ -86,10 +93,7 @@ def clean_new_files(spark: SparkSession, path: str, out_dir: str) -> tuple[list[
     if names:
         batch = uuid.uuid4().hex
         lines = tag_order_lines(read_raw_order_lines(spark, names))
-        # Spread by what decides the folder, in tasks of even size: the number of files follows
-        # the data, not the number of tasks times the number of months.
-        (lines.hint("rebalance", *[F.col(c) for c in CLEAN_PARTITIONS]).write.partitionBy(*CLEAN_PARTITIONS)
-         .parquet(f"{base}/lines/batch={batch}"))
+        write_tagged_lines(lines, f"{base}/lines/batch={batch}")
         new.write.parquet(f"{base}/files/batch={batch}")
         batches.append(batch)
     return [f"{base}/lines/batch={b}" for b in sorted(batches)], run_key(base, file_summary(present))
