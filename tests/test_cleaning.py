@@ -76,3 +76,12 @@ def test_key_violations(spark):
                          stock_levels=[("S2", None, Decimal(1), Decimal(1))])
     got = {(r.table_name, r.sku, r.problem, r.rows) for r in retail_jobs.load_retail_reference(spark, folder).collect()}
     assert got == {("product_catalog", "S1", "repeated_sku", 2), ("product_catalog", None, "null_sku", 1)}
+
+
+def test_written_clean_lines_leave_out_what_only_the_quarantine_shows(spark, out_dir):
+    folder = make_tables(spark, order_lines=[line("2026-06-01 10:00:00", product_name="Lamp"), line("soon", product_name="Chair")])
+    quarantine = retail_jobs.order_lines_quarantine(spark, folder, out_dir).collect()
+    assert [(r.created_at, r.product_name, r.synced_at is None) for r in quarantine] == [("soon", "Chair", False)]
+    folders, _ = retail_jobs.clean_once(spark, folder, out_dir)
+    written = spark.read.parquet(*[f"{f}/kind=clean" for f in folders]).collect()
+    assert [(r.order_id, r.product_name, r.synced_at) for r in written] == [("PED-1", None, None)]

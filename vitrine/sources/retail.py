@@ -18,6 +18,8 @@ SALES_COLUMNS = [f.name for f in schemas.SALES.fields]
 RAW_COLUMNS = [f.name for f in schemas.RAW_ORDER_LINES.fields]
 # Columns converted by the cleaning step; the quarantine keeps their raw text.
 CONVERTED = ("created_at", "total", "qty", "status")
+# Columns of the export that no cleaned line has.
+QUARANTINE_ONLY = ("product_name", "synced_at")
 
 
 def read_raw_order_lines(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
@@ -31,7 +33,8 @@ def tag_order_lines(raw: DataFrame) -> DataFrame:
     Order times must be ``yyyy-MM-dd HH:mm:ss`` (or with ``T``), optionally with
     1 to 6 fractional digits, and name a real calendar time. Amounts and
     quantities are decimal text rounded half up; anything else is 0. Status is
-    lower-cased but not trimmed. Quarantined lines keep their raw text.
+    lower-cased but not trimmed. Quarantined lines keep their raw text; columns that
+    only they need are null in clean lines, which keeps the written table small.
     """
     created = parse_wallclock("created_at")
     usable = created.isNotNull()
@@ -42,7 +45,8 @@ def tag_order_lines(raw: DataFrame) -> DataFrame:
         F.lower("status").alias("status"),
         "channel", "sku",
         parse_decimal_text("qty", "decimal(14,3)").alias("qty"),
-        "customer_id", "product_name", "synced_at",
+        "customer_id",
+        *[F.when(~usable, F.col(c)).alias(c) for c in QUARANTINE_ONLY],
         *[F.when(~usable, F.col(c)).alias(f"raw_{c}") for c in CONVERTED],
         F.when(usable, F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
         F.date_format(created, "yyyy-MM").alias(MONTH_PARTITION),
