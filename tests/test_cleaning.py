@@ -85,3 +85,15 @@ def test_written_clean_lines_leave_out_what_only_the_quarantine_shows(spark, out
     folders, _ = retail_jobs.clean_once(spark, folder, out_dir)
     written = spark.read.parquet(*[f"{f}/kind=clean" for f in folders]).collect()
     assert [(r.order_id, r.product_name, r.synced_at) for r in written] == [("PED-1", None, None)]
+
+
+def test_repeated_lines_are_compared_by_a_short_value_that_tells_all_others_apart(spark):
+    # Made-up lines: the first comes three times; the others differ from it or each other in one place.
+    same = line("2026-06-01 10:00:00", total="2.50", sku="A", qty="1", customer_id=None)
+    rows = [same] * 3 + [line("2026-06-01 10:00:00", total="2.50", sku="A", qty="1", customer_id=""),
+                         line("2026-06-01 10:00:00", sku="A1:", qty="B"), line("2026-06-01 10:00:00", sku="A", qty="1:B"),
+                         line("2026-06-01 10:00:00", sku=None, qty="0:"), line("2026-06-01 10:00:00", sku="", qty=":")]
+    audit = retail_jobs.retail_data_audit(spark, make_tables(spark, order_lines=rows))
+    assert [tuple(r) for r in audit.where("check = 'repeated_line'").collect()] == [("repeated_line", 2, Decimal("5.0000"))]
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line#" in plan and "hashpartitioning(order_id#" not in plan

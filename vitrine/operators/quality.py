@@ -26,6 +26,17 @@ def _by_flag(df: DataFrame, checks: dict[str, Column], rows: str | None = None)
         for name in checks])))
 
 
+def _line_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns of a row: 32 bytes that are equal for rows equal in every column, null
+    equal to null, and for no others. Each value follows its length in bytes, so that no text can
+    pass for a column's end; a null has no length."""
+    parts = []
+    for name in df.columns:
+        text = F.unix_micros(name).cast("string") if dict(df.dtypes)[name] == "timestamp" else F.col(name).cast("string")
+        parts += [F.coalesce(F.octet_length(text).cast("string"), F.lit("")), F.lit(":"), F.coalesce(text, F.lit(""))]
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+
+
 def retail_data_audit(raw: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
     """``check, rows, revenue``: one row for every kind of defect, also when none is found.
 
@@ -40,8 +51,9 @@ def retail_data_audit(raw: DataFrame, products: DataFrame, stock: DataFrame) ->
                    unusable_decimal_text("qty", "decimal(14,3)").alias("qty"), total.alias("total")),
         {"bad_time": F.col("time"), "bad_total": F.col("amount"), "bad_qty": F.col("qty")})
 
-    copies = raw.groupBy(*raw.columns).agg((F.count(F.lit(1)) - 1).alias("copies")).where("copies > 0")
-    repeated = copies.agg(*_found(F.sum("copies"), F.sum(F.col("copies").cast("decimal(15,0)") * total))) \
+    copies = raw.select(_line_digest(raw).alias("line"), total.alias("total")).groupBy("line", "total").agg(
+        (F.count(F.lit(1)) - 1).alias("copies")).where("copies > 0")
+    repeated = copies.agg(*_found(F.sum("copies"), F.sum(F.col("copies").cast("decimal(15,0)") * F.col("total")))) \
         .select(F.lit("repeated_line").alias("check"), "rows", "revenue")
 
     lines = valid_sales(raw.select(
