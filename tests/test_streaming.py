@@ -90,3 +90,11 @@ def test_compaction_keeps_the_latest_values(spark, out_dir):
     assert [n for n in os.listdir(table) if n.startswith("compact=")] == ["compact=000000000002"]
     compact(spark, table, ["k"], ["v"], every=2)
     assert sorted(map(tuple, read_latest(spark, table, ["k"], ["v"]).collect())) == before
+
+
+def test_ingest_writes_lines_unsorted_and_restores_the_session(spark, out_dir, monkeypatch):
+    limit, seen, run = "spark.sql.maxConcurrentOutputFileWriters", [], stream_jobs._run
+    monkeypatch.setattr(stream_jobs, "_run", lambda *args: (seen.append(spark.conf.get(limit, None)), run(*args)))
+    folder = make_tables(spark, order_lines=[line("2026-06-01 10:00:00"), line("2026-05-01 10:00:00"), line("bad")])
+    assert stream_jobs.stream_order_lines_ingest(spark, folder, out_dir).count() == 2
+    assert int(seen[0] or 0) > 1 and spark.conf.get(limit, None) is None

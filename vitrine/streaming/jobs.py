@@ -34,7 +34,7 @@ from vitrine.settings import DEFAULT_AS_OF, DEFAULTS
 from vitrine.sources import schemas
 from vitrine.sources.retail import CLEAN_PARTITIONS, SALES_COLUMNS, tag_order_lines
 from vitrine.sources.shops import load_shops
-from vitrine.sources.storage import committed_attempt, is_directory, list_subfolders, run_key, write_once
+from vitrine.sources.storage import committed_attempt, is_directory, list_subfolders, run_key, unsorted_writes, write_once
 from vitrine.sources.tables import MissingColumnsError, table_path
 
 BATCH = "_batch"
@@ -91,7 +91,8 @@ def stream_order_lines_ingest(spark: SparkSession, data_dir: str, out_dir: str |
     base = _stream_dir(spark, out_dir, "order_lines_ingest", data_dir)
     tagged = tag_order_lines(order_lines_stream(spark, data_dir))
     writer = tagged.writeStream.format("parquet").partitionBy(*CLEAN_PARTITIONS).option("path", f"{base}/table")
-    _run(writer, f"{base}/checkpoint")
+    with unsorted_writes(spark):
+        _run(writer, f"{base}/checkpoint")
     return read_ingested(spark, base)
 
 
