@@ -1,9 +1,8 @@
 """The executive and sales pages of many shops at once.
 
-Every sales line carries the ``tenant_id`` of its shop. The figures of all shops come from
-three aggregations of the lines: by shop, SKU and channel; by shop and day; and by shop and
-customer. Sums are combined before each shuffle, so one very large shop costs no single task
-more than its groups.
+Every sales line carries the ``tenant_id`` of its shop. The figures of all shops come from two
+small tables: sums by shop and SKU, with the revenue of each channel beside them, and sums by
+shop and day. Lines that already lie together by shop are not shuffled again for either.
 """
 
 from __future__ import annotations
@@ -33,34 +32,43 @@ def _sum(value: Column | str, kind: str, when: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if when is None else F.when(when, value)), F.lit(0)).cast(kind)
 
 
-def shop_sku_channels(lines: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Sums of each shop's valid ``lines`` by SKU and channel, nulls included: the table that all
-    totals, profits and shares follow from."""
+SKU_SUMS = {"revenue": MONEY_SUM, "qty": QTY_SUM, "revenue_current": MONEY_SUM, "qty_current": QTY_SUM,
+            "revenue_prev": MONEY_SUM, "pending_value": MONEY_SUM}
+SKU_COUNTS = ["lines", "lines_current", "pending_count"]
+
+
+def shop_sku_sums(lines: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Sums of each shop's valid ``lines`` by SKU, the null SKU included, and in ``channels`` the
+    revenue of each channel, the null channel included: the table that all totals, profits and
+    shares follow from."""
     current = since(as_of, days)
     prior = since(as_of, 2 * days) & ~current
-    return lines.groupBy("tenant_id", "sku", "channel").agg(
+    parts = lines.repartition("tenant_id", "sku").groupBy("tenant_id", "sku", "channel").agg(
         _sum("total", MONEY_SUM).alias("revenue"), _sum("qty", QTY_SUM).alias("qty"), F.count(F.lit(1)).alias("lines"),
         _sum("total", MONEY_SUM, current).alias("revenue_current"), _sum("qty", QTY_SUM, current).alias("qty_current"),
         F.count(F.when(current, 1)).alias("lines_current"), _sum("total", MONEY_SUM, prior).alias("revenue_prev"),
         F.count(F.when(is_pending(), 1)).alias("pending_count"), _sum("total", MONEY_SUM, is_pending()).alias("pending_value"))
+    return parts.groupBy("tenant_id", "sku").agg(
+        *[_sum(c, kind).alias(c) for c, kind in SKU_SUMS.items()], *[F.sum(c).alias(c) for c in SKU_COUNTS],
+        F.collect_list(F.struct("channel", "revenue")).alias("channels"))
 
 
-def shop_skus(parts: DataFrame, products: DataFrame) -> DataFrame:
-    """Sums and exact margins of each shop by SKU, from :func:`shop_sku_channels`."""
-    sums = {"revenue": MONEY_SUM, "qty": QTY_SUM, "revenue_current": MONEY_SUM, "qty_current": QTY_SUM}
-    by_sku = parts.groupBy("tenant_id", "sku").agg(
-        *[_sum(c, kind).alias(c) for c, kind in sums.items()],
-        F.min_by("channel", F.when(F.col("channel").isNotNull(), F.struct(-F.col("revenue"), F.col("channel")))).alias("main_channel"))
+def shop_skus(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Exact margins and the main channel of each shop's SKUs, from :func:`shop_sku_sums`."""
+    named = F.filter("channels", lambda c: c["channel"].isNotNull())
+    main = F.array_min(F.transform(named, lambda c: F.struct((-c["revenue"]).alias("r"), c["channel"].alias("channel"))))["channel"]
+    by_sku = sums.select("tenant_id", "sku", "revenue", "qty", "revenue_current", "qty_current",
+                         F.when(F.col("sku").isNotNull(), main).alias("main_channel"))
     cost = F.coalesce("unit_cost", F.lit(0).cast("decimal(18,4)"))
     return by_sku.join(unit_costs(products), "sku", "left").select(
-        "tenant_id", "sku", "revenue", "qty", F.when(F.col("sku").isNotNull(), F.col("main_channel")).alias("main_channel"), cost.alias("unit_cost"),
+        "tenant_id", "sku", "revenue", "qty", "main_channel", cost.alias("unit_cost"),
         exact_margin("revenue", "qty", cost).alias("margin"),
         exact_margin("revenue_current", "qty_current", cost).alias("margin_current"))
 
 
-def shop_channel_share(parts: DataFrame) -> DataFrame:
+def shop_channel_share(sums: DataFrame) -> DataFrame:
     """``tenant_id, channel, revenue, pct``: each channel's share of its shop's channel revenue."""
-    by_channel = parts.where("channel is not null").groupBy("tenant_id", "channel").agg(_sum("revenue", MONEY_SUM).alias("revenue"))
+    by_channel = sums.select("tenant_id", F.inline("channels")).where("channel is not null").groupBy("tenant_id", "channel").agg(_sum("revenue", MONEY_SUM).alias("revenue"))
     totals = by_channel.groupBy("tenant_id").agg(_sum("revenue", MONEY_SUM).alias("_total"))
     share = F.col("revenue").cast("double") * 100.0 / F.greatest("_total", F.lit(1).cast(MONEY_SUM)).cast("double")
     return by_channel.join(totals, "tenant_id").select("tenant_id", "channel", "revenue", share.alias("pct"))
@@ -68,12 +76,15 @@ def shop_channel_share(parts: DataFrame) -> DataFrame:
 
 def shop_cohort_days(lines: DataFrame) -> DataFrame:
     """Revenue and lines of each shop by day: of all customers and of first purchases in that shop."""
-    every = lines.groupBy("tenant_id", F.to_date("created_at").alias("sale_date")).agg(
-        _sum("total", MONEY_SUM).alias("all_rev"), F.count(F.lit(1)).alias("all_lines"))
-    instants = lines.where("customer_id is not null").groupBy("tenant_id", "customer_id", "created_at").agg(
+    instants = lines.repartition("tenant_id", "customer_id").groupBy("tenant_id", "customer_id", "created_at").agg(
         _sum("total", MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    every = instants.groupBy("tenant_id", F.to_date("created_at").alias("sale_date")).agg(
+        _sum("revenue", MONEY_SUM).alias("all_rev"), F.sum("lines").alias("all_lines"))
+    # Lines without a customer are left out after the sums, not before: so both tables read the
+    # same instants and Spark makes them once.
+    known = F.when(F.col("customer_id").isNotNull(), F.col("created_at"))
     first = instants.groupBy("tenant_id", "customer_id").agg(
-        F.min_by(F.struct("created_at", "revenue", "lines"), "created_at").alias("f"))
+        F.min_by(F.struct("created_at", "revenue", "lines"), known).alias("f")).where("f is not null")
     new = first.groupBy("tenant_id", F.to_date("f.created_at").alias("sale_date")).agg(
         _sum("f.revenue", MONEY_SUM).alias("new_rev"), F.sum("f.lines").alias("new_lines"))
     return every.join(new, ["tenant_id", "sale_date"], "left").na.fill(0, ["new_lines"]).withColumn(
@@ -100,10 +111,10 @@ def shop_top_margin(skus: DataFrame, products: DataFrame, n: int = 15) -> DataFr
         F.coalesce("main_channel", F.lit("N/A")).alias("main_channel"), "unit_cost")
 
 
-def shop_pages(shops: DataFrame, parts: DataFrame, skus: DataFrame, share: DataFrame, days: DataFrame) -> DataFrame:
+def shop_pages(shops: DataFrame, sums: DataFrame, skus: DataFrame, share: DataFrame, days: DataFrame) -> DataFrame:
     """One row per entitled shop with the figures of both pages; those of a page that it may not open
     are null. A shop without lines gets zeros and the channel ``N/A``."""
-    totals = growth_columns(parts.groupBy("tenant_id").agg(
+    totals = growth_columns(sums.groupBy("tenant_id").agg(
         *[_sum(c, MONEY_SUM).alias(c) for c in ("revenue_current", "revenue_prev", "pending_value")],
         *[F.sum(c).alias(c) for c in ("lines_current", "pending_count")],
         _sum("revenue", MONEY_SUM).alias("total_revenue"), F.sum("lines").alias("total_orders"))).withColumn(

@@ -23,10 +23,10 @@ def shop_dashboards(lines: DataFrame, shops: DataFrame, products: DataFrame, out
     see it. The two large aggregations are written once and read by all outputs."""
     spark, entitled = lines.sparkSession, ops.entitled_shops(shops)
     lines = lines.join(entitled.select("tenant_id"), "tenant_id", "left_semi")
-    stages = write_outputs({"sku_channels": ops.shop_sku_channels(lines, as_of, settings.short_days),
+    stages = write_outputs({"sku_sums": ops.shop_sku_sums(lines, as_of, settings.short_days),
                             "cohort_days": ops.shop_cohort_days(lines)}, f"{out_dir}/stages")
-    parts, days = (spark.read.parquet(stages[name]) for name in ("sku_channels", "cohort_days"))
-    skus, share = ops.shop_skus(parts, products), ops.shop_channel_share(parts)
+    sums, days = (spark.read.parquet(stages[name]) for name in ("sku_sums", "cohort_days"))
+    skus, share = ops.shop_skus(sums, products), ops.shop_channel_share(sums)
 
     def seen_by(page: str, df: DataFrame) -> DataFrame:
         return df.join(entitled.where(F.col(page)).select("tenant_id"), "tenant_id", "left_semi")
@@ -37,6 +37,6 @@ def shop_dashboards(lines: DataFrame, shops: DataFrame, products: DataFrame, out
         "channel_share": seen_by("sales", share),
         "daily_cohort": seen_by("sales", ops.shop_daily_cohort(days)),
         "top_margin_products": seen_by("sales", ops.shop_top_margin(skus, products, settings.margin_n)),
-        "shop_dashboards": ops.shop_pages(entitled, parts, skus, share, days),
+        "shop_dashboards": ops.shop_pages(entitled, sums, skus, share, days),
     }
     return spark.read.parquet(write_outputs(outputs, out_dir)["shop_dashboards"])
