@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import line, make_tables
-from vitrine.operators.dashboards import EXECUTIVE, SALES
+from vitrine.operators.dashboards import EXECUTIVE, SALES, shop_cohort_days, shop_sku_sums
 from vitrine.plans import reports
 from vitrine.plans.dashboards import shop_dashboards
 from vitrine.plans.runs import lazy_sales, products_of, stock_of
@@ -52,3 +52,16 @@ def test_all_shops_at_once_equal_each_shop_alone(spark, out_dir):
                     shared = [c for c in outputs[detail].columns if c in rows.columns]
                     want = outputs[detail].select(*shared).collect() if allowed else []
                     assert sorted(map(str, rows.select(*shared).collect())) == sorted(map(str, want)), (tenant, detail)
+
+
+def test_each_table_of_sums_reads_and_shuffles_the_lines_once(spark, out_dir):
+    folder = make_tables(spark, order_lines=[line("2026-06-01 10:00:00")])
+    sales = lazy_sales(spark, folder).withColumn("tenant_id", F.coalesce(F.length("order_id"), F.lit(0)).cast("long"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows at once which shuffles are reused
+    try:
+        sums, days = (df._jdf.queryExecution().executedPlan().toString() for df in (shop_sku_sums(sales), shop_cohort_days(sales)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert (sums.count("FileScan"), sums.count("Exchange")) == (1, 1)
+    assert days.count("FileScan") == 1 and "ReusedExchange" in days

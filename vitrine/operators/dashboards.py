@@ -2,7 +2,8 @@
 
 Every sales line carries the ``tenant_id`` of its shop. The figures of all shops come from two
 small tables: sums by shop and SKU, with the revenue of each channel beside them, and sums by
-shop and day. Lines that already lie together by shop are not shuffled again for either.
+shop and day. The lines are shuffled once for each table: by shop and SKU, and by shop and
+customer, so a very large shop is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -68,7 +69,8 @@ def shop_skus(sums: DataFrame, products: DataFrame) -> DataFrame:
 
 def shop_channel_share(sums: DataFrame) -> DataFrame:
     """``tenant_id, channel, revenue, pct``: each channel's share of its shop's channel revenue."""
-    by_channel = sums.select("tenant_id", F.inline("channels")).where("channel is not null").groupBy("tenant_id", "channel").agg(_sum("revenue", MONEY_SUM).alias("revenue"))
+    by_channel = sums.select("tenant_id", F.inline("channels")).where("channel is not null").groupBy("tenant_id", "channel").agg(
+        _sum("revenue", MONEY_SUM).alias("revenue"))
     totals = by_channel.groupBy("tenant_id").agg(_sum("revenue", MONEY_SUM).alias("_total"))
     share = F.col("revenue").cast("double") * 100.0 / F.greatest("_total", F.lit(1).cast(MONEY_SUM)).cast("double")
     return by_channel.join(totals, "tenant_id").select("tenant_id", "channel", "revenue", share.alias("pct"))
