@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,6 +250,30 @@ def test_bytes_of_many_texts_are_priced_together():
         assert dict(zip(zip(keys.tolist(), text.tolist()), times.tolist())) == others
 
 
+def test_spread_and_crowded_names_are_found():
+    rng = np.random.default_rng(5)
+    for high in (lm_scoring.KEYS, 900):
+        names = np.unique(rng.integers(0, high, 500))
+        keys = np.unique(np.concatenate([names[::3], rng.integers(0, high, 500), [0, lm_scoring.KEYS]]))
+        at, known = lm_scoring.places(keys, names, lm_scoring.shelves(names))
+        assert known.tolist() == np.isin(keys, names).tolist() and (names[at[known]] == keys[known]).all()
+    assert ((keys * lm_scoring.SPREAD & lm_scoring.KEYS) * lm_scoring.GATHER & lm_scoring.KEYS).tolist() == keys.tolist()
+
+
+def test_words_are_split_and_lower_cased_as_ascii():
+    texts = ["  A b\x0b\x0cÄb\r\n\tC ", "", " ", "\x1c\x85a\u00a0b\x00", "one"]
+    words, text = lm_scoring.words_of(pa.array([t.encode() for t in texts]))
+    assert list(zip(text.tolist(), words.to_pylist())) == [(i, w) for i, t in enumerate(texts) for w in t.encode().lower().split()]
+
+
+def test_counts_are_summed_and_the_most_frequent_are_sent(spark):
+    parts = [(np.array([1, 4]), np.array([2, 0])), (np.array([1, 3]), np.array([5, 1])), (np.array([4]), np.array([6]))]
+    assert [x.tolist() for x in lm_scoring.summed(parts)] == [[1, 3, 4], [7, 1, 6]]
+    counts = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 1)], "word string, n long")
+    for limit, sent in ((0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")):  # as many as the limit allows
+        assert "".join(sorted(r.word for r in counts.filter(lm_scoring.frequent(counts, limit)).collect())) == sent
+
+
 def test_context_tree_is_a_distribution(spark):
     texts = [b"banana", b"bandana", b"cabana"] * 5
     counts = Counter(k for t in texts for keys in lm_scoring.coded(t) for k in keys.tolist())
