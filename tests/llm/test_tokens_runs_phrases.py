@@ -3,6 +3,7 @@ tokenizers library and brute force."""
 
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -32,6 +33,34 @@ def test_tokens_equal_the_library_and_decode(spark):
         assert found[i].text == tokenizer.decode(ids, skip_special_tokens=False) == (text or "")
 
 
+def encoder():
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        return bpe.encoder_of(f.read())
+
+
+def test_zero_bytes_and_words_of_any_length_encode():
+    from tokenizers import Tokenizer
+
+    tokenizer, rng = Tokenizer.from_file(packing.default_tokenizer()), random.Random(3)
+    texts = ["\0", "\0\0", "!", "!\0", "!\0\0!", *("é" * n for n in range(30, 35)), "日本語" * 40,
+             *("".join(rng.choice("acgt") for _ in range(n)) for n in range(1, 200))]
+    for text, ids in zip(texts, encoder().encode(texts)):
+        assert np.frombuffer(ids, "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_new_words_cost_few_calls_each():
+    rng, calls = random.Random(4), Counter()
+    parts = ["th", "er", "on", "an", "re", "he", "in", "ed", "nd", "ha"]
+    first, second = (" ".join({"".join(rng.choices(parts, k=6)) for _ in range(20_000)}) for _ in range(2))
+    encoder().encode([first])  # meets the pairs of tokens that such words have
+    sys.setprofile(lambda frame, event, what: calls.update([event]))
+    try:
+        encoder().encode([second])
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] + calls["c_call"] < 10 * len(second.split())
+
+
 def test_broken_characters_and_missing_ids_decode(spark):
     half = spark.createDataFrame([(1, [158]), (2, None), (3, [])], "doc_id long, ids array<int>")
     assert [r.text for r in bpe.decode(half).orderBy("doc_id").collect()] == ["�", "", ""]

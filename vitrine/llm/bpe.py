@@ -2,16 +2,16 @@
 
 A prefix of a word encodes to the encoding of a shorter prefix and one last token, so the last
 token of every prefix is all there is to know. The distinct words of a block of texts form a
-trie; a depth-first walk finds the last token at each node from those of the nodes above it,
-which encodes what words have in common once. A token may follow another where no merge across
-their border would have come before the merges that built them.
+trie; a walk from depth to depth finds the last token at all nodes of a depth at once from those of
+the nodes above them, which encodes what words have in common once. A token may follow another where
+no merge across their border would have come before the merges that built them.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -25,9 +25,11 @@ from vitrine.llm.shared import rows_of, utf8
 
 # How byte-level tokenizers split a text before merging.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# A word starts at every space, but for one between other white space.
-GAP = regex.compile(r"\s \s")
+# The same for texts of ASCII characters alone, in a third of the time.
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 BLOCK = 1_000_000  # characters whose distinct words are looked up together
+LONG = 64  # bytes of a word; the few longer ones are encoded each alone
+TOGETHER = 32_768  # words in one trie
 REMEMBERED = 2_000_000  # characters of encoded words that a task remembers
 
 
@@ -67,6 +69,24 @@ class Vocabulary:
         return {(vocabulary[a], vocabulary[b]): i for i, (a, b) in enumerate(pairs)}
 
 
+class Answers:
+    """Answers of a function of one whole number, for many numbers at once; each number has one
+    place for its answer, which the next number of that place takes over."""
+
+    def __init__(self, function: Callable[[int], int], bits: int = 20):
+        self.function, self.shift = function, np.uint64(64 - bits)
+        self.asked, self.answers = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.int32)
+
+    def __call__(self, asked: np.ndarray) -> np.ndarray:
+        place = (asked.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+        answers = self.answers[place]
+        new = np.flatnonzero(self.asked[place] != asked)
+        if len(new):
+            answers[new] = [*map(self.function, asked[new].tolist())]
+            self.asked[place[new]], self.answers[place[new]] = asked[new], answers[new]
+        return answers
+
+
 class TrieEncoder:
     """Encodes words and texts; remembers the words it has met."""
 
@@ -77,18 +97,28 @@ class TrieEncoder:
         # The tokens at the left and right edge of each token while it is built, and the merge that ends each.
         byte_ids = {i for i, b in vocabulary.bytes_of.items() if len(b) == 1}
         self.left, self.right = ({i: [(i, never)] for i in byte_ids} for _ in range(2))
-        self.size = {i: 1 for i in byte_ids}
+        size = {i: 1 for i in byte_ids}
         for (a, b), place in self.merges.items():
-            if a in self.size and b in self.size and self._apart(a, b, place):
+            if a in size and b in size and self._apart(a, b, place):
                 made = vocabulary.made[place]
                 self.left[made] = [(made, never), (a, place), *self.left[a][1:]]
                 self.right[made] = [(made, never), (b, place), *self.right[b][1:]]
-                self.size[made] = self.size[a] + self.size[b]
-        self.code = {i: i.to_bytes(4, "little") for i in self.size}
-        # Each token with its length and the tokens known to fit or not to fit before it.
-        self.token = {vocabulary.bytes_of[i].decode("latin-1"): (n, i, {-1}, set()) for i, n in self.size.items()}
-        self.starts = {t[:n] for t in self.token for n in range(len(t) + 1)}
-        self.endings: dict[str, tuple] = {}
+                size[made] = size[a] + size[b]
+        token = {vocabulary.bytes_of[i]: i for i in size}
+        # What a text ends with: its longest end that starts a token.
+        self.endings = sorted({t[:n] for t in token for n in range(len(t) + 1)})
+        self.number = {e: i for i, e in enumerate(self.endings)}
+
+        def longest(text: bytes) -> int:
+            return next((token[text[i:]] for i in range(len(text)) if text[i:] in token), -1)
+
+        self.longest = np.array([longest(e) for e in self.endings])  # token at the end of each ending
+        self.size, self.shorter = np.zeros((2, max(size) + 1), np.int64)
+        for text, i in token.items():
+            self.size[i], self.shorter[i] = len(text), longest(text[1:])  # the next token to try
+        self.further, self.fits = Answers(self._further), Answers(self._fits, 21)
+        self.lists = self.size.tolist(), self.shorter.tolist(), self.longest.tolist()
+        self.further_one, self.fits_one = lru_cache(1 << 16)(self._further), lru_cache(1 << 16)(self._fits)
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -103,81 +133,90 @@ class TrieEncoder:
                     return False
         return True
 
-    def _ending(self, text: str) -> tuple:
-        """The longest end of ``text`` that starts a token: the tokens at its end, the longest
-        first, and what follows with each further byte (filled as it is met)."""
-        while text not in self.starts:
+    def _further(self, step: int) -> int:
+        """The ending that follows an ending (``step >> 8``) with one more byte (``step & 255``)."""
+        text = self.endings[step >> 8] + bytes([step & 255])
+        while text not in self.number:
             text = text[1:]
-        if text not in self.endings:
-            tokens = [self.token[text[i:]] for i in range(len(text)) if text[i:] in self.token]
-            self.endings[text] = text, tokens, {}
-        return self.endings[text]
-
-    def encode_words(self, words: Iterable[str]) -> Iterator[bytes]:
-        """Little-endian ids of each word (one character a byte), in sorted order. Sorted words
-        are their trie walked depth first: ``last`` holds the last token at every node of the
-        current path, and a word only adds the nodes below what it shares with the word before."""
-        size, code = self.size, self.code
-        last, endings, before = [-1], [self._ending("")], ""
-        for word in sorted(words):
-            depth = 0
-            for x, y in zip(word, before):
-                if x != y:
-                    break
-                depth += 1
-            del last[depth + 1:], endings[depth + 1:]
-            ending = endings[depth]
-            for end in range(depth + 1, len(word) + 1):
-                byte = word[end - 1]
-                text, _, further = ending
-                ending = further.get(byte)
-                if ending is None:
-                    ending = further[byte] = self._ending(text + byte)
-                endings.append(ending)
-                for n, t, fits, clashes in ending[1]:
-                    left = last[end - n]
-                    if left in fits:
-                        break
-                    if left not in clashes:
-                        if self._apart(left, t):
-                            fits.add(left)
-                            break
-                        clashes.add(left)
-                last.append(t)
-            ids, end = [], len(word)
-            while end:
-                t = last[end]
-                ids.append(code[t])
-                end -= size[t]
-            ids.reverse()
-            yield b"".join(ids)
-            before = word
-
-    def pieces(self, text: str) -> list[str]:
-        """The text cut where words border: at special tokens and, where that is safe, at spaces."""
+        if not text:
+            raise ValueError("a byte stands for no token")
+        return self.number[text]
+
+    def _fits(self, pair: int) -> bool:
+        """Whether a token (``pair & 0xFFFFFFFF``) may follow another (one less than
+        ``pair >> 32``) or start a word (0)."""
+        return pair >> 32 == 0 or self._apart((pair >> 32) - 1, pair & 0xFFFFFFFF)
+
+    def encode_long(self, word: bytes) -> bytes:
+        """Little-endian ids of one word, found byte by byte."""
+        (size, shorter, longest), further, fits = self.lists, self.further_one, self.fits_one
+        last, ending = [-1], self.number[b""]
+        for end, byte in enumerate(word, 1):
+            ending = further(ending << 8 | byte)
+            t = longest[ending]
+            while shorter[t] >= 0 and not fits(last[end - size[t]] + 1 << 32 | t):
+                t = shorter[t]
+            last.append(t)
+        ids, end = [], len(word)
+        while end:
+            ids.append(last[end])
+            end -= size[last[end]]
+        return np.array(ids[::-1], "<i4").tobytes()
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Little-endian ids of each of the sorted, distinct ``words``. Their trie is walked one
+        depth after the other, all nodes of a depth at once: ``last`` holds the last token of
+        every word's start of each length."""
+        lengths = np.array([*map(len, words)])
+        width = lengths.max()
+        text = np.array(words, f"S{width}").view(np.uint8).reshape(-1, width).T.copy()
+        # A word starts a node where it leaves the word before it.
+        starts = np.ones(text.shape, bool)
+        starts[:, 1:] = (text[:, 1:] != text[:, :-1]) | (np.arange(width)[:, None] >= lengths[:-1])
+        np.logical_or.accumulate(starts, out=starts)
+        last, endings = np.full((width + 1, len(words)), -1, np.int32), np.full(len(words), self.number[b""])
+        for depth in range(width):
+            inside = np.flatnonzero(lengths > depth)
+            first = starts[depth, inside]
+            nodes = inside[first]
+            ending = self.further(endings[nodes] << 8 | text[depth, nodes])
+            tokens, left = self.longest[ending], np.arange(len(nodes))
+            while len(left):
+                t = tokens[left]
+                before = last[depth + 1 - self.size[t], nodes[left]].astype(np.int64)
+                left = left[(self.fits(before + 1 << 32 | t) == 0) & (self.shorter[t] >= 0)]
+                tokens[left] = self.shorter[tokens[left]]
+            node = np.cumsum(first) - 1
+            last[depth + 1, inside], endings[inside] = tokens[node], ending[node]
+        ids, word, end = np.full((len(words), width + 1), -1, "<i4"), np.arange(len(words)), lengths
+        while len(word):
+            ids[word, end] = t = last[end, word]
+            end = end - self.size[t]
+            word, end = word[end > 0], end[end > 0]
+        found = ids >= 0
+        ends, body = np.cumsum([0, *found.sum(1) * 4]).tolist(), ids[found].tobytes()
+        return [body[a:b] for a, b in zip(ends, ends[1:])]
+
+    def words(self, text: str) -> list[str]:
+        """The words and special tokens of a text."""
         if any(s in text for s in self.special):
-            return [p for i, part in enumerate(self.borders.split(text))
-                    for p in ([part] if i % 2 else WORD.findall(part))]
-        if GAP.search(text):
-            return WORD.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + r for r in rest]]
+            return [w for i, part in enumerate(self.borders.split(text)) for w in ([part] if i % 2 else self.words(part))]
+        return (ASCII_WORD if text.isascii() else WORD).findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if self.held > REMEMBERED:
             self.known, self.held = {}, 0
         known = self.known = self.known or {s: np.array([i], "<i4").tobytes() for s, i in self.special.items()}
-        pieces = [self.pieces(t) for t in texts]
-        new = {p: [p] if p.isascii() and p[1:].isalpha() and (p[0] == " " or p[0].isalpha()) else WORD.findall(p)
-               for p in set().union(*pieces).difference(known)}
-        words = {w.encode().decode("latin-1"): w for w in set().union(*new.values()).difference(known)}
-        for word, ids in zip(sorted(words), self.encode_words(words)):
-            known[words[word]] = ids
-        for piece, inside in new.items():
-            known[piece] = b"".join(map(known.__getitem__, inside))
-            self.held += len(piece)
-        return [b"".join(map(known.__getitem__, p)) for p in pieces]
+        words = [self.words(t) for t in texts]
+        new = sorted(set().union(*words).difference(known))  # in the order of their bytes, too
+        for at in range(0, len(new), TOGETHER):
+            coded = {w: w.encode() for w in new[at:at + TOGETHER]}
+            known |= {w: self.encode_long(b) for w, b in coded.items() if len(b) > LONG}
+            if short := {w: b for w, b in coded.items() if len(b) <= LONG}:
+                known |= zip(short, self.encode_words([*short.values()]))
+        self.held += sum(map(len, new))
+        return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 @lru_cache(1)  # for all tasks of a worker
@@ -225,6 +264,13 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return docs.select("doc_id", utf8().alias("body")).mapInArrow(run, f"doc_id {doc_type}, ids array<int>")
 
 
+@lru_cache(1)
+def _token_bytes(definition: str) -> pa.Array:
+    """The bytes of each token, at the place of its id."""
+    known = Vocabulary(definition).bytes_of
+    return pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
+
+
 def decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``tokens`` (with a column ``ids``) with the ``text`` that the ids stand for, special tokens
     included. Bytes that are no UTF-8 become replacement characters; null or no ids give an
@@ -233,8 +279,7 @@ def decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
     tokens = tokens.drop("text")
 
     def run(batches):
-        known = Vocabulary(shipped.value).bytes_of
-        table = pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
+        table = _token_bytes(shipped.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
