@@ -14,6 +14,7 @@ from vitrine.plans import retail_jobs, shop_jobs
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")  # else long filters are cut in the plan's text
     return df._jdf.queryExecution().executedPlan().toString()
 
 
